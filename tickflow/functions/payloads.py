@@ -75,6 +75,52 @@ def as_measure(field: Column) -> Column:
     return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
 
 
+def kind_of(type_name: Column) -> Column:
+    """JSON type from a field's VARIANT type name (null when absent)."""
+    return (
+        F.when(type_name.isNull(), F.lit("absent"))
+        .when(type_name == "VOID", F.lit("null"))
+        .when(type_name == "STRING", F.lit("string"))
+        .when(type_name.rlike(_NUMBER_TYPE), F.lit("number"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def finite(x: Column) -> Column:
+    """The value, or null when it is NaN or infinite."""
+    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+
+
+def reason_from_kinds(
+    value: Column,
+    text: Column,
+    is_obj: Column,
+    symbol_kind: Column,
+    symbol: Column,
+    ts_kind: Column,
+    ts_text: Column,
+    timestamp: Column,
+    measure_kinds: dict[str, Column],
+) -> Column:
+    """The first check a decoded message fails, or null when it is valid."""
+    reason = (
+        F.when(value.isNull(), F.lit("null payload"))
+        .when(F.length(value) == 0, F.lit("empty payload"))
+        .when(text.isNull(), F.lit("payload is not UTF-8"))
+        .when(~is_obj, F.lit("payload is not one JSON object"))
+        .when(symbol_kind.isin("absent", "null"), F.lit("symbol missing or null"))
+        .when(symbol_kind != "string", F.lit("symbol is not a string"))
+        .when(F.char_length(symbol) > SYMBOL_MAX_CHARS, F.lit("symbol over 6 characters"))
+        .when(ts_kind.isin("absent", "null"), F.lit("timestamp missing or null"))
+        .when(ts_kind != "string", F.lit("timestamp is not a string"))
+        .when(has_zone(ts_text), F.lit("timestamp has a zone"))
+        .when(timestamp.isNull(), F.lit("timestamp unparseable"))
+    )
+    for m, kind in measure_kinds.items():
+        reason = reason.when(~kind.isin("absent", "null", "number"), F.lit(f"{m} is not a number"))
+    return reason
+
+
 def reject_reason(value: Column, parsed: Column, measures: Sequence[str]) -> Column:
     """The first check a message fails, or null when it is valid.
 

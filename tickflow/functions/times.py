@@ -40,7 +40,7 @@ def has_zone(text: Column) -> Column:
 def utc_micros(ts_ntz: Column) -> Column:
     """Microseconds since the epoch of a wall time read as UTC."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestampdiff("MICROSECOND", epoch, ts_ntz)
+    return F.timestamp_diff("MICROSECOND", epoch, ts_ntz)
 
 
 def instant_micros(ts: Column) -> Column:

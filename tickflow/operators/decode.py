@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.payloads import (
-    as_measure,
-    as_string,
+    finite,
     is_object,
+    kind_of,
     parse_object,
     payload_text,
-    reject_reason,
+    reason_from_kinds,
 )
 from tickflow.functions.times import parse_event_time
 from tickflow.sources.feeds import RECORD_KEY
@@ -25,29 +25,60 @@ def decode_feed(raw: DataFrame, measures: list[str]) -> DataFrame:
 
     Output columns: topic, partition, offset, broker_ts, value, is_object,
     timestamp_text, symbol, the measures, timestamp and reason. Narrow: no
-    shuffle, one JSON parse per record.
+    shuffle. Each payload is parsed once: the parse and the field types sit
+    behind generators, which the optimizer does not inline into later
+    expressions or filters.
     """
     fields = ["symbol", "timestamp", *measures]
+    keep = [*RECORD_KEY, "broker_ts", "value"]
+    text = payload_text(F.col("value"))
     parsed = raw.select(
-        *RECORD_KEY,
-        "broker_ts",
-        "value",
-        parse_object(payload_text(F.col("value")), fields).alias("_j"),
+        *keep,
+        F.inline(F.array(F.struct(text.alias("_text"), parse_object(text, fields).alias("_j")))),
     )
     j = F.col("_j")
-    ts_text = as_string(j["timestamp"])
-    cols = [
-        *RECORD_KEY,
-        "broker_ts",
-        "value",
-        is_object(j).alias("is_object"),
-        F.when(is_object(j), ts_text).alias("timestamp_text"),
-        as_string(j["symbol"]).alias("symbol"),
-        *[as_measure(j[m]).alias(m) for m in measures],
+    typed = parsed.select(
+        *keep,
+        F.inline(
+            F.array(
+                F.struct(
+                    F.col("_text"),
+                    is_object(j).alias("is_object"),
+                    *[F.schema_of_variant(j[f]).alias(f"_t_{f}") for f in fields],
+                    F.try_variant_get(j["symbol"], "$", "string").alias("_v_symbol"),
+                    F.try_variant_get(j["timestamp"], "$", "string").alias("_v_timestamp"),
+                    *[F.try_variant_get(j[m], "$", "double").alias(f"_v_{m}") for m in measures],
+                )
+            )
+        ),
+    )
+    kinds = {f: kind_of(F.col(f"_t_{f}")) for f in fields}
+    symbol = F.when(kinds["symbol"] == "string", F.col("_v_symbol"))
+    ts_text = F.when(kinds["timestamp"] == "string", F.col("_v_timestamp"))
+    stage = typed.select(
+        *keep,
+        "_text",
+        "is_object",
+        *[kinds[f].alias(f"_k_{f}") for f in fields],
+        F.when(F.col("is_object"), ts_text).alias("timestamp_text"),
+        symbol.alias("symbol"),
+        *[F.when(kinds[m] == "number", finite(F.col(f"_v_{m}"))).alias(m) for m in measures],
         parse_event_time(ts_text).alias("timestamp"),
-        reject_reason(F.col("value"), j, measures).alias("reason"),
-    ]
-    return parsed.select(*cols)
+    )
+    reason = reason_from_kinds(
+        F.col("value"),
+        F.col("_text"),
+        F.col("is_object"),
+        F.col("_k_symbol"),
+        F.col("symbol"),
+        F.col("_k_timestamp"),
+        F.col("timestamp_text"),
+        F.col("timestamp"),
+        {m: F.col(f"_k_{m}") for m in measures},
+    )
+    return stage.select(
+        *keep, "is_object", "timestamp_text", "symbol", *measures, "timestamp", reason.alias("reason")
+    )
 
 
 def valid_rows(decoded: DataFrame, measures: list[str], dedupe: bool = True) -> DataFrame:
