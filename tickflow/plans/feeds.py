@@ -128,3 +128,28 @@ def hour_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         period_end(F.col("hour_start"), "hour").alias("hour_end"),
         "rows",
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) for the record-level
+# queries.
+_RECORDS = """
+WITH records AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", broker_ts, value
+  FROM (SELECT * FROM price_feed UNION ALL SELECT * FROM volume_feed))
+"""
+
+DISTINCT_RECORDS_SQL = _RECORDS + """
+SELECT topic, "partition", "offset", broker_ts, value FROM records
+"""
+
+REPEATED_PAYLOADS_SQL = _RECORDS + """
+SELECT topic, value, count(*) AS copies, min(broker_ts) AS first_broker_ts, max(broker_ts) AS last_broker_ts
+FROM records WHERE value IS NOT NULL
+GROUP BY topic, value HAVING count(*) >= 2
+"""
+
+INGEST_PROGRESS_SQL = _RECORDS + """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS next_offset,
+       count(*) AS records
+FROM records GROUP BY topic, "partition"
+"""

@@ -3,6 +3,9 @@ job starts from."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,47 @@ TICKS = "ticks"
 STORED_ANALYTICS = "stored_analytics"
 
 
+_MEMO: dict = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Length and modification time of a table's files, to notice new data."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return (path, None)
+    summary = fs.getContentSummary(p)
+    return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime())
+
+
+def memo(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+    """Build a frame once per session and input, and keep it persisted.
+
+    Decoding the feeds is the costly step every job shares; the decoded
+    frame is kept (memory, spilling to disk) and reused by later branches of
+    a plan and by later jobs on the same, unchanged input. Lost partitions
+    are recomputed from lineage.
+    """
+    k = (spark.sparkContext.applicationId, *key)
+    df = _MEMO.get(k)
+    if df is None or not df.is_cached:
+        df = build().persist(StorageLevel.MEMORY_AND_DISK)
+        _MEMO[k] = df
+    return df
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition by ``keys`` when a scan yields fewer partitions than
+    the cluster can run at once (a few large files); large inputs keep the
+    scan's own partitioning and are decoded where they are read."""
+    spark = df.sparkSession
+    want = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want, *keys)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -26,11 +70,11 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, PRICE_FEED))
+    return spread(read_feed(spark, table_path(data_dir, PRICE_FEED)), ["topic", "partition", "offset"])
 
 
 def raw_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(data_dir, VOLUME_FEED))
+    return spread(read_feed(spark, table_path(data_dir, VOLUME_FEED)), ["topic", "partition", "offset"])
 
 
 def raw_both(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,22 +88,32 @@ def commits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _key(spark: SparkSession, data_dir: str, kind: str, *tables: str) -> tuple:
+    return (kind, *[_fingerprint(spark, table_path(data_dir, t)) for t in tables])
+
+
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid price rows of the whole feed, one per distinct record."""
-    return D.decode_prices(raw_prices(spark, data_dir))
+    key = _key(spark, data_dir, "prices", PRICE_FEED)
+    return memo(spark, key, lambda: D.decode_prices(raw_prices(spark, data_dir)))
 
 
 def volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid volume rows of the whole feed, one per distinct record."""
-    return D.decode_volumes(raw_volumes(spark, data_dir))
+    key = _key(spark, data_dir, "volumes", VOLUME_FEED)
+    return memo(spark, key, lambda: D.decode_volumes(raw_volumes(spark, data_dir)))
 
 
 def prices_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign_runs(prices(spark, data_dir), commits(spark, data_dir))
+    """Valid price rows with the load run that consumed each."""
+    key = _key(spark, data_dir, "prices_runs", PRICE_FEED, COMMITS)
+    return memo(spark, key, lambda: assign_runs(prices(spark, data_dir), commits(spark, data_dir)))
 
 
 def volumes_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return assign_runs(volumes(spark, data_dir), commits(spark, data_dir))
+    """Valid volume rows with the load run that consumed each."""
+    key = _key(spark, data_dir, "volumes_runs", VOLUME_FEED, COMMITS)
+    return memo(spark, key, lambda: assign_runs(volumes(spark, data_dir), commits(spark, data_dir)))
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -288,3 +288,12 @@ def read_time_range(
     return read_analytics_range(spark, out, start, end)
 
 
+
+
+# Reference SQL (DuckDB, tables as views by name) for the default range read.
+READ_TIME_RANGE_SQL = f"""
+SELECT id, symbol, price, open_price, high_price, low_price, "timestamp", price_moving_avg, volume,
+       trading_volume_moving_avg, price_volume_ratio, processed_at
+FROM stored_analytics
+WHERE "timestamp" >= TIMESTAMP '{READ_FROM:%Y-%m-%d %H:%M:%S}' AND "timestamp" < TIMESTAMP '{READ_TO:%Y-%m-%d %H:%M:%S}'
+"""

@@ -79,7 +79,7 @@ def unpaired_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["topic", "partition", "offset", "symbol", "timestamp"]
     p = I.prices(spark, data_dir).select(*cols)
     v = I.volumes(spark, data_dir).select(*cols)
-    return A.unpaired(p, v).unionByName(A.unpaired(v, p))
+    return A.unpaired(p, v).unionByName(A.unpaired(v, p)).select(*cols)
 
 
 def near_miss_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +171,10 @@ def merge_analytics(spark: SparkSession, data_dir: str, out: str | None = None)
     )
     write_parquet(rejects, f"{out}/rejects")
     return read_table(spark, f"{out}/analytics").select(*ANALYTICS_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views by name).
+STORED_KEY_CONFLICTS_SQL = """
+SELECT symbol, "timestamp", count(*) AS "rows", min(id) AS min_id, max(id) AS max_id
+FROM stored_analytics GROUP BY symbol, "timestamp" HAVING count(*) >= 2
+"""

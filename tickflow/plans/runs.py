@@ -119,3 +119,57 @@ def bounded_batches(spark: SparkSession, data_dir: str, max_messages: int = BATC
         F.max("broker_ts").alias("last_broker_ts"),
         ((F.unix_micros(F.max("broker_ts")) - F.unix_micros(F.min("broker_ts"))) / 1e6).alias("span_s"),
     )
+
+
+# Reference SQL (DuckDB, tables as views by name) for the run queries.
+_LOADER_COMMITS = """
+loader AS (
+  SELECT * FROM offset_commits
+  WHERE (topic = 'stock_prices' AND group_id = 'price-loader')
+     OR (topic = 'stock_volumes' AND group_id = 'volume-loader')),
+restart AS (
+  SELECT group_id, topic, "partition",
+         arg_max(next_offset, (committed_at, next_offset)) AS committed_offset
+  FROM loader GROUP BY group_id, topic, "partition")
+"""
+
+RECORD_RUNS_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset"
+  FROM (SELECT topic, "partition", "offset" FROM price_feed
+        UNION ALL SELECT topic, "partition", "offset" FROM volume_feed)),
+""" + _LOADER_COMMITS + """,
+cands AS (
+  SELECT r.topic, r."partition", r."offset", c.run_id, c.committed_at AS run_at,
+         row_number() OVER (PARTITION BY r.topic, r."partition", r."offset"
+                            ORDER BY c.committed_at, c.next_offset) AS rn
+  FROM records r JOIN loader c
+    ON c.topic = r.topic AND c."partition" = r."partition" AND c.next_offset > r."offset")
+SELECT r.topic, r."partition", r."offset", c.run_id, c.run_at
+FROM records r LEFT JOIN (SELECT * FROM cands WHERE rn = 1) c
+  ON c.topic = r.topic AND c."partition" = r."partition" AND c."offset" = r."offset"
+"""
+
+RESUME_POINTS_SQL = """
+WITH records AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", broker_ts, value
+  FROM (SELECT * FROM price_feed UNION ALL SELECT * FROM volume_feed)),
+""" + _LOADER_COMMITS + """
+SELECT r.topic, r."partition", r."offset", r.broker_ts, r.value
+FROM records r LEFT JOIN restart s ON s.topic = r.topic AND s."partition" = r."partition"
+WHERE s.committed_offset IS NULL OR r."offset" >= s.committed_offset
+"""
+
+CONSUMER_LAG_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset"
+  FROM (SELECT topic, "partition", "offset" FROM price_feed
+        UNION ALL SELECT topic, "partition", "offset" FROM volume_feed)),
+""" + _LOADER_COMMITS + """
+SELECT CASE r.topic WHEN 'stock_prices' THEN 'price-loader' WHEN 'stock_volumes' THEN 'volume-loader' END AS group_id,
+       r.topic, r."partition", max(s.committed_offset) AS committed_offset,
+       max(r."offset") + 1 AS end_offset,
+       count(*) FILTER (WHERE s.committed_offset IS NULL OR r."offset" >= s.committed_offset) AS pending
+FROM records r LEFT JOIN restart s ON s.topic = r.topic AND s."partition" = r."partition"
+GROUP BY r.topic, r."partition"
+"""
