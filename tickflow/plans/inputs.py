@@ -21,6 +21,11 @@ STORED_ANALYTICS = "stored_analytics"
 
 
 _MEMO: dict = {}
+_CHECKPOINTED: set = set()
+
+# Inputs larger than this are materialized as a checkpoint in the shared
+# checkpoint folder instead of being held in executor storage.
+PERSIST_MAX_BYTES = 64 << 30
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -34,19 +39,33 @@ def _fingerprint(spark: SparkSession, path: str) -> tuple:
     return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime())
 
 
+def _input_bytes(key: tuple) -> int:
+    return sum(part[1] or 0 for part in key[1:] if isinstance(part, tuple) and len(part) > 1)
+
+
 def memo(spark: SparkSession, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
-    """Build a frame once per session and input, and keep it persisted.
+    """Build a frame once per session and input, and keep it for reuse.
 
     Decoding the feeds is the costly step every job shares; the decoded
-    frame is kept (memory, spilling to disk) and reused by later branches of
-    a plan and by later jobs on the same, unchanged input. Lost partitions
-    are recomputed from lineage.
+    frame is reused by later branches of a plan and by later jobs on the
+    same, unchanged input. Small inputs are persisted (memory, spilling to
+    disk; lost partitions are recomputed from lineage). Inputs over
+    ``PERSIST_MAX_BYTES`` are written once as a reliable checkpoint in the
+    shared checkpoint folder and read from there.
     """
     k = (spark.sparkContext.applicationId, *key)
     df = _MEMO.get(k)
-    if df is None or not df.is_cached:
+    if df is not None and (df.is_cached or k[1:] in _CHECKPOINTED):
+        return df
+    if _input_bytes(key) > PERSIST_MAX_BYTES:
+        from tickflow.session import checkpoint_root
+
+        checkpoint_root(spark)
+        df = build().checkpoint(eager=True)
+        _CHECKPOINTED.add(k[1:])
+    else:
         df = build().persist(StorageLevel.MEMORY_AND_DISK)
-        _MEMO[k] = df
+    _MEMO[k] = df
     return df
 
 

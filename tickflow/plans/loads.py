@@ -24,7 +24,7 @@ from tickflow.operators.keys import assign_ids, max_id
 from tickflow.plans import averages as AV
 from tickflow.plans import inputs as I
 from tickflow.plans.pairs import ANALYTICS_COLUMNS, PRICES
-from tickflow.session import job_dir
+from tickflow.session import job_dir, persisted
 from tickflow.sinks.tables import read_table, replace_rows, with_time_partition, write_parquet, write_with_retry
 
 PRICE_COLUMNS = ["id", "symbol", *PRICES, "timestamp", "processed_at", "price_moving_avg"]
@@ -77,7 +77,8 @@ def load_prices(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     out = out or job_dir(spark, "prices")
     raw = I.raw_prices(spark, data_dir)
     write_parquet(D.rejected_records(raw, D.PRICE_MEASURES), f"{out}/rejects")
-    write_price_table(price_load_rows(spark, data_dir), f"{out}/{PRICE_TABLE}")
+    with persisted(price_load_rows(spark, data_dir)) as (rows,):
+        write_price_table(rows, f"{out}/{PRICE_TABLE}")
     write_positions(raw.select("topic", "partition", "offset"), I.commits(spark, data_dir), f"{out}/positions")
     return read_table(spark, f"{out}/{PRICE_TABLE}").select(*PRICE_COLUMNS)
 
@@ -110,6 +111,7 @@ def analytics_load_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
     stored = I.stored_analytics(spark, data_dir)
     pairs = _with_run_rank(run_scoped_pairs(spark, data_dir), I.commits(spark, data_dir))
+    pairs = I.memo(spark, I._key(spark, data_dir, "run_pairs", I.PRICE_FEED, I.VOLUME_FEED, I.COMMITS), lambda: pairs)
     first, rest = A.first_pair_per_key(pairs, ["_run_rank", *A.PAIR_KEY])
     keys = stored.select(*A.ANALYTICS_KEY)
     kept = first.join(keys, A.ANALYTICS_KEY, "left_anti").withColumn("processed_at", F.localtimestamp())
@@ -124,10 +126,11 @@ def load_analytics(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Append each run's joined pairs to the analytics table, one row per key."""
     out = out or job_dir(spark, "analytics")
     rows, dropped = analytics_load_rows(spark, data_dir)
-    write_with_retry(
-        lambda: write_parquet(rows.select(*ANALYTICS_COLUMNS), f"{out}/{ANALYTICS_TABLE}"), what="write analytics"
-    )
-    write_parquet(dropped.drop("_run_rank"), f"{out}/rejects")
+    with persisted(rows):
+        write_with_retry(
+            lambda: write_parquet(rows.select(*ANALYTICS_COLUMNS), f"{out}/{ANALYTICS_TABLE}"), what="write analytics"
+        )
+        write_parquet(dropped.drop("_run_rank"), f"{out}/rejects")
     return read_table(spark, f"{out}/{ANALYTICS_TABLE}").select(*ANALYTICS_COLUMNS)
 
 
@@ -186,8 +189,11 @@ def replay_failed_run(spark: SparkSession, data_dir: str, run_id: str | None = N
     out = out or job_dir(spark, "replay")
     run_id = run_id or busiest_run(spark, data_dir)
     path = f"{out}/{PRICE_TABLE}"
-    write_price_table(price_load_rows(spark, data_dir), path)
-    rows = price_table_rows(price_load_rows(spark, data_dir, run_id))
+    all_rows = price_load_rows(spark, data_dir)
+    all_rows.persist()
+    write_price_table(all_rows, path)
+    rows = price_table_rows(all_rows.filter(F.col("run_id") == run_id)).checkpoint(eager=True)
+    all_rows.unpersist()
     replay = _FailOnce(lambda: replace_rows(spark, path, rows, "partition_label", "run_id", run_id))
     write_with_retry(replay, what=f"replay of run {run_id}")
     table = read_table(spark, path)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,3 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of one job under the checkpoint root."""
     return f"{checkpoint_root(spark)}/tickflow/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def persisted(*frames: DataFrame):
+    """Keep frames persisted (memory, spilling to disk) while a job writes
+    them more than once; released afterwards. Lost partitions are recomputed
+    from lineage."""
+    for f in frames:
+        f.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield frames
+    finally:
+        for f in frames:
+            f.unpersist()

@@ -53,9 +53,8 @@ def land_raw(records: DataFrame, out: str, checkpoint: str, trigger: str | None
 
 
 def _price_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | None) -> None:
-    batch.persist()
+    decoded = D.decode_feed(batch, D.PRICE_MEASURES).persist()
     try:
-        decoded = D.decode_feed(batch, D.PRICE_MEASURES)
         rejects = decoded.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason")
         write_parquet(rejects.withColumn("batch_id", F.lit(batch_id)), f"{out}/rejects", ["batch_id"])
         rows = D.valid_rows(decoded, D.PRICE_MEASURES, dedupe=False)
@@ -68,7 +67,7 @@ def _price_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | No
                 "price_moving_avg", "partition_label", "batch_id"]
         write_parquet(rows.select(*cols), f"{out}/{PRICE_TABLE}", ["partition_label", "batch_id"])
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def load_prices(records: DataFrame, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL,
@@ -82,9 +81,8 @@ def load_prices(records: DataFrame, out: str, checkpoint: str, trigger: str | No
 
 
 def _volume_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | None) -> None:
-    batch.persist()
+    decoded = D.decode_feed(batch, D.VOLUME_MEASURES).persist()
     try:
-        decoded = D.decode_feed(batch, D.VOLUME_MEASURES)
         rejects = decoded.filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "value", "reason")
         write_parquet(rejects.withColumn("batch_id", F.lit(batch_id)), f"{out}/rejects", ["batch_id"])
         rows = D.valid_rows(decoded, D.VOLUME_MEASURES, dedupe=False)
@@ -95,7 +93,7 @@ def _volume_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | N
         cols = ["id", "symbol", "volume", "trading_volume_moving_avg", "timestamp", "processed_at"]
         write_parquet(rows.select(*cols).withColumn("batch_id", F.lit(batch_id)), f"{out}/stock_volumes", ["batch_id"])
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def load_volumes(records: DataFrame, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL,
