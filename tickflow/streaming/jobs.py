@@ -52,6 +52,37 @@ def land_raw(records: DataFrame, out: str, checkpoint: str, trigger: str | None
     return start(writer, trigger)
 
 
+def materialize(batch: DataFrame, batch_id: int, out: str, spark: SparkSession) -> DataFrame:
+    """Land a micro-batch's records in a staging folder and read them back
+    in the job's own session.
+
+    This cuts the lineage to the stream, so the micro-batch's several writes
+    do not re-run the source and the de-duplication state, and runs them
+    with the session's full settings (a streaming query's own session has
+    adaptive execution turned off). A replayed micro-batch overwrites its
+    staging folder.
+    """
+    path = f"{out}/_staging/batch_id={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def drop_staging(spark: SparkSession, out: str, batch_id: int) -> None:
+    """Remove the staging folder this micro-batch wrote, once its writes succeeded."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{out}/_staging/batch_id={batch_id}")
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def _staged(work, out: str, spark: SparkSession):
+    """Wrap a micro-batch function: stage the batch, process, clean up."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        records = materialize(batch, batch_id, out, spark)
+        work(records, batch_id)
+        drop_staging(spark, out, batch_id)
+    return run
+
+
 def _price_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | None) -> None:
     decoded = D.decode_feed(batch, D.PRICE_MEASURES).persist()
     try:
@@ -74,7 +105,7 @@ def load_prices(records: DataFrame, out: str, checkpoint: str, trigger: str | No
                 hook: BatchHook | None = None):
     """Decode, reject, average per micro-batch and write the hourly price table."""
     rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(lambda b, i: _price_batch(b, i, out, hook)).option(
+    writer = rows.writeStream.foreachBatch(_staged(lambda b, i: _price_batch(b, i, out, hook), out, records.sparkSession)).option(
         "checkpointLocation", checkpoint
     )
     return start(writer, trigger)
@@ -100,7 +131,7 @@ def load_volumes(records: DataFrame, out: str, checkpoint: str, trigger: str | N
                  hook: BatchHook | None = None):
     """Decode, reject, average per micro-batch and append the volume table."""
     rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(lambda b, i: _volume_batch(b, i, out, hook)).option(
+    writer = rows.writeStream.foreachBatch(_staged(lambda b, i: _volume_batch(b, i, out, hook), out, records.sparkSession)).option(
         "checkpointLocation", checkpoint
     )
     return start(writer, trigger)
@@ -114,16 +145,18 @@ ANALYTICS_COLUMNS = [
 
 def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str) -> None:
     spark = batch.sparkSession
-    batch.persist()
+    records = batch
+    prices = records.filter(F.col("topic") == PRICE_TOPIC)
+    volumes = records.filter(F.col("topic") == VOLUME_TOPIC)
+    p = D.valid_rows(D.decode_feed(prices, D.PRICE_MEASURES), D.PRICE_MEASURES, dedupe=False)
+    v = D.valid_rows(D.decode_feed(volumes, D.VOLUME_MEASURES), D.VOLUME_MEASURES, dedupe=False)
+    p = W.moving_average(p, ["symbol"], TICK_ORDER, "price", "price_moving_avg", MOVING_AVG_ROWS)
+    v = W.moving_average(v, ["symbol"], TICK_ORDER, "volume", "trading_volume_moving_avg", MOVING_AVG_ROWS)
+    p = p.select("partition", "offset", "symbol", "timestamp", "price", "open_price", "high_price", "low_price", "price_moving_avg")
+    v = v.select("partition", "offset", "symbol", "timestamp", "volume", "trading_volume_moving_avg")
+    pairs = A.with_ratio(A.join_feeds(p, v))
+    first = A.first_pair_per_key(pairs, A.PAIR_KEY)[0].persist()
     try:
-        p = D.valid_rows(D.decode_feed(batch.filter(F.col("topic") == PRICE_TOPIC), D.PRICE_MEASURES), D.PRICE_MEASURES, dedupe=False)
-        v = D.valid_rows(D.decode_feed(batch.filter(F.col("topic") == VOLUME_TOPIC), D.VOLUME_MEASURES), D.VOLUME_MEASURES, dedupe=False)
-        p = W.moving_average(p, ["symbol"], TICK_ORDER, "price", "price_moving_avg", MOVING_AVG_ROWS)
-        v = W.moving_average(v, ["symbol"], TICK_ORDER, "volume", "trading_volume_moving_avg", MOVING_AVG_ROWS)
-        p = p.select("partition", "offset", "symbol", "timestamp", "price", "open_price", "high_price", "low_price", "price_moving_avg")
-        v = v.select("partition", "offset", "symbol", "timestamp", "volume", "trading_volume_moving_avg")
-        pairs = A.with_ratio(A.join_feeds(p, v))
-        first, _ = A.first_pair_per_key(pairs, A.PAIR_KEY)
         held = spark.read.parquet(stored_path).select(*A.ANALYTICS_KEY, "id")
         table = f"{out}/{ANALYTICS_TABLE}"
         if _exists(spark, table):
@@ -135,7 +168,7 @@ def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str
         rows = assign_ids(fresh, [], ["timestamp", *A.PAIR_KEY], max(top, batch_id << ID_SHIFT))
         write_parquet(rows.select(*ANALYTICS_COLUMNS).withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
     finally:
-        batch.unpersist()
+        first.unpersist()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -149,7 +182,7 @@ def load_analytics(records: DataFrame, stored_path: str, out: str, checkpoint: s
     the analytics table; keys already held (stored or appended earlier) are
     skipped."""
     rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(lambda b, i: _analytics_batch(b, i, stored_path, out)).option(
+    writer = rows.writeStream.foreachBatch(_staged(lambda b, i: _analytics_batch(b, i, stored_path, out), out, records.sparkSession)).option(
         "checkpointLocation", checkpoint
     )
     return start(writer, trigger)
@@ -230,7 +263,7 @@ def continuous_average(records: DataFrame, out: str, checkpoint: str, rows_n: in
     output.
     """
     rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(lambda b, i: _carry_batch(b, i, out, rows_n)).option(
+    writer = rows.writeStream.foreachBatch(_staged(lambda b, i: _carry_batch(b, i, out, rows_n), out, records.sparkSession)).option(
         "checkpointLocation", checkpoint
     )
     return start(writer, trigger)
