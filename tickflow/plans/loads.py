@@ -25,7 +25,7 @@ from tickflow.plans import averages as AV
 from tickflow.plans import inputs as I
 from tickflow.plans.pairs import ANALYTICS_COLUMNS, PRICES
 from tickflow.session import job_dir, persisted
-from tickflow.sinks.tables import read_table, replace_rows, with_time_partition, write_parquet, write_with_retry
+from tickflow.sinks.tables import jdbc_append, read_table, replace_rows, with_time_partition, write_parquet, write_with_retry
 
 PRICE_COLUMNS = ["id", "symbol", *PRICES, "timestamp", "processed_at", "price_moving_avg"]
 VOLUME_COLUMNS = ["id", "symbol", "volume", "trading_volume_moving_avg", "timestamp", "processed_at"]
@@ -68,17 +68,27 @@ def write_positions(records: DataFrame, commits: DataFrame, path: str) -> None:
     write_parquet(pos.withColumn("group_id", R.loader_group(F.col("topic"))), path)
 
 
-def load_prices(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def _append_jdbc(rows: DataFrame, jdbc: dict, table: str) -> None:
+    """Append to a database table in 1,000-row inserts, retried up to 3 times."""
+    props = {k: v for k, v in jdbc.items() if k != "url"}
+    write_with_retry(lambda: jdbc_append(rows, jdbc["url"], table, props), what=f"insert into {table}")
+
+
+def load_prices(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None) -> DataFrame:
     """Load the price topic into the hourly price table, run by run.
 
     Invalid records go to a rejects table with their reason; read positions
-    are written only after the table write succeeded.
+    are written only after the table write succeeded. With ``jdbc``
+    (``url`` plus connection properties) the rows are also appended to the
+    database table ``stock_prices``.
     """
     out = out or job_dir(spark, "prices")
     raw = I.raw_prices(spark, data_dir)
     write_parquet(D.rejected_records(raw, D.PRICE_MEASURES), f"{out}/rejects")
     with persisted(price_load_rows(spark, data_dir)) as (rows,):
         write_price_table(rows, f"{out}/{PRICE_TABLE}")
+        if jdbc:
+            _append_jdbc(rows.select(*PRICE_COLUMNS), jdbc, PRICE_TABLE)
     write_positions(raw.select("topic", "partition", "offset"), I.commits(spark, data_dir), f"{out}/positions")
     return read_table(spark, f"{out}/{PRICE_TABLE}").select(*PRICE_COLUMNS)
 
@@ -89,13 +99,16 @@ def volume_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_ids(rows, ["_run_rank"], TIME_ORDER)
 
 
-def load_volumes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Load the volume topic into the (unpartitioned) volume table, run by run."""
+def load_volumes(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None) -> DataFrame:
+    """Load the volume topic into the (unpartitioned) volume table, run by run;
+    with ``jdbc``, also append to the database table ``stock_volumes``."""
     out = out or job_dir(spark, "volumes")
     raw = I.raw_volumes(spark, data_dir)
     write_parquet(D.rejected_records(raw, D.VOLUME_MEASURES), f"{out}/rejects")
     rows = volume_load_rows(spark, data_dir).select(*VOLUME_COLUMNS)
     write_with_retry(lambda: write_parquet(rows, f"{out}/stock_volumes"), what="write volumes")
+    if jdbc:
+        _append_jdbc(spark.read.parquet(f"{out}/stock_volumes"), jdbc, "stock_volumes")
     write_positions(raw.select("topic", "partition", "offset"), I.commits(spark, data_dir), f"{out}/positions")
     return read_table(spark, f"{out}/stock_volumes").select(*VOLUME_COLUMNS)
 
@@ -122,8 +135,9 @@ def analytics_load_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return rows, dropped
 
 
-def load_analytics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Append each run's joined pairs to the analytics table, one row per key."""
+def load_analytics(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None) -> DataFrame:
+    """Append each run's joined pairs to the analytics table, one row per key;
+    with ``jdbc``, also append to the database table ``stock_analytics_data``."""
     out = out or job_dir(spark, "analytics")
     rows, dropped = analytics_load_rows(spark, data_dir)
     with persisted(rows):
@@ -131,6 +145,8 @@ def load_analytics(spark: SparkSession, data_dir: str, out: str | None = None) -
             lambda: write_parquet(rows.select(*ANALYTICS_COLUMNS), f"{out}/{ANALYTICS_TABLE}"), what="write analytics"
         )
         write_parquet(dropped.drop("_run_rank"), f"{out}/rejects")
+        if jdbc:
+            _append_jdbc(rows.select(*ANALYTICS_COLUMNS), jdbc, ANALYTICS_TABLE)
     return read_table(spark, f"{out}/{ANALYTICS_TABLE}").select(*ANALYTICS_COLUMNS)
 
 
