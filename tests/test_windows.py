@@ -70,7 +70,8 @@ def test_sliced_windows_equal_plain_windows(spark, data_root, where):
 
 def test_slicing_spreads_a_hot_key(spark, sf001):
     rows = I.prices(spark, sf001)
-    sliced = W.slice_keys(rows, ["symbol"], "timestamp", hot_rows=500, slice_rows=100)
+    sliced, any_hot = W.slice_keys(rows, ["symbol"], "timestamp", hot_rows=500, slice_rows=100)
+    assert any_hot
     per_key = sliced.groupBy("symbol").agg(F.countDistinct("_slice").alias("n")).collect()
     assert max(r["n"] for r in per_key) > 1
     assert not math.isnan(sliced.count())

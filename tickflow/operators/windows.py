@@ -48,21 +48,19 @@ def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
     return cond
 
 
-def slice_keys(
+def hot_keys(
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
     hot_rows: int = HOT_ROWS,
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
-    """Add ``_slice`` (0 for ordinary keys) and ``_hot`` to every row.
+    """Keys with more than ``hot_rows`` rows, their slice count and time span.
 
-    A hot key's time span is cut into ``ceil(rows / slice_rows)`` equal
-    slices. Slices follow time, so ordering by (slice, time, ...) within a key
-    is the same as ordering by (time, ...).
+    A partial aggregate per key; at most (rows / hot_rows) keys qualify.
     """
     us = _micros(df, time_col)
-    stats = (
+    return (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
         .filter(F.col("_n") > hot_rows)
@@ -73,17 +71,40 @@ def slice_keys(
             (F.col("_hi") - F.col("_lo") + 1).alias("_span"),
         )
     )
+
+
+def slice_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    hot_rows: int = HOT_ROWS,
+    slice_rows: int = SLICE_ROWS,
+) -> tuple[DataFrame, bool]:
+    """Add ``_slice`` (0 for ordinary keys) and ``_hot`` to every row.
+
+    A hot key's time span is cut into ``ceil(rows / slice_rows)`` equal
+    slices. Slices follow time, so ordering by (slice, time, ...) within a key
+    is the same as ordering by (time, ...). When no key is hot (checked with
+    one check over the per-key aggregate), every row gets slice 0 and no join
+    is planned. Returns the frame and whether any key is hot.
+    """
+    stats = hot_keys(df, keys, time_col, hot_rows, slice_rows)
+    if stats.isEmpty():
+        return df.withColumn(_SLICE, F.lit(0).cast("long")).withColumn(_HOT, F.lit(False)), False
     joined = df.join(stats, _null_safe_on(df, stats, [(k, f"_k_{k}") for k in keys]), "left")
     offset = (_micros(df, time_col) - F.col("_lo")).cast("double")
     slice_no = F.floor(offset / F.col("_span") * F.col("_parts")).cast("long")
-    return joined.select(
+    sliced = joined.select(
         *df.columns,
         F.coalesce(slice_no, F.lit(0)).alias(_SLICE),
         F.col("_parts").isNotNull().alias(_HOT),
     )
+    return sliced, True
 
 
-def add_context(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int) -> DataFrame:
+def add_context(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int, any_hot: bool = True
+) -> DataFrame:
     """Copy the last ``preceding`` rows before each hot slice into that slice.
 
     Copies carry ``_ctx = true`` and the slice they serve; original rows carry
@@ -91,7 +112,7 @@ def add_context(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], pr
     """
     data_cols = [c for c in sliced.columns if c not in (_SLICE, _HOT)]
     base = sliced.withColumn(_CTX, F.lit(False))
-    if preceding <= 0:
+    if preceding <= 0 or not any_hot:
         return base
     by_slice_desc = Window.partitionBy(*keys, _SLICE).orderBy(*[F.col(o).desc() for o in order])
     tails = (
@@ -143,7 +164,8 @@ def moving_average(
     Per key, in ``order``. A null takes a slot but is not averaged; the mean
     is null when every value in the frame is null.
     """
-    framed = add_context(slice_keys(df, keys, time_col, hot_rows, slice_rows), keys, order, rows - 1)
+    sliced, any_hot = slice_keys(df, keys, time_col, hot_rows, slice_rows)
+    framed = add_context(sliced, keys, order, rows - 1, any_hot)
     w = sliced_window(keys, order).rowsBetween(-(rows - 1), 0)
     return finish(framed.withColumn(out, F.avg(value).over(w)))
 
@@ -159,7 +181,8 @@ def previous_value(
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """The value of the row just before this one per key, null on the first."""
-    framed = add_context(slice_keys(df, keys, time_col, hot_rows, slice_rows), keys, order, 1)
+    sliced, any_hot = slice_keys(df, keys, time_col, hot_rows, slice_rows)
+    framed = add_context(sliced, keys, order, 1, any_hot)
     return finish(framed.withColumn(out, F.lag(value).over(sliced_window(keys, order))))
 
 
@@ -192,8 +215,10 @@ def positions(
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """1-based place of each row in its key's ``order``, without gaps."""
-    sliced = slice_keys(df, keys, time_col, hot_rows, slice_rows)
+    sliced, any_hot = slice_keys(df, keys, time_col, hot_rows, slice_rows)
     ranked = sliced.withColumn("_rn", F.row_number().over(sliced_window(keys, order)))
+    if not any_hot:
+        return finish(ranked.withColumn(out, F.col("_rn").cast("long")).drop("_rn"))
     pre = _slice_prefix(sliced, keys, {"_cnt": F.count(F.lit(1))}, {"_cnt": F.sum})
     joined = _join_prefix(ranked, pre, keys)
     res = joined.withColumn(out, (F.col("_rn") + F.coalesce(F.col("_p__cnt"), F.lit(0))).cast("long"))
@@ -212,9 +237,11 @@ def running_extremes(
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Largest and smallest ``value`` per key up to and including each row."""
-    sliced = slice_keys(df, keys, time_col, hot_rows, slice_rows)
+    sliced, any_hot = slice_keys(df, keys, time_col, hot_rows, slice_rows)
     upto = sliced_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     within = sliced.withColumn("_hi", F.max(value).over(upto)).withColumn("_lo", F.min(value).over(upto))
+    if not any_hot:
+        return finish(within.withColumnsRenamed({"_hi": high, "_lo": low}))
     pre = _slice_prefix(sliced, keys, {"_mx": F.max(value), "_mn": F.min(value)}, {"_mx": F.max, "_mn": F.min})
     joined = _join_prefix(within, pre, keys)
     res = joined.withColumn(high, F.greatest("_hi", "_p__mx")).withColumn(low, F.least("_lo", "_p__mn"))
