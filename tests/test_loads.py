@@ -45,3 +45,17 @@ def test_range_read_bounds(spark, sf0001):
     s = I.stored_analytics(spark, sf0001).toPandas()
     want = s[(s.timestamp >= start) & (s.timestamp < end)]
     assert len(got) == len(want)
+
+
+def test_conform_casts_and_refuses_unknown_tables(spark):
+    import pytest
+
+    from tickflow.schemas import conform, table_schema
+
+    df = spark.createDataFrame([(1, "AAPL", 2)], "id int, symbol string, volume int")
+    out = conform(df, "stock_volumes")
+    assert [f.name for f in out.schema.fields] == [f.name for f in table_schema("stock_volumes").fields]
+    assert dict(out.dtypes)["volume"] == "double"
+    assert out.first()["trading_volume_moving_avg"] is None
+    with pytest.raises(KeyError):
+        table_schema("no_such_table")

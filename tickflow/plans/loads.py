@@ -24,6 +24,7 @@ from tickflow.operators.keys import assign_ids, max_id
 from tickflow.plans import averages as AV
 from tickflow.plans import inputs as I
 from tickflow.plans.pairs import ANALYTICS_COLUMNS, PRICES
+from tickflow.schemas import conform
 from tickflow.session import job_dir, persisted
 from tickflow.sinks.tables import jdbc_append, read_table, replace_rows, with_time_partition, write_parquet, write_with_retry
 
@@ -52,7 +53,7 @@ def price_load_rows(spark: SparkSession, data_dir: str, run_id: str | None = Non
 
 def price_table_rows(rows: DataFrame, grain: str = "hour") -> DataFrame:
     """Price rows as stored: table columns, run and time partition label."""
-    return with_time_partition(rows, PRICE_TABLE, grain).select(*PRICE_COLUMNS, "run_id", "partition_label")
+    return conform(with_time_partition(rows, PRICE_TABLE, grain), PRICE_TABLE, ("run_id", "partition_label"))
 
 
 def write_price_table(rows: DataFrame, path: str, grain: str = "hour") -> None:
@@ -105,7 +106,7 @@ def load_volumes(spark: SparkSession, data_dir: str, out: str | None = None, jdb
     out = out or job_dir(spark, "volumes")
     raw = I.raw_volumes(spark, data_dir)
     write_parquet(D.rejected_records(raw, D.VOLUME_MEASURES), f"{out}/rejects")
-    rows = volume_load_rows(spark, data_dir).select(*VOLUME_COLUMNS)
+    rows = conform(volume_load_rows(spark, data_dir), "stock_volumes")
     write_with_retry(lambda: write_parquet(rows, f"{out}/stock_volumes"), what="write volumes")
     if jdbc:
         _append_jdbc(spark.read.parquet(f"{out}/stock_volumes"), jdbc, "stock_volumes")
@@ -142,7 +143,7 @@ def load_analytics(spark: SparkSession, data_dir: str, out: str | None = None, j
     rows, dropped = analytics_load_rows(spark, data_dir)
     with persisted(rows):
         write_with_retry(
-            lambda: write_parquet(rows.select(*ANALYTICS_COLUMNS), f"{out}/{ANALYTICS_TABLE}"), what="write analytics"
+            lambda: write_parquet(conform(rows, ANALYTICS_TABLE), f"{out}/{ANALYTICS_TABLE}"), what="write analytics"
         )
         write_parquet(dropped.drop("_run_rank"), f"{out}/rejects")
         if jdbc:
