@@ -52,6 +52,7 @@ def test_conform_casts_and_refuses_unknown_tables(spark):
 
     from tickflow.schemas import conform, table_schema
 
+    # A made-up row with narrower types than the table declares.
     df = spark.createDataFrame([(1, "AAPL", 2)], "id int, symbol string, volume int")
     out = conform(df, "stock_volumes")
     assert [f.name for f in out.schema.fields] == [f.name for f in table_schema("stock_volumes").fields]

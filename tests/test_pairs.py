@@ -31,6 +31,7 @@ def test_split_and_run_scoped_pairs_partition_the_join(spark, sf001):
 
 
 def test_ratio_on_zero_volume(spark):
+    # Made-up (price, volume) pairs covering each zero-volume case.
     rows = [(1.0, 0.0), (-1.0, 0.0), (0.0, 0.0), (None, 0.0), (3.0, 2.0), (1.0, None)]
     df = spark.createDataFrame(rows, "price double, volume double")
     got = [r[0] for r in df.select(price_volume_ratio(F.col("price"), F.col("volume"))).collect()]

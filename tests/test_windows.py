@@ -13,6 +13,7 @@ T0 = dt.datetime(2024, 3, 26, 0, 0)
 
 
 def _series(spark, prices, symbol="AAPL", step_s=60, same_ts=False):
+    # Made-up ticks for the test, one a minute unless same_ts.
     rows = [
         (0, i, symbol, None if p is None else float(p), T0 if same_ts else T0 + dt.timedelta(seconds=step_s * i))
         for i, p in enumerate(prices)
