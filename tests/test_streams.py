@@ -69,3 +69,24 @@ def test_watermarked_join_pairs_are_exact_pairs(spark, sf0001, tmp_path):
 def test_continuous_average_one_row_per_valid_price(spark, sf0001, tmp_path):
     got = streams.continuous_moving_avg(spark, sf0001, str(tmp_path / "c"))
     assert got.count() == I.prices(spark, sf0001).count()
+
+
+def test_restart_reads_only_new_files_and_drops_repeats(spark, sf0001, tmp_path):
+    raw = I.raw_prices(spark, sf0001)
+    cut = raw.approxQuantile("offset", [0.5], 0.0)[0]
+    data = tmp_path / "data"
+    feed = f"{data}/price_feed.parquet"
+    first = raw.filter(F.col("offset") < cut)
+    second = raw.filter(F.col("offset") >= cut)
+    # The second delivery repeats some records of the first, as a recapture would.
+    again = first.orderBy("offset").limit(25)
+    first.coalesce(1).write.mode("overwrite").parquet(f"{feed}/part=a")
+    out = str(tmp_path / "out")
+    streams.stream_load_prices(spark, str(data), out)
+    second.unionByName(again).coalesce(1).write.mode("overwrite").parquet(f"{feed}/part=b")
+    table = streams.stream_load_prices(spark, str(data), out)
+    valid = I.prices(spark, sf0001)
+    assert table.count() == valid.count()
+    assert table.select("id").distinct().count() == table.count()
+    batches = spark.read.parquet(f"{out}/stock_prices").select("batch_id").distinct().count()
+    assert batches == 2
