@@ -90,3 +90,24 @@ def test_restart_reads_only_new_files_and_drops_repeats(spark, sf0001, tmp_path)
     assert table.select("id").distinct().count() == table.count()
     batches = spark.read.parquet(f"{out}/stock_prices").select("batch_id").distinct().count()
     assert batches == 2
+
+
+def test_carried_average_continues_across_batches(spark, sf0001, tmp_path):
+    raw = I.raw_prices(spark, sf0001)
+    cut = raw.approxQuantile("offset", [0.5], 0.0)[0]
+    data = tmp_path / "data"
+    feed = f"{data}/price_feed.parquet"
+    raw.filter(F.col("offset") < cut).coalesce(1).write.parquet(f"{feed}/part=a")
+    out = str(tmp_path / "out")
+    streams.continuous_moving_avg(spark, str(data), out)
+    raw.filter(F.col("offset") >= cut).coalesce(1).write.parquet(f"{feed}/part=b")
+    got = streams.continuous_moving_avg(spark, str(data), out).toPandas()
+    assert len(got) == I.prices(spark, sf0001).count()
+    # A brute-force carry: batch order first, event order within a batch.
+    got = got.sort_values(["symbol", "batch_id", "timestamp", "partition", "offset"])
+    for _, g in got.groupby("symbol"):
+        prices = g.price.tolist()
+        for i, a in enumerate(g.price_moving_avg.tolist()):
+            frame = [p for p in prices[max(0, i - 4): i + 1] if p is not None and p == p]
+            want = sum(frame) / len(frame) if frame else None
+            assert (a is None or a != a) if want is None else abs(a - want) <= 1e-9 * abs(want)

@@ -14,9 +14,10 @@ seen; on a cluster, use the RocksDB state store provider.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.constants import ANALYTICS_TABLE, MOVING_AVG_ROWS, PRICE_TABLE, PRICE_TOPIC, RUN_INTERVAL, VOLUME_TOPIC
@@ -224,7 +225,12 @@ def join_watermarked(prices: DataFrame, volumes: DataFrame, out: str, checkpoint
 
 def _carry_batch(batch: DataFrame, batch_id: int, out: str, rows_n: int) -> None:
     """Averages over this micro-batch's prices, with each symbol's last rows
-    of earlier micro-batches as context; then store the new last rows."""
+    of earlier micro-batches as context; then store the new last rows.
+
+    Context rows are ordered before the batch's own rows. For time slicing
+    of hot symbols they carry an ordering time just before the batch's
+    earliest tick, so slice order agrees with frame order.
+    """
     spark = batch.sparkSession
     rows = D.valid_rows(D.decode_feed(batch, D.PRICE_MEASURES), D.PRICE_MEASURES, dedupe=False).select(
         "partition", "offset", "symbol", "timestamp", "price"
@@ -233,23 +239,27 @@ def _carry_batch(batch: DataFrame, batch_id: int, out: str, rows_n: int) -> None
     ctx = None
     if batch_id > 0 and _exists(spark, f"{tails_root}/batch_id={batch_id - 1}"):
         ctx = spark.read.parquet(f"{tails_root}/batch_id={batch_id - 1}").select(rows.columns)
-    marked = rows.withColumn("_new", F.lit(True))
+    start = rows.agg(F.min("timestamp")).first()[0]
+    if start is None:
+        if ctx is not None:
+            ctx.write.mode("overwrite").parquet(f"{tails_root}/batch_id={batch_id}")
+        return
+    before = (start - dt.timedelta(microseconds=1)).isoformat(sep=" ")
+    marked = rows.withColumn("_k", F.lit(1)).withColumn("_t", F.col("timestamp"))
     if ctx is not None:
-        marked = marked.unionByName(ctx.withColumn("_new", F.lit(False)))
-    w = Window.partitionBy("symbol").orderBy(F.col("_new"), *TICK_ORDER)
-    framed = marked.withColumn("price_moving_avg", F.avg("price").over(w.rowsBetween(-(rows_n - 1), 0)))
-    framed = framed.withColumn("_rd", F.row_number().over(Window.partitionBy("symbol").orderBy(
-        F.col("_new").desc(), *[F.col(c).desc() for c in TICK_ORDER])))
-    framed.persist()
-    try:
-        write_parquet(
-            framed.filter("_new").drop("_new", "_rd").withColumn("batch_id", F.lit(batch_id)),
-            f"{out}/averages", ["batch_id"],
+        marked = marked.unionByName(
+            ctx.withColumn("_k", F.lit(0)).withColumn("_t", F.lit(before).cast("timestamp_ntz"))
         )
-        tails = framed.filter(F.col("_rd") <= rows_n - 1).select(*rows.columns)
-        tails.write.mode("overwrite").parquet(f"{tails_root}/batch_id={batch_id}")
-    finally:
-        framed.unpersist()
+    order = ["_k", *TICK_ORDER]
+    averaged = W.moving_average(marked, ["symbol"], order, "price", "price_moving_avg", rows_n, time_col="_t")
+    write_parquet(
+        averaged.filter(F.col("_k") == 1).drop("_k", "_t").withColumn("batch_id", F.lit(batch_id)),
+        f"{out}/averages", ["batch_id"],
+    )
+    placed = W.positions(marked, ["symbol"], order, "_pos", "_t")
+    counts = marked.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    tails = placed.join(counts, "symbol").filter(F.col("_pos") > F.col("_n") - (rows_n - 1))
+    tails.select(*rows.columns).write.mode("overwrite").parquet(f"{tails_root}/batch_id={batch_id}")
 
 
 def continuous_average(records: DataFrame, out: str, checkpoint: str, rows_n: int = MOVING_AVG_ROWS,
