@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickflow.constants import SYMBOL_MAX_CHARS
-from tickflow.functions.times import has_zone, parse_event_time
+from tickflow.functions.times import has_zone
 
 _CORRUPT = "_corrupt"
 _JSON_OPTIONS = {
@@ -50,31 +50,6 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_CORRUPT].isNull()
 
 
-def json_kind(field: Column) -> Column:
-    """JSON type of a parsed field: absent, null, string, number or other."""
-    type_name = F.schema_of_variant(field)
-    return (
-        F.when(field.isNull(), F.lit("absent"))
-        .when(type_name == "VOID", F.lit("null"))
-        .when(type_name == "STRING", F.lit("string"))
-        .when(type_name.rlike(_NUMBER_TYPE), F.lit("number"))
-        .otherwise(F.lit("other"))
-    )
-
-
-def as_string(field: Column) -> Column:
-    """The field's text when it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(field) == "STRING", F.variant_get(field, "$", "string"))
-
-
-def as_measure(field: Column) -> Column:
-    """The field as a double when it is a finite JSON number, else null."""
-    number = F.when(
-        F.schema_of_variant(field).rlike(_NUMBER_TYPE), F.try_variant_get(field, "$", "double")
-    )
-    return F.when(~F.isnan(number) & (F.abs(number) != F.lit(float("inf"))), number)
-
-
 def kind_of(type_name: Column) -> Column:
     """JSON type from a field's VARIANT type name (null when absent)."""
     return (
@@ -119,36 +94,3 @@ def reason_from_kinds(
     for m, kind in measure_kinds.items():
         reason = reason.when(~kind.isin("absent", "null", "number"), F.lit(f"{m} is not a number"))
     return reason
-
-
-def reject_reason(value: Column, parsed: Column, measures: Sequence[str]) -> Column:
-    """The first check a message fails, or null when it is valid.
-
-    Checks, in order: payload present, not empty, UTF-8, one JSON object;
-    symbol a string of at most 6 characters; timestamp a string in the
-    accepted form, without zone, naming a real time; each measure a number,
-    null or absent.
-    """
-    text = payload_text(value)
-    symbol_kind = json_kind(parsed["symbol"])
-    symbol = as_string(parsed["symbol"])
-    ts_kind = json_kind(parsed["timestamp"])
-    ts_text = as_string(parsed["timestamp"])
-    reason = (
-        F.when(value.isNull(), F.lit("null payload"))
-        .when(F.length(value) == 0, F.lit("empty payload"))
-        .when(text.isNull(), F.lit("payload is not UTF-8"))
-        .when(~is_object(parsed), F.lit("payload is not one JSON object"))
-        .when(symbol_kind.isin("absent", "null"), F.lit("symbol missing or null"))
-        .when(symbol_kind != "string", F.lit("symbol is not a string"))
-        .when(F.char_length(symbol) > SYMBOL_MAX_CHARS, F.lit("symbol over 6 characters"))
-        .when(ts_kind.isin("absent", "null"), F.lit("timestamp missing or null"))
-        .when(ts_kind != "string", F.lit("timestamp is not a string"))
-        .when(has_zone(ts_text), F.lit("timestamp has a zone"))
-        .when(parse_event_time(ts_text).isNull(), F.lit("timestamp unparseable"))
-    )
-    for m in measures:
-        reason = reason.when(
-            ~json_kind(parsed[m]).isin("absent", "null", "number"), F.lit(f"{m} is not a number")
-        )
-    return reason

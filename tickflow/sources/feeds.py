@@ -30,14 +30,6 @@ def distinct_records(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(RECORD_KEY)
 
 
-def stream_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or glob) of raw record files as a stream."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def kafka_options(
     bootstrap_servers: str,
     topics: list[str],
