@@ -111,3 +111,11 @@ def test_carried_average_continues_across_batches(spark, sf0001, tmp_path):
             frame = [p for p in prices[max(0, i - 4): i + 1] if p is not None and p == p]
             want = sum(frame) / len(frame) if frame else None
             assert (a is None or a != a) if want is None else abs(a - want) <= 1e-9 * abs(want)
+
+
+def test_stream_analytics_appends_each_new_key_once(spark, sf0001, tmp_path):
+    got = streams.stream_load_analytics(spark, sf0001, str(tmp_path / "a")).toPandas()
+    stored = I.stored_analytics(spark, sf0001).toPandas()
+    assert not got.duplicated(["symbol", "timestamp"]).any()
+    assert got.id.is_unique and (got.id > stored.id.max()).all()
+    assert len(got) == pairs.new_analytics_keys(spark, sf0001).count()

@@ -144,7 +144,7 @@ ANALYTICS_COLUMNS = [
 ]
 
 
-def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str) -> None:
+def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str, stored_top: int) -> None:
     spark = batch.sparkSession
     records = batch
     prices = records.filter(F.col("topic") == PRICE_TOPIC)
@@ -158,15 +158,24 @@ def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str
     pairs = A.with_ratio(A.join_feeds(p, v))
     first = A.first_pair_per_key(pairs, A.PAIR_KEY)[0].persist()
     try:
-        held = spark.read.parquet(stored_path).select(*A.ANALYTICS_KEY, "id")
+        # Only stored keys inside this micro-batch's event-time range can
+        # clash; the range filter reaches the Parquet scans.
+        lo, hi = first.agg(F.min("timestamp"), F.max("timestamp")).first()
+        if lo is None:
+            return
+        in_range = (F.col("timestamp") >= F.lit(str(lo)).cast("timestamp_ntz")) & (
+            F.col("timestamp") <= F.lit(str(hi)).cast("timestamp_ntz")
+        )
+        held = spark.read.parquet(stored_path).filter(in_range).select(*A.ANALYTICS_KEY)
         table = f"{out}/{ANALYTICS_TABLE}"
         if _exists(spark, table):
-            earlier = spark.read.parquet(table).filter(F.col("batch_id") < batch_id).select(*A.ANALYTICS_KEY, "id")
-            held = held.unionByName(earlier)
-        top = held.agg(F.max("id")).first()[0] or 0
-        fresh = first.join(held.select(*A.ANALYTICS_KEY), A.ANALYTICS_KEY, "left_anti")
+            earlier = spark.read.parquet(table).filter((F.col("batch_id") < batch_id) & in_range)
+            held = held.unionByName(earlier.select(*A.ANALYTICS_KEY))
+        fresh = first.join(held, A.ANALYTICS_KEY, "left_anti")
         fresh = fresh.withColumn("processed_at", F.localtimestamp())
-        rows = assign_ids(fresh, [], ["timestamp", *A.PAIR_KEY], max(top, batch_id << ID_SHIFT))
+        # Each micro-batch numbers its rows in its own block above every stored id.
+        base = stored_top + ((batch_id + 1) << ID_SHIFT)
+        rows = assign_ids(fresh, [], ["timestamp", *A.PAIR_KEY], base)
         write_parquet(rows.select(*ANALYTICS_COLUMNS).withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
     finally:
         first.unpersist()
@@ -182,10 +191,12 @@ def load_analytics(records: DataFrame, stored_path: str, out: str, checkpoint: s
     """Join the prices and volumes of each micro-batch and append new keys to
     the analytics table; keys already held (stored or appended earlier) are
     skipped."""
+    spark = records.sparkSession
+    stored_top = spark.read.parquet(stored_path).agg(F.max("id")).first()[0] or 0
     rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(_staged(lambda b, i: _analytics_batch(b, i, stored_path, out), out, records.sparkSession)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = rows.writeStream.foreachBatch(
+        _staged(lambda b, i: _analytics_batch(b, i, stored_path, out, stored_top), out, spark)
+    ).option("checkpointLocation", checkpoint)
     return start(writer, trigger)
 
 
