@@ -34,11 +34,14 @@ def join_feeds(prices: DataFrame, volumes: DataFrame, extra_keys: list[Column] |
 
     Unmatched rows drop; m price rows and n volume rows of one key give m x n
     pairs. ``prices`` and ``volumes`` need partition, offset, symbol and
-    timestamp; their other columns are kept, prefixed where they clash.
+    timestamp. Other columns are kept; a name on both sides is prefixed with
+    ``price_`` and ``volume_`` (as partition and offset always are).
     """
-    p = prices.withColumnsRenamed({"partition": "price_partition", "offset": "price_offset"})
+    keys = {"symbol", "timestamp"}
+    clash = (set(prices.columns) & set(volumes.columns)) - keys
+    p = prices.withColumnsRenamed({c: f"price_{c}" for c in clash})
     v = volumes.withColumnsRenamed(
-        {"partition": "volume_partition", "offset": "volume_offset", "symbol": "_vs", "timestamp": "_vt"}
+        {**{c: f"volume_{c}" for c in clash}, "symbol": "_vs", "timestamp": "_vt"}
     )
     cond = (p["symbol"] == v["_vs"]) & (p["timestamp"] == v["_vt"])
     for c in extra_keys or []:
