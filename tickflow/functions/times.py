@@ -37,10 +37,23 @@ def has_zone(text: Column) -> Column:
     return text.rlike(ZONED_TIME_PATTERN)
 
 
+def _seconds(ts_ntz: Column) -> Column:
+    """Seconds of the minute with the microsecond fraction (decimal)."""
+    return F.date_part(F.lit("SECOND"), ts_ntz)
+
+
 def utc_micros(ts_ntz: Column) -> Column:
-    """Microseconds since the epoch of a wall time read as UTC."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, ts_ntz)
+    """Microseconds since the epoch of a wall time read as UTC.
+
+    Built from the time's fields with an explicit UTC zone; arithmetic that
+    goes through the session zone would move wall times that fall in a
+    daylight-saving gap of that zone.
+    """
+    instant = F.make_timestamp(
+        F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz), F.hour(ts_ntz), F.minute(ts_ntz),
+        _seconds(ts_ntz), F.lit("UTC"),
+    )
+    return F.unix_micros(instant)
 
 
 def instant_micros(ts: Column) -> Column:
@@ -70,11 +83,11 @@ def month_start(ts_ntz: Column) -> Column:
 
 
 # Grains of time partitioning: start of the period, its length, and the
-# date pattern of its label.
+# number of fields (year, month, day, hour) in its label.
 GRAINS = {
-    "hour": (hour_start, "INTERVAL 1 HOUR", "yyyy_MM_dd_HH"),
-    "day": (day_start, "INTERVAL 1 DAY", "yyyy_MM_dd"),
-    "month": (month_start, "INTERVAL 1 MONTH", "yyyy_MM"),
+    "hour": (hour_start, "INTERVAL 1 HOUR", 4),
+    "day": (day_start, "INTERVAL 1 DAY", 3),
+    "month": (month_start, "INTERVAL 1 MONTH", 2),
 }
 
 
@@ -89,10 +102,20 @@ def period_end(start: Column, grain: str) -> Column:
 
 
 def partition_label(table: str, start: Column, grain: str) -> Column:
-    """Partition name ``<table>_YYYY_MM_DD_HH`` (or the day or month form)."""
-    return F.concat(F.lit(f"{table}_"), F.date_format(start, GRAINS[grain][2]))
+    """Partition name ``<table>_YYYY_MM_DD_HH`` (or the day or month form),
+    built from the time's fields with zero padding."""
+    fields = [F.year(start), F.month(start), F.dayofmonth(start), F.hour(start)][: GRAINS[grain][2]]
+    pattern = "_".join(["%04d"] + ["%02d"] * (len(fields) - 1))
+    return F.concat(F.lit(f"{table}_"), F.format_string(pattern, *fields))
 
 
 def iso_text(ts_ntz: Column) -> Column:
-    """Wall time as ``YYYY-MM-DDTHH:MM:SS.ffffff``, keeping microseconds."""
-    return F.date_format(ts_ntz, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    """Wall time as ``YYYY-MM-DDTHH:MM:SS.ffffff``, keeping microseconds.
+
+    Built from the time's fields, so no zone is consulted."""
+    micros = (_seconds(ts_ntz) * 1_000_000).cast("long")
+    return F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d.%06d",
+        F.year(ts_ntz), F.month(ts_ntz), F.dayofmonth(ts_ntz), F.hour(ts_ntz), F.minute(ts_ntz),
+        (micros / 1_000_000).cast("int"), (micros % 1_000_000).cast("int"),
+    )

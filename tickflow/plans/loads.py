@@ -33,6 +33,11 @@ VOLUME_COLUMNS = ["id", "symbol", "volume", "trading_volume_moving_avg", "timest
 TIME_ORDER = ["timestamp", "partition", "offset"]
 
 
+def wall_time(t: dt.datetime):
+    """A wall-time literal, independent of the session and process zones."""
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _with_run_rank(rows: DataFrame, commits: DataFrame) -> DataFrame:
     """Add the run's place in time; records past the last commit come last."""
     order = R.run_order(commits).select(F.col("run_id").alias("_r"), "run_rank")
@@ -238,8 +243,7 @@ def backfill_hours(
     out = out or job_dir(spark, "backfill")
     path = f"{out}/{PRICE_TABLE}"
     write_price_table(price_load_rows(spark, data_dir), path)
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo, hi = wall_time(start), wall_time(end)
     rows = I.prices_with_runs(spark, data_dir).filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
     rows = AV.with_price_avg(rows).withColumn("processed_at", F.localtimestamp())
     rows = assign_ids(rows, [], TIME_ORDER)
@@ -288,8 +292,7 @@ def read_analytics_range(spark: SparkSession, path: str, start: dt.datetime, end
     first_day = start.date()
     last_day = (end - dt.timedelta(microseconds=1)).date()
     pruned = t.filter((F.col("event_date") >= F.lit(first_day)) & (F.col("event_date") <= F.lit(last_day)))
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo, hi = wall_time(start), wall_time(end)
     return pruned.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)).select(*ANALYTICS_COLUMNS)
 
 

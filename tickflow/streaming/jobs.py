@@ -40,8 +40,9 @@ BatchHook = Callable[[int], None]
 def land_raw(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
     """Land raw records once each, as received, partitioned by topic and
     broker day. Returns the started query."""
+    # The broker day in UTC, whatever the session zone.
     rows = records.dropDuplicates(RECORD_KEY).withColumn(
-        "broker_day", F.to_date(F.col("broker_ts"))
+        "broker_day", F.date_from_unix_date(F.floor(F.unix_micros(F.col("broker_ts")) / 86_400_000_000).cast("int"))
     )
     writer = (
         rows.writeStream.format("parquet")
