@@ -107,31 +107,31 @@ def commits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _key(spark: SparkSession, data_dir: str, kind: str, *tables: str) -> tuple:
+def input_key(spark: SparkSession, data_dir: str, kind: str, *tables: str) -> tuple:
     return (kind, *[_fingerprint(spark, table_path(data_dir, t)) for t in tables])
 
 
 def prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid price rows of the whole feed, one per distinct record."""
-    key = _key(spark, data_dir, "prices", PRICE_FEED)
+    key = input_key(spark, data_dir, "prices", PRICE_FEED)
     return memo(spark, key, lambda: D.decode_prices(raw_prices(spark, data_dir)))
 
 
 def volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid volume rows of the whole feed, one per distinct record."""
-    key = _key(spark, data_dir, "volumes", VOLUME_FEED)
+    key = input_key(spark, data_dir, "volumes", VOLUME_FEED)
     return memo(spark, key, lambda: D.decode_volumes(raw_volumes(spark, data_dir)))
 
 
 def prices_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid price rows with the load run that consumed each."""
-    key = _key(spark, data_dir, "prices_runs", PRICE_FEED, COMMITS)
+    key = input_key(spark, data_dir, "prices_runs", PRICE_FEED, COMMITS)
     return memo(spark, key, lambda: assign_runs(prices(spark, data_dir), commits(spark, data_dir)))
 
 
 def volumes_with_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid volume rows with the load run that consumed each."""
-    key = _key(spark, data_dir, "volumes_runs", VOLUME_FEED, COMMITS)
+    key = input_key(spark, data_dir, "volumes_runs", VOLUME_FEED, COMMITS)
     return memo(spark, key, lambda: assign_runs(volumes(spark, data_dir), commits(spark, data_dir)))
 
 

@@ -129,8 +129,8 @@ def analytics_load_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     from tickflow.plans.pairs import run_scoped_pairs
 
     stored = I.stored_analytics(spark, data_dir)
-    pairs = _with_run_rank(run_scoped_pairs(spark, data_dir), I.commits(spark, data_dir))
-    pairs = I.memo(spark, I._key(spark, data_dir, "run_pairs", I.PRICE_FEED, I.VOLUME_FEED, I.COMMITS), lambda: pairs)
+    key = I.input_key(spark, data_dir, "run_pairs", I.PRICE_FEED, I.VOLUME_FEED, I.COMMITS)
+    pairs = I.memo(spark, key, lambda: _with_run_rank(run_scoped_pairs(spark, data_dir), I.commits(spark, data_dir)))
     first, rest = A.first_pair_per_key(pairs, ["_run_rank", *A.PAIR_KEY])
     keys = stored.select(*A.ANALYTICS_KEY)
     kept = first.join(keys, A.ANALYTICS_KEY, "left_anti").withColumn("processed_at", F.localtimestamp())

@@ -155,7 +155,7 @@ def merge_analytics(spark: SparkSession, data_dir: str, out: str | None = None)
 
     out = out or job_dir(spark, "analytics_merge")
     stored = I.stored_analytics(spark, data_dir).select(*ANALYTICS_COLUMNS)
-    pairs = I.memo(spark, I._key(spark, data_dir, "whole_pairs", I.PRICE_FEED, I.VOLUME_FEED),
+    pairs = I.memo(spark, I.input_key(spark, data_dir, "whole_pairs", I.PRICE_FEED, I.VOLUME_FEED),
                    lambda: whole_feed_pairs(spark, data_dir))
     first, rest = A.first_pair_per_key(pairs, A.PAIR_KEY)
     fresh = first.join(stored.select(*A.ANALYTICS_KEY), A.ANALYTICS_KEY, "left_anti")
