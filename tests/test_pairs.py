@@ -81,3 +81,15 @@ def test_stored_key_audit(spark, odd):
     s = I.stored_analytics(spark, odd).toPandas()
     sizes = s.groupby(["symbol", "timestamp"]).size()
     assert P.stored_key_conflicts(spark, odd).count() == int((sizes >= 2).sum())
+
+
+def test_merging_twice_gives_the_same_table(spark, sf0001, tmp_path):
+    first = P.merge_analytics(spark, sf0001, str(tmp_path / "m1"))
+    once = first.toPandas()
+    again = P.merge_analytics(spark, sf0001, str(tmp_path / "m2"), stored_path=str(tmp_path / "m1" / "analytics")).toPandas()
+    key = ["id"]
+    a = once.sort_values(key).reset_index(drop=True)
+    b = again.sort_values(key).reset_index(drop=True)
+    assert len(a) == len(b)
+    assert (a.id == b.id).all() and (a.symbol == b.symbol).all() and (a.timestamp == b.timestamp).all()
+    assert (a.processed_at == b.processed_at).all()

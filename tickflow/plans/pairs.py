@@ -143,18 +143,21 @@ def replayed_key_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_analytics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def merge_analytics(spark: SparkSession, data_dir: str, out: str | None = None, stored_path: str | None = None) -> DataFrame:
     """Merge whole-feed pairs into the stored analytics table.
 
     Stored rows stay as they are. Each key the table lacks gets its first
     pair (smallest price record, then volume record), with a new id above
     every stored id and one shared processed_at. Other pairs go to a rejects
     table beside the merged table. Merging the result again adds nothing.
+    ``stored_path`` names the analytics table to merge into (default: the
+    data folder's stored table).
     """
     from tickflow.operators.keys import assign_ids, max_id
 
     out = out or job_dir(spark, "analytics_merge")
-    stored = I.stored_analytics(spark, data_dir).select(*ANALYTICS_COLUMNS)
+    source = spark.read.parquet(stored_path) if stored_path else I.stored_analytics(spark, data_dir)
+    stored = source.select(*ANALYTICS_COLUMNS)
     pairs = I.memo(spark, I.input_key(spark, data_dir, "whole_pairs", I.PRICE_FEED, I.VOLUME_FEED),
                    lambda: whole_feed_pairs(spark, data_dir))
     first, rest = A.first_pair_per_key(pairs, A.PAIR_KEY)
