@@ -59,3 +59,30 @@ def test_outages_find_the_long_stop(spark, sf001):
     assert (gaps > 600).all()
     assert (gaps > 5 * 3600).any()
     assert (out.backlog >= 0).all()
+
+
+def test_bounded_batches_cover_decodable_records(spark, sf001):
+    from tickflow.operators import decode as D
+
+    got = RP.bounded_batches(spark, sf001, max_messages=50).toPandas()
+    assert (got.messages <= 50).all() and (got.messages > 0).all()
+    raw = I.raw_both(spark, sf001).dropDuplicates(["topic", "partition", "offset"])
+    decodable = D.decode_feed(raw, []).filter("is_object").count()
+    assert got.messages.sum() == decodable
+    full = got.groupby(["topic", "run_id"], dropna=False).messages.apply(lambda s: (s.iloc[:-1] == 50).all() if len(s) > 1 else True)
+    assert full.all()
+
+
+def test_batch_scope_drift_matches_pandas(spark, sf0001):
+    from tickflow.plans import averages as AV
+
+    got = AV.batch_scope_drift(spark, sf0001).toPandas()
+    scoped = AV.run_scoped_price_avg(spark, sf0001).toPandas()
+    whole = AV.price_moving_avg(spark, sf0001).toPandas()
+    m = scoped.merge(whole[["partition", "offset", "price_moving_avg"]], on=["partition", "offset"], suffixes=("_r", "_w"))
+    a, b = m.price_moving_avg_r, m.price_moving_avg_w
+    changed = (a.isna() != b.isna()) | (a.notna() & b.notna() & ((a - b).abs() > 1e-9 * b.abs()))
+    m["changed"] = changed
+    want = m.groupby("run_id", dropna=False).agg(rows=("offset", "size"), changed=("changed", "sum"))
+    assert len(got) == len(want)
+    assert got.rows.sum() == want.rows.sum() and got.changed.sum() == want.changed.sum()
