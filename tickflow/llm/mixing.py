@@ -6,15 +6,16 @@ probability of one more copy. The cube method settles these probabilities:
 it moves them, three documents at a time, along the one direction that keeps
 both the expected number of documents and the expected number of words of
 the source, until each is 0 or 1. Blocks of a source do this side by side
-and hand on at most two unsettled documents each; those are settled together
-at the end, where the last two land on whichever choice misses the word
-total least.
+and hand on a handful of unsettled documents each; those are settled together
+at the end, down to a last handful that lands on whichever choice misses the
+totals least.
 """
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_DOCS = 20_000
+HELD_BACK = 12  # documents left for the landing; 2^14 choices at most
 
 EPS = 1e-9
 
@@ -88,35 +90,29 @@ def fly(units: list[tuple[int, float]], rng: random.Random) -> tuple[dict[int, i
     return settled, open_
 
 
-def land(left: list[tuple[int, float]], owed: float) -> list[int]:
-    """0 or 1 for each (size, probability) so that the sizes taken come
-    nearest to ``owed``; ties prefer the likelier choice."""
-    choices = [[]]
-    for _ in left:
-        choices = [c + [x] for c in choices for x in (0, 1)]
-    return min(choices, key=lambda c: (
-        abs(sum(x * size for x, (size, _) in zip(c, left)) - owed),
-        -sum(p if x else 1 - p for x, (_, p) in zip(c, left)),
-    ))
+def land(left: list[tuple[int, float]]) -> list[int]:
+    """0 or 1 for each of a few (size, probability), so that the words taken,
+    then the documents taken, come nearest to what the probabilities promise."""
+    sizes, ps = (np.array(x, float) for x in zip(*left))
+    choices = (np.arange(1 << len(left))[:, None] >> np.arange(len(left))) & 1
+    missed = np.abs(choices @ sizes - ps @ sizes) + np.abs(choices.sum(axis=1) - ps.sum())
+    return choices[missed.argmin()].tolist()
 
 
 def settle(last: bool):
-    """A function for groups of one source (or one block of it) that settles
-    ``p``; with ``last`` it also lands what the flight leaves open."""
+    """A function for groups of one source, or one block of it, that settles
+    ``p`` for all rows but the few it holds back; ``last`` lands these too."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        # Large documents settle first, so that what is left open at the end is small.
-        rows = rows.sort_values(["size", "order", "doc_id"], ascending=[False, True, True], ignore_index=True)
+        rows = rows.sort_values(["order", "doc_id", "size"], ignore_index=True)
         units = list(zip(rows["size"].tolist(), rows["p"].tolist()))
-        settled, left = fly(units, random.Random(int(rows["order"].iloc[0]) if len(rows) else 0))
         p = rows["p"].tolist()
-        for i, x in settled.items():
-            p[i] = float(x)
-        for i, q in left:
-            p[i] = q
-        if last and left:
-            open_ = [(units[i][0], q) for i, q in left]
-            for (i, _), x in zip(left, land(open_, sum(s * q for s, q in open_))):
+        settled, left = fly(units[HELD_BACK:], random.Random(int(rows["order"].iloc[0])))
+        for i, x in [*settled.items(), *left]:
+            p[i + HELD_BACK] = float(x)
+        open_ = [i for i, x in enumerate(p) if EPS < x < 1 - EPS]
+        if last and open_:
+            for i, x in zip(open_, land([(units[i][0], p[i]) for i in open_])):
                 p[i] = float(x)
         return rows.assign(p=p)
 
@@ -150,11 +146,11 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         .withColumn("block", F.pmod("order", "blocks"))
     )
     flown = saved(drawn.groupBy("source", "block").applyInPandas(settle(last=False), drawn.schema))
-    open_ = (F.col("p") > 0) & (F.col("p") < 1)
+    open_ = (F.col("p") > EPS) & (F.col("p") < 1 - EPS)
     landed = flown.where(open_).groupBy("source").applyInPandas(settle(last=True), drawn.schema)
     return flown.where(~open_).unionByName(landed).select(
         "doc_id", "source", "size", "source_size", "target",
-        (F.col("sure") + F.col("p")).cast("bigint").alias("copies"),
+        (F.col("sure") + F.round("p")).cast("bigint").alias("copies"),
     )
 
 
