@@ -50,14 +50,17 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "doc_id", company.alias("company"),
         F.when(company | F.lit(hash_all), F.sha2(ascii_lower(text), 256)).alias("digest"),
     ))
-    groups = hashed.where("company").groupBy(F.col("digest").alias("group_digest")).agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    # Written first, so that the join below meets two plain tables and Spark
+    # can split the rows of a large group.
+    groups = saved(
+        hashed.where("company").groupBy(F.col("digest").alias("group_digest"))
+        .agg(F.max("doc_id").alias("group_keep"), F.count("*").alias("copies")).where("copies > 1")
     )
-    alone = hashed.where("not company").select(
-        "doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size")
-    )
-    grouped = hashed.where("company").join(groups, F.col("digest") == F.col("group_digest")).select(
-        "doc_id", "digest", "keep_id", "group_size"
+    alone = hashed.where("not company").select("doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"))
+    in_group = F.col("copies").isNotNull()
+    grouped = hashed.where("company").join(groups, F.col("digest") == F.col("group_digest"), "left").select(
+        "doc_id", "digest", F.when(in_group, F.col("group_keep")).otherwise(F.col("doc_id")).alias("keep_id"),
+        F.coalesce("copies", F.lit(1)).cast("bigint").alias("group_size"),
     )
     return alone.unionByName(grouped).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 
@@ -72,4 +75,4 @@ def copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text another row repeats and keeps."""
     gone = find_copies(docs).where("not kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left_anti")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")

@@ -153,8 +153,7 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text is in no language that can be told."""
-    language = predicted(docs.sparkSession, learn(docs), F.col("text"))
-    return docs.withColumn("told_language", language).where(
-        (F.col("told_language.lang") != UNKNOWN) & (F.col("told_language.score") >= MIN_SCORE)
-    ).select(*[docs[c] for c in docs.columns])
+    """``docs`` without the rows whose language cannot be told: texts without
+    letters and ambiguous ones."""
+    told = predicted(docs.sparkSession, learn(docs), docs["text"])
+    return docs.where(told["score"] >= MIN_SCORE)

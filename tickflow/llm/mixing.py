@@ -162,10 +162,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def take_mix(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it."""
-    copies = mix(docs).groupBy(F.col("doc_id").alias("mix_id")).agg(F.max("copies").alias("mix_copies"))
+    """``docs`` with each row as often as the mix takes it. Rows that share an
+    id are taken equally often."""
+    copies = mix(docs).groupBy(F.col("doc_id").alias("mix_id")).agg(F.max("copies").alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"))
     return (
-        docs.join(copies.where("mix_copies > 0"), F.col("doc_id").eqNullSafe(F.col("mix_id")))
-        .withColumn("mix_copies", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("mix_id")))
+        .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
     )

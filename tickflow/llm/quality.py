@@ -101,7 +101,7 @@ def learn(labelled: DataFrame, names: list[str]) -> RuleModel:
     """
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
-        return RuleModel(2.0 * next(iter(counts), 0.5) * 2 - 2.0, [])
+        return RuleModel(4.0 * next(iter(counts), 0.5) - 2.0, [])
     rows = VectorAssembler(inputCols=names, outputCol="statistics").transform(labelled)
     forest = RandomForestClassifier(
         featuresCol="statistics", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED,
