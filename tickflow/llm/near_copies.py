@@ -12,8 +12,9 @@ a threshold. The join is exact and works on short prefixes of the sets:
    costly, and only these are looked up. Documents made of costly shingles
    alone fall back on the least costly ones.
 3. Documents that share a prefix shingle are compared by a 1024-bit parity
-   sketch, whose distance never exceeds that of the sets. Pairs that pass are
-   verified on their whole texts.
+   sketch, whose distance never exceeds that of the sets. Long texts fill that
+   sketch, so their pairs are compared by a wider one as well. Pairs that pass
+   are verified on their whole texts.
 
 A large group of near copies has a number of pairs that grows with its
 square, but its members need only be connected. So the first round verifies
@@ -25,6 +26,7 @@ verifies every remaining pair between documents that are not yet connected.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,27 +38,49 @@ from tickflow.llm.texts import documents, saved, whole
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-COSTLY_DOCS = 100  # documents that share a shingle before it counts as costly
+COSTLY_DOCS = 20  # documents that share a shingle before it counts as costly
 MAX_COSTLY = 200_000  # costly shingles told apart, the most costly first
 SKETCH_BITS = 1024
+LONG = 2_000  # shingles from which a text gets a wide sketch too
+WIDE_BITS = 1 << 14
 SLOTS = 1 << 20
 
 
+# Random odd multiplier and byte values for hashing; fixed, so that all tasks agree.
+BASE = 0x9E3779B97F4A7C15
+BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
+INVERSE = pow(BASE, -1, 1 << 64)
+
+
+@lru_cache(maxsize=2)
+def powers(base: int, bits: int) -> np.ndarray:
+    """``base`` to the power of 0 to 2^bits - 1, modulo 2^64."""
+    steps = np.full(1 << bits, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
 def shingles(text: str, words: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words, A-Z lower-cased.
 
-    A shorter text is one shingle; a text without words has none.
+    A shorter text is one shingle; a text without words has none. The hash of
+    a run is the difference of two running sums over the text, so its cost
+    does not depend on ``words``.
     """
     # Byte strings lower-case A-Z only and split at the six ASCII blanks only.
     found = text.encode("utf-8", "surrogatepass").lower().split()
     if not found:
         return np.zeros(0, np.uint64)
-    joined = b" ".join(found)
-    ends = np.cumsum([len(w) + 1 for w in found])
-    starts = np.concatenate([[0], ends[:-1]])
-    last = max(len(found) - words + 1, 1)
-    spans = zip(starts[:last].tolist(), (ends[min(words, len(found)) - 1:] - 1).tolist())
-    return np.unique(np.array([xxhash.xxh3_64_intdigest(joined[a:b]) for a, b in spans], np.uint64))
+    joined = np.frombuffer(b" ".join(found), np.uint8)
+    bits = max(17, len(joined).bit_length())
+    sums = np.zeros(len(joined) + 1, np.uint64)
+    np.cumsum(BYTE_VALUES[joined] * powers(BASE, bits)[:len(joined)], out=sums[1:])
+    ends = np.append((joined == ord(" ")).nonzero()[0], len(joined))
+    starts = np.concatenate([[0], ends[:-1] + 1])[:max(len(found) - words + 1, 1)]
+    runs = (sums[ends[min(words, len(found)) - 1:]] - sums[starts]) * powers(INVERSE, bits)[starts]
+    runs = (runs ^ (runs >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    runs = np.sort(runs ^ (runs >> np.uint64(32)))
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def costly_shingles(docs: DataFrame, words: int) -> pd.DataFrame:
@@ -87,8 +111,17 @@ def costly_shingles(docs: DataFrame, words: int) -> pd.DataFrame:
     )
 
 
+def parity(found: np.ndarray, bits: int) -> bytes:
+    """One bit per hash slot: whether an odd number of shingles falls there.
+
+    Sets differ in at least as many shingles as their sketches do in bits.
+    """
+    odd = np.bincount((found % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
 def signatures(docs: DataFrame, words: int, percent: int, costly: pd.DataFrame) -> DataFrame:
-    """``doc_id, size, set_key, sketch, prefix``, one row per row of ``docs``."""
+    """``doc_id, size, set_key, sketch, wide, prefix``, one row per row of ``docs``."""
     by_hash = np.argsort(costly["shingle"].to_numpy(np.int64).view(np.uint64))
     table = docs.sparkSession.sparkContext.broadcast(
         (costly["shingle"].to_numpy(np.int64).view(np.uint64)[by_hash], by_hash + 1)
@@ -108,15 +141,15 @@ def signatures(docs: DataFrame, words: int, percent: int, costly: pd.DataFrame)
                 # Cheap shingles come first by hash, costly ones after them by cost.
                 ordered = found[np.argsort(rank, kind="stable")]
                 length = size - -(-percent * size // 100) + 1 if size else 0
-                odd = np.bincount((found % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 rows.append((
-                    size, xxhash.xxh3_128_digest(found), np.packbits(odd.astype(np.uint8)).tobytes(),
-                    ordered[:length].view(np.int64),
+                    size, xxhash.xxh3_128_digest(found), parity(found, SKETCH_BITS),
+                    parity(found, WIDE_BITS) if size >= LONG else None, ordered[:length].view(np.int64),
                 ))
-            yield pd.DataFrame(rows, columns=["size", "set_key", "sketch", "prefix"]).assign(doc_id=batch["doc_id"].to_numpy())
+            signed = pd.DataFrame(rows, columns=["size", "set_key", "sketch", "wide", "prefix"])
+            yield signed.assign(doc_id=batch["doc_id"].to_numpy())
 
     return docs.select("doc_id", "text").mapInPandas(
-        sign, "doc_id bigint, size bigint, set_key binary, sketch binary, prefix array<bigint>"
+        sign, "doc_id bigint, size bigint, set_key binary, sketch binary, wide binary, prefix array<bigint>"
     )
 
 
@@ -155,21 +188,18 @@ def open_pairs(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, perc
 
 
 def candidate_pairs(lists: DataFrame, percent: int, connect: bool) -> DataFrame:
-    """Distinct pairs ``a < b`` to verify, from rows ``shingle, doc_id, size,
+    """Distinct pairs ``a < b`` to verify, from rows ``list, doc_id, size,
     sketch, grp``: spanning trees of each list, or else all pairs between groups."""
     def scan(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def pairs_of(rows: pd.DataFrame) -> pd.DataFrame:
-            shingle, ids = rows["shingle"].to_numpy(), rows["doc_id"].to_numpy()
+            lists_, ids = rows["list"].to_numpy(), rows["doc_id"].to_numpy()
             sizes, groups = rows["size"].to_numpy(), rows["grp"].to_numpy()
             sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
-            starts = np.concatenate([[0], (np.diff(shingle) != 0).nonzero()[0] + 1, [len(rows)]])
+            starts = np.concatenate([[0], (np.diff(lists_) != 0).nonzero()[0] + 1, [len(rows)]])
             found: set[tuple[int, int]] = set()
-            done: set[bytes] = set()
             for a, b in zip(starts[:-1].tolist(), starts[1:].tolist()):
-                key = ids[a:b].tobytes()
-                if b - a < 2 or key in done or (groups[a:b] == groups[a]).all():
+                if (groups[a:b] == groups[a]).all():
                     continue
-                done.add(key)
                 part = sketches[a:b], sizes[a:b]
                 pairs = spanning_trees(*part, percent) if connect else open_pairs(*part, groups[a:b], percent)
                 found.update((int(ids[a + i]), int(ids[a + j])) for i, j in pairs)
@@ -180,8 +210,8 @@ def candidate_pairs(lists: DataFrame, percent: int, connect: bool) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            last = batch["shingle"] == batch["shingle"].iloc[-1]
-            if not last.all() or held and held[0]["shingle"].iloc[0] != batch["shingle"].iloc[0]:
+            last = batch["list"] == batch["list"].iloc[-1]
+            if not last.all() or held and held[0]["list"].iloc[0] != batch["list"].iloc[0]:
                 yield pairs_of(pd.concat([*held, batch[~last]]))
                 held = []
             held.append(batch[last])
@@ -189,11 +219,30 @@ def candidate_pairs(lists: DataFrame, percent: int, connect: bool) -> DataFrame:
             yield pairs_of(pd.concat(held))
 
     return (
-        lists.repartition("shingle").sortWithinPartitions("shingle", "doc_id")
+        lists.repartition("list").sortWithinPartitions("list", "doc_id")
         .mapInPandas(scan, "a bigint, b bigint").distinct()
     )
 
 
+def plausible(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The pairs that the wide sketches do not rule out."""
+    @F.pandas_udf("boolean")
+    def near(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+        def test(a: bytes, b: bytes, size: int) -> bool:
+            apart = int(np.bitwise_count(np.frombuffer(a, np.uint64) ^ np.frombuffer(b, np.uint64)).sum())
+            return apart * (100 + percent) <= (100 - percent) * size
+
+        return pd.Series([test(*row) for row in zip(left, right, sizes)], dtype=bool)
+
+    wide = signed.where("wide is not null").select("doc_id", "size", "wide")
+    sides = [wide.toDF(end, f"size_{end}", f"wide_{end}") for end in ("a", "b")]
+    compared = pairs.join(sides[0], "a", "left").join(sides[1], "b", "left")
+    both = F.col("wide_a").isNotNull() & F.col("wide_b").isNotNull()
+    return compared.where(~both).select("a", "b").union(
+        compared.where(both).where(near("wide_a", "wide_b", F.col("size_a") + F.col("size_b"))).select("a", "b")
+    )
+
+
 def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole texts are as similar as asked."""
     def slot(id_: str):
@@ -269,20 +318,23 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     classes = saved(signed.where("size > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("members")
     ))
-    first = signed.join(classes.select("doc_id", "set_key"), ["doc_id", "set_key"]).dropDuplicates(["doc_id"])
-    shared = Window.partitionBy("shingle")
+    first = saved(signed.join(classes.select("doc_id", "set_key"), ["doc_id", "set_key"]).dropDuplicates(["doc_id"]))
+    # Near copies share many shingles, each listing the same documents. Named
+    # after a hash of its members, such a list is kept once.
+    sharing = Window.partitionBy("shingle")
     listed = (
         first.select("doc_id", F.explode("prefix").alias("shingle"))
-        .withColumn("docs", F.count("*").over(shared)).where("docs > 1").drop("docs")
+        .withColumn("docs", F.count("*").over(sharing)).withColumn("list", F.bit_xor(F.xxhash64("doc_id")).over(sharing))
+        .where("docs > 1").select("list", "doc_id").distinct()
     )
     lists = saved(listed.join(first.select("doc_id", "size", "sketch"), "doc_id"))
 
     trees = saved(candidate_pairs(lists.withColumn("grp", F.col("doc_id")), percent, connect=True))
-    links = saved(verified(trees, texts, words, percent))
+    links = saved(verified(saved(plausible(trees, first, percent)), texts, words, percent))
     roots = connected(links)
     grouped = lists.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("grp", F.coalesce("root", "doc_id"))
     rest = saved(candidate_pairs(grouped.drop("node", "root"), percent, connect=False).join(trees, ["a", "b"], "left_anti"))
-    more = saved(verified(rest, texts, words, percent))
+    more = saved(verified(saved(plausible(rest, first, percent)), texts, words, percent))
     roots = connected(links.union(more))
 
     named = classes.join(roots, F.col("doc_id") == F.col("node"), "left").select(
