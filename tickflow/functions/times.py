@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted event-time text: date, 'T', time, and an optional fraction of 1 to 6
-# digits. No zone, no offset, no surrounding blanks.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# digits. No zone, no offset, no surrounding blanks, no line break at the end.
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Text that would be a valid event time but for a zone suffix (Z or +hh:mm).
 ZONED_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"([Zz]|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
 

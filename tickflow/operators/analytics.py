@@ -65,13 +65,17 @@ def near_misses(prices: DataFrame, volumes: DataFrame, max_gap_us: int = 1000) -
     each volume row is offered to its own and both neighbouring buckets, so
     every pair within the band meets exactly once.
     """
+    def bucket(micros: Column) -> Column:
+        """Start of the bucket, in whole numbers: doubles lose microseconds."""
+        return micros - F.pmod(micros, F.lit(max_gap_us))
+
     p = prices.select(
         F.col("partition").alias("price_partition"),
         F.col("offset").alias("price_offset"),
         "symbol",
         F.col("timestamp").alias("price_timestamp"),
         utc_micros(F.col("timestamp")).alias("_pus"),
-    ).withColumn("_bk", F.floor(F.col("_pus") / max_gap_us))
+    ).withColumn("_bk", bucket(F.col("_pus")))
     v = volumes.select(
         F.col("partition").alias("volume_partition"),
         F.col("offset").alias("volume_offset"),
@@ -80,7 +84,7 @@ def near_misses(prices: DataFrame, volumes: DataFrame, max_gap_us: int = 1000) -
         utc_micros(F.col("timestamp")).alias("_vus"),
     )
     v = v.withColumn(
-        "_vbk", F.explode(F.sequence(F.floor(F.col("_vus") / max_gap_us) - 1, F.floor(F.col("_vus") / max_gap_us) + 1))
+        "_vbk", F.explode(F.array(*[bucket(F.col("_vus")) + shift for shift in (-max_gap_us, 0, max_gap_us)]))
     )
     gap = F.col("_vus") - F.col("_pus")
     pairs = p.join(v, (p["symbol"] == v["_vs"]) & (p["_bk"] == v["_vbk"]), "inner")
@@ -88,15 +92,29 @@ def near_misses(prices: DataFrame, volumes: DataFrame, max_gap_us: int = 1000) -
     return pairs.select(*PAIR_KEY, "symbol", "price_timestamp", "volume_timestamp", gap.cast("long").alias("gap_us"))
 
 
-def key_conflicts(pairs: DataFrame) -> DataFrame:
-    """Analytics keys that the join produces two or more times."""
-    agg = pairs.groupBy(*ANALYTICS_KEY).agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.count_distinct("price_partition", "price_offset").alias("price_rows"),
-        F.count_distinct("volume_partition", "volume_offset").alias("volume_rows"),
-        F.count_distinct("price_volume_ratio").alias("distinct_ratios"),
+def pair_counts(prices: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Per analytics key, the rows on each side and the pairs they make,
+    without making them: m price rows and n volume rows give m x n pairs."""
+    count = F.count(F.lit(1))
+    p = prices.groupBy(*ANALYTICS_KEY).agg(count.alias("price_rows"))
+    v = volumes.groupBy(*ANALYTICS_KEY).agg(count.alias("volume_rows"))
+    return p.join(v, ANALYTICS_KEY).withColumn("pairs", F.col("price_rows") * F.col("volume_rows"))
+
+
+def key_conflicts(prices: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Analytics keys that the join produces two or more times.
+
+    Ratios depend on values only, so each side is reduced to its distinct
+    values before they meet.
+    """
+    keys = pair_counts(prices, volumes).where("pairs >= 2")
+    values = prices.join(keys, ANALYTICS_KEY, "left_semi").distinct().join(volumes.distinct(), ANALYTICS_KEY)
+    ratios = with_ratio(values).groupBy(*ANALYTICS_KEY).agg(
+        F.count_distinct("price_volume_ratio").alias("distinct_ratios")
+    )
+    return keys.join(ratios, ANALYTICS_KEY).select(
+        *ANALYTICS_KEY, "pairs", "price_rows", "volume_rows", "distinct_ratios"
     )
-    return agg.filter(F.col("pairs") >= 2)
 
 
 def first_pair_per_key(pairs: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:

@@ -3,7 +3,7 @@ progress and lateness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.constants import PRICE_TABLE
@@ -12,7 +12,7 @@ from tickflow.operators import decode as D
 from tickflow.plans import inputs as I
 from tickflow.session import job_dir
 from tickflow.sinks.tables import read_table, write_parquet
-from tickflow.sources.feeds import RECORD_KEY, distinct_records
+from tickflow.sources.feeds import RAW_SCHEMA, RECORD_KEY, distinct_records
 
 
 def decode_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +46,15 @@ def reject_bad_messages(spark: SparkSession, data_dir: str, out: str | None = No
     """
     out = out or job_dir(spark, "rejects")
     write_parquet(rejected(spark, data_dir), out, ["topic"])
-    return read_table(spark, out).select("topic", "partition", "offset", "value", "reason")
+    schema = "topic string, partition int, offset bigint, value binary, reason string"
+    return read_table(spark, out, schema).select("topic", "partition", "offset", "value", "reason")
 
 
 def dedupe_captured_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Both feeds with records captured twice kept once, written as a table."""
     out = out or job_dir(spark, "records")
     write_parquet(distinct_records(I.raw_both(spark, data_dir)), out, ["topic"])
-    return read_table(spark, out).select(*RECORD_KEY, "broker_ts", "value")
+    return read_table(spark, out, RAW_SCHEMA).select(*RECORD_KEY, "broker_ts", "value")
 
 
 def repeated_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,21 +94,32 @@ def late_rows(spark: SparkSession, data_dir: str, threshold_us: int = 3_600_000_
     )
 
 
-def lateness_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 100_000) -> DataFrame:
+# Lags are counted in classes whose bounds grow by this factor.
+LAG_GROWTH = 1.015
+
+
+def lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 99th-percentile broker lag in seconds per topic and event day.
 
-    Uses Spark's mergeable quantile summaries; rank error is at most
-    1/``accuracy`` of the day's rows.
+    Lags are counted in logarithmic classes, negative ones apart, and the
+    quantile is the middle of the class that the running count reaches it in.
+    Its relative error is below half a class (0.75%) however many rows a day
+    has, and a day has a few thousand classes at most.
     """
+    lag = instant_micros(F.col("broker_ts")) - utc_micros(F.col("timestamp"))
+    size = F.floor(F.log(F.abs(lag)) / F.log(F.lit(LAG_GROWTH)))
     rows = _valid_both(spark, data_dir).select(
-        "topic",
-        day_start(F.col("timestamp")).alias("day"),
-        ((instant_micros(F.col("broker_ts")) - utc_micros(F.col("timestamp"))) / 1e6).alias("lag_s"),
-    )
-    q = F.percentile_approx("lag_s", [0.5, 0.99], accuracy)
-    return rows.groupBy("topic", "day").agg(q.alias("_q")).select(
-        "topic", "day", F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p99_lag_s")
+        "topic", day_start(F.col("timestamp")).alias("day"), F.signum(lag).alias("sign"),
+        F.when(lag != 0, size).otherwise(0).alias("size"),
     )
+    value = F.col("sign") * F.pow(F.lit(LAG_GROWTH), F.col("size") + 0.5) / 1e6
+    counts = rows.groupBy("topic", "day", "sign", "size").agg(F.count(F.lit(1)).alias("n")).withColumn("lag_s", value)
+    day = Window.partitionBy("topic", "day")
+    reached = counts.withColumn("upto", F.sum("n").over(day.orderBy("lag_s"))).withColumn("all", F.sum("n").over(day))
+    return reached.groupBy("topic", "day").agg(*[
+        F.min(F.when(F.col("upto") >= q * F.col("all"), F.col("lag_s"))).alias(name)
+        for q, name in ((0.5, "p50_lag_s"), (0.99, "p99_lag_s"))
+    ])
 
 
 def approx_symbols_per_hour(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -1,19 +1,21 @@
 """Loading the price, volume and analytics tables, as the scheduled loader
 does, plus replay, backfill and time-range reads.
 
-The price table is partitioned by event hour
-(``partition_label=stock_prices_YYYY_MM_DD_HH``) and keeps each row's load run
-in ``run_id``. Writes use dynamic partition overwrite: rebuilding an hour
-range replaces exactly those hours, and writing a run again rewrites only the
-hours that run touched, keeping the other runs' rows in them.
+A load starts where the last one into the same tables stopped: after its
+writes it records, per topic partition, the next offset to read. It appends;
+rows stored earlier stay as they are. The price table is partitioned by event
+hour (``partition_label=stock_prices_YYYY_MM_DD_HH``), so an hour can be
+rebuilt on its own. Stored rows also name their run, load and source record.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.constants import ANALYTICS_TABLE, PRICE_TABLE
 from tickflow.functions.times import period_end, period_start
@@ -23,15 +25,21 @@ from tickflow.operators import runs as R
 from tickflow.operators.keys import assign_ids, max_id
 from tickflow.plans import averages as AV
 from tickflow.plans import inputs as I
-from tickflow.plans.pairs import ANALYTICS_COLUMNS, PRICES
-from tickflow.schemas import conform
+from tickflow.plans.pairs import ANALYTICS_COLUMNS, PRICES, pairs_of_runs
+from tickflow.schemas import conform, table_schema
 from tickflow.session import job_dir, persisted
-from tickflow.sinks.tables import jdbc_append, read_table, replace_rows, with_time_partition, write_parquet, write_with_retry
+from tickflow.sinks.tables import append_missing, jdbc_append, path_exists, read_table, with_time_partition, write_parquet, write_with_retry
 
+VOLUME_TABLE = "stock_volumes"
 PRICE_COLUMNS = ["id", "symbol", *PRICES, "timestamp", "processed_at", "price_moving_avg"]
 VOLUME_COLUMNS = ["id", "symbol", "volume", "trading_volume_moving_avg", "timestamp", "processed_at"]
 TIME_ORDER = ["timestamp", "partition", "offset"]
 
+SOURCE = ["partition", "offset"]
+ORIGIN = ("run_id", "load_id", *SOURCE)
+POSITIONS = "topic string, partition int, next_offset bigint, load_id bigint"
+REJECTS = "topic string, partition int, offset bigint, value binary, reason string, load_id bigint"
+
 
 def wall_time(t: dt.datetime):
     """A wall-time literal, independent of the session and process zones."""
@@ -45,130 +53,169 @@ def _with_run_rank(rows: DataFrame, commits: DataFrame) -> DataFrame:
     return j.withColumn("_run_rank", F.coalesce(F.col("run_rank"), F.lit(1 << 40))).drop("run_rank")
 
 
-def price_load_rows(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
-    """Price table rows of every run (or one run): run-scoped average, run,
-    processed_at and id, in storing order (run, then event time)."""
-    rows = AV.run_scoped_price_rows(spark, data_dir)
-    rows = _with_run_rank(rows, I.commits(spark, data_dir)).withColumn("processed_at", F.localtimestamp())
-    rows = assign_ids(rows, ["_run_rank"], TIME_ORDER)
-    if run_id is not None:
-        rows = rows.filter(F.col("run_id") == run_id)
-    return rows
+def unread(raw: DataFrame, positions: str) -> tuple[DataFrame, int]:
+    """The records from the stored positions on, and the number of this load.
 
+    Without positions, all records and load 1.
+    """
+    spark = raw.sparkSession
+    if not path_exists(spark, positions):
+        return raw, 1
+    held = read_table(spark, positions, POSITIONS)
+    next_ = held.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
+    rows = raw.join(next_, ["topic", "partition"], "left")
+    rows = rows.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
+    return rows.select(*raw.columns), (held.agg(F.max("load_id")).first()[0] or 0) + 1
 
-def price_table_rows(rows: DataFrame, grain: str = "hour") -> DataFrame:
-    """Price rows as stored: table columns, run and time partition label."""
-    return conform(with_time_partition(rows, PRICE_TABLE, grain), PRICE_TABLE, ("run_id", "partition_label"))
 
+def write_positions(records: DataFrame, path: str, load_id: int) -> None:
+    """Record the next offset to read per topic partition, after the data."""
+    pos = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
+    write_parquet(pos.withColumn("load_id", F.lit(load_id).cast("bigint")), path, ["load_id"])
 
-def write_price_table(rows: DataFrame, path: str, grain: str = "hour") -> None:
-    """Write price rows partitioned by event period; the periods present are
-    replaced, the others kept."""
-    out = price_table_rows(rows, grain)
-    write_with_retry(lambda: write_parquet(out, path, ["partition_label"]), what=f"write {path}")
 
+@contextmanager
+def loading(raw: DataFrame, measures: list[str], out: str):
+    """One load of one topic: its valid rows and its number.
+
+    Each new record is decoded once. Invalid ones go to the load's part of the
+    rejects table; read positions follow when the body has succeeded.
+    """
+    records, load_id = unread(raw, f"{out}/positions")
+    with persisted(D.decode_feed(records, measures)) as (decoded,):
+        bad = decoded.where(F.col("reason").isNotNull()).select("topic", *SOURCE, "value", "reason")
+        rejects = bad.dropDuplicates(["topic", *SOURCE]).withColumn("load_id", F.lit(load_id).cast("bigint"))
+        write_parquet(rejects, f"{out}/rejects", ["load_id"])
+        yield D.valid_rows(decoded, measures), load_id
+        write_positions(decoded, f"{out}/positions", load_id)
+
+
+def in_runs(valid: DataFrame, commits: DataFrame, averaged) -> DataFrame:
+    """Valid rows with their run, run-scoped average and storing rank."""
+    rows = averaged(R.assign_runs(valid, commits), keys=("run_id", "symbol"))
+    return _with_run_rank(rows, commits).withColumn("processed_at", F.localtimestamp())
 
-def write_positions(records: DataFrame, commits: DataFrame, path: str) -> None:
-    """Record the next offset to read per topic partition, after the data."""
-    pos = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    write_parquet(pos.withColumn("group_id", R.loader_group(F.col("topic"))), path)
 
+def stored_schema(table: str) -> T.StructType:
+    """The declared columns of a stored table, then where its rows came from."""
+    kinds = (T.StringType(), T.LongType(), T.IntegerType(), T.LongType())
+    origin = [T.StructField(name, kind) for name, kind in zip(ORIGIN, kinds)]
+    label = [T.StructField("partition_label", T.StringType())] if table == PRICE_TABLE else []
+    return T.StructType([*table_schema(table).fields, *origin, *label])
 
-def _append_jdbc(rows: DataFrame, jdbc: dict, table: str) -> None:
-    """Append to a database table in 1,000-row inserts, retried up to 3 times."""
-    props = {k: v for k, v in jdbc.items() if k != "url"}
-    write_with_retry(lambda: jdbc_append(rows, jdbc["url"], table, props), what=f"insert into {table}")
 
+def top_id(spark: SparkSession, path: str, table: str) -> int:
+    return max_id(read_table(spark, path, stored_schema(table))) if path_exists(spark, path) else 0
 
-def load_prices(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None) -> DataFrame:
-    """Load the price topic into the hourly price table, run by run.
+
+def store(rows: DataFrame, load_id: int, path: str, table: str, grain: str = "hour", run_id: str | None = None) -> None:
+    """Append a load's rows (with ``run_id`` only that run's) under ids above
+    every stored one. A repeated load or run adds only what the table lacks."""
+    spark = rows.sparkSession
+    numbered = assign_ids(rows, ["_run_rank"], TIME_ORDER, top_id(spark, path, table))
+    numbered = numbered.withColumn("load_id", F.lit(load_id).cast("bigint"))
+    if table == PRICE_TABLE:
+        numbered = with_time_partition(numbered, table, grain)
+    labels = ("partition_label",) if table == PRICE_TABLE else ()
+    same = F.col("load_id") == load_id if run_id is None else F.col("run_id") == run_id
+    append_missing(conform(numbered, table, (*ORIGIN, *labels)), path, SOURCE, same, labels)
+
+
+def _to_database(spark: SparkSession, jdbc: dict | None, path: str, table: str, columns: list[str], load_id: int) -> None:
+    if jdbc:
+        rows = read_table(spark, path, stored_schema(table)).where(F.col("load_id") == load_id).select(*columns)
+        jdbc_append(rows, jdbc["url"], table, {k: v for k, v in jdbc.items() if k != "url"})
+
+
+def load_prices(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None,
+                grain: str = "hour") -> DataFrame:
+    """Load the new records of the price topic into the price table, run by run.
 
     Invalid records go to a rejects table with their reason; read positions
-    are written only after the table write succeeded. With ``jdbc``
-    (``url`` plus connection properties) the rows are also appended to the
-    database table ``stock_prices``.
+    are written only after the table write succeeded. With ``jdbc`` (``url``
+    plus connection properties) the new rows are also appended to the database
+    table ``stock_prices``. Returns the whole table.
     """
     out = out or job_dir(spark, "prices")
-    raw = I.raw_prices(spark, data_dir)
-    write_parquet(D.rejected_records(raw, D.PRICE_MEASURES), f"{out}/rejects")
-    with persisted(price_load_rows(spark, data_dir)) as (rows,):
-        write_price_table(rows, f"{out}/{PRICE_TABLE}")
-        if jdbc:
-            _append_jdbc(rows.select(*PRICE_COLUMNS), jdbc, PRICE_TABLE)
-    write_positions(raw.select("topic", "partition", "offset"), I.commits(spark, data_dir), f"{out}/positions")
-    return read_table(spark, f"{out}/{PRICE_TABLE}").select(*PRICE_COLUMNS)
-
-
-def volume_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = AV.run_scoped_volume_rows(spark, data_dir)
-    rows = _with_run_rank(rows, I.commits(spark, data_dir)).withColumn("processed_at", F.localtimestamp())
-    return assign_ids(rows, ["_run_rank"], TIME_ORDER)
+    path = f"{out}/{PRICE_TABLE}"
+    with loading(I.raw_prices(spark, data_dir), D.PRICE_MEASURES, out) as (valid, load_id):
+        store(in_runs(valid, I.commits(spark, data_dir), AV.with_price_avg), load_id, path, PRICE_TABLE, grain)
+        _to_database(spark, jdbc, path, PRICE_TABLE, PRICE_COLUMNS, load_id)
+    return read_table(spark, path, stored_schema(PRICE_TABLE)).select(*PRICE_COLUMNS)
 
 
 def load_volumes(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None) -> DataFrame:
-    """Load the volume topic into the (unpartitioned) volume table, run by run;
-    with ``jdbc``, also append to the database table ``stock_volumes``."""
+    """Load the new records of the volume topic into the (unpartitioned)
+    volume table, run by run; otherwise as ``load_prices``."""
     out = out or job_dir(spark, "volumes")
-    raw = I.raw_volumes(spark, data_dir)
-    write_parquet(D.rejected_records(raw, D.VOLUME_MEASURES), f"{out}/rejects")
-    rows = conform(volume_load_rows(spark, data_dir), "stock_volumes")
-    write_with_retry(lambda: write_parquet(rows, f"{out}/stock_volumes"), what="write volumes")
-    if jdbc:
-        _append_jdbc(spark.read.parquet(f"{out}/stock_volumes"), jdbc, "stock_volumes")
-    write_positions(raw.select("topic", "partition", "offset"), I.commits(spark, data_dir), f"{out}/positions")
-    return read_table(spark, f"{out}/stock_volumes").select(*VOLUME_COLUMNS)
+    path = f"{out}/{VOLUME_TABLE}"
+    with loading(I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES, out) as (valid, load_id):
+        store(in_runs(valid, I.commits(spark, data_dir), AV.with_volume_avg), load_id, path, VOLUME_TABLE)
+        _to_database(spark, jdbc, path, VOLUME_TABLE, VOLUME_COLUMNS, load_id)
+    return read_table(spark, path, stored_schema(VOLUME_TABLE)).select(*VOLUME_COLUMNS)
 
 
-def analytics_load_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """New analytics rows, one per key, and the pairs dropped with a reason.
+def store_analytics(pairs: DataFrame, stored: DataFrame, path: str, rejects: str, load_id: int) -> None:
+    """Append one row per key that neither ``stored`` nor the table holds.
 
-    Per run, prices pair with volumes of the same run. Per key only the first
-    pair is kept (earliest run, then price record, then volume record); keys
-    already stored are dropped. Ids rise above the stored ones in run order.
+    Per key the first pair counts (earliest run, then price record, then
+    volume record); the others go to the rejects with a reason.
     """
-    from tickflow.plans.pairs import run_scoped_pairs
-
-    stored = I.stored_analytics(spark, data_dir)
-    key = I.input_key(spark, data_dir, "run_pairs", I.PRICE_FEED, I.VOLUME_FEED, I.COMMITS)
-    pairs = I.memo(spark, key, lambda: _with_run_rank(run_scoped_pairs(spark, data_dir), I.commits(spark, data_dir)))
-    first, rest = A.first_pair_per_key(pairs, ["_run_rank", *A.PAIR_KEY])
-    keys = stored.select(*A.ANALYTICS_KEY)
-    kept = first.join(keys, A.ANALYTICS_KEY, "left_anti").withColumn("processed_at", F.localtimestamp())
-    rows = assign_ids(kept, ["_run_rank"], ["timestamp", *A.PAIR_KEY], max_id(stored))
-    dropped = rest.withColumn("reason", F.lit("repeated key")).unionByName(
-        first.join(keys, A.ANALYTICS_KEY, "left_semi").withColumn("reason", F.lit("already stored"))
-    )
-    return rows, dropped
+    spark = pairs.sparkSession
+    schema = table_schema(ANALYTICS_TABLE)
+    held = stored.select("id", *A.ANALYTICS_KEY)
+    if path_exists(spark, path):
+        held = held.unionByName(read_table(spark, path, schema).select("id", *A.ANALYTICS_KEY))
+    with persisted(pairs) as (pairs,):
+        first, rest = A.first_pair_per_key(pairs, ["_run_rank", *A.PAIR_KEY])
+        fresh = first.join(held, A.ANALYTICS_KEY, "left_anti").withColumn("processed_at", F.localtimestamp())
+        known = first.join(held, A.ANALYTICS_KEY, "left_semi").withColumn("reason", F.lit("already stored"))
+        dropped = rest.withColumn("reason", F.lit("repeated key")).unionByName(known).drop("_run_rank")
+        write_parquet(dropped.withColumn("load_id", F.lit(load_id).cast("bigint")), rejects, ["load_id"])
+        rows = conform(assign_ids(fresh, ["_run_rank"], ["timestamp", *A.PAIR_KEY], max_id(held)), ANALYTICS_TABLE)
+        append_missing(rows, path, A.ANALYTICS_KEY, F.lit(True))
 
 
 def load_analytics(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None) -> DataFrame:
-    """Append each run's joined pairs to the analytics table, one row per key;
-    with ``jdbc``, also append to the database table ``stock_analytics_data``."""
+    """Append the joined pairs of new runs to the analytics table, one row per
+    key. With ``jdbc`` the database table ``stock_analytics_data`` gets the new
+    rows too. Returns the rows that loads into ``out`` have added."""
     out = out or job_dir(spark, "analytics")
-    rows, dropped = analytics_load_rows(spark, data_dir)
-    with persisted(rows):
-        write_with_retry(
-            lambda: write_parquet(conform(rows, ANALYTICS_TABLE), f"{out}/{ANALYTICS_TABLE}"), what="write analytics"
-        )
-        write_parquet(dropped.drop("_run_rank"), f"{out}/rejects")
+    path, commits = f"{out}/{ANALYTICS_TABLE}", I.commits(spark, data_dir)
+    stored = I.stored_analytics(spark, data_dir)
+    before = max(max_id(stored), max_id(read_table(spark, path)) if path_exists(spark, path) else 0)
+    with (
+        loading(I.raw_prices(spark, data_dir), D.PRICE_MEASURES, f"{out}/price_feed") as (prices, load_id),
+        loading(I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES, f"{out}/volume_feed") as (volumes, _),
+    ):
+        pairs = pairs_of_runs(in_runs(prices, commits, AV.with_price_avg), in_runs(volumes, commits, AV.with_volume_avg))
+        store_analytics(_with_run_rank(pairs, commits), stored, path, f"{out}/rejects", load_id)
+        table = read_table(spark, path, table_schema(ANALYTICS_TABLE)).select(*ANALYTICS_COLUMNS)
         if jdbc:
-            _append_jdbc(rows.select(*ANALYTICS_COLUMNS), jdbc, ANALYTICS_TABLE)
-    return read_table(spark, f"{out}/{ANALYTICS_TABLE}").select(*ANALYTICS_COLUMNS)
+            new = table.where(F.col("id") > before)
+            jdbc_append(new, jdbc["url"], ANALYTICS_TABLE, {k: v for k, v in jdbc.items() if k != "url"})
+    return table
 
 
 def load_all_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """One run that fills the price, volume and analytics tables together.
-
-    Returns one row per table written, with its row count.
-    """
+    """One run that fills the price, volume and analytics tables together,
+    from one read of each topic. Returns each table's row count."""
     out = out or job_dir(spark, "load_all")
-    prices = load_prices(spark, data_dir, f"{out}/prices")
-    volumes = load_volumes(spark, data_dir, f"{out}/volumes")
-    analytics = load_analytics(spark, data_dir, f"{out}/analytics")
+    commits = I.commits(spark, data_dir)
+    with (
+        loading(I.raw_prices(spark, data_dir), D.PRICE_MEASURES, f"{out}/prices") as (prices, load_id),
+        loading(I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES, f"{out}/volumes") as (volumes, volume_load),
+        persisted(in_runs(prices, commits, AV.with_price_avg), in_runs(volumes, commits, AV.with_volume_avg)) as (p, v),
+    ):
+        store(p, load_id, f"{out}/prices/{PRICE_TABLE}", PRICE_TABLE)
+        store(v, volume_load, f"{out}/volumes/{VOLUME_TABLE}", VOLUME_TABLE)
+        store_analytics(_with_run_rank(pairs_of_runs(p, v), commits), I.stored_analytics(spark, data_dir),
+                        f"{out}/analytics/{ANALYTICS_TABLE}", f"{out}/analytics/rejects", load_id)
+    paths = {PRICE_TABLE: "prices", VOLUME_TABLE: "volumes", ANALYTICS_TABLE: "analytics"}
     counts = [
-        prices.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(PRICE_TABLE).alias("table"), "rows"),
-        volumes.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("stock_volumes").alias("table"), "rows"),
-        analytics.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(ANALYTICS_TABLE).alias("table"), "rows"),
+        read_table(spark, f"{out}/{folder}/{table}", table_schema(table)).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(table).alias("table"), "rows")
+        for table, folder in paths.items()
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
@@ -186,39 +233,22 @@ def busiest_run(spark: SparkSession, data_dir: str) -> str:
     return top["run_id"]
 
 
-class _FailOnce:
-    """Write wrapper that fails its first call, standing in for a failed write."""
-
-    def __init__(self, write):
-        self.write = write
-        self.calls = 0
-
-    def __call__(self):
-        self.calls += 1
-        if self.calls == 1:
-            raise OSError("simulated write failure")
-        self.write()
-
-
 def replay_failed_run(spark: SparkSession, data_dir: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
-    """Write one run's price rows again after a failed write.
+    """Write one run's price rows, then again as after a failed write.
 
-    The table is first loaded with every run; the run's rows are then
-    written again through a write that fails once and is retried. The
-    rewrite touches only the hours holding the run's rows and keeps the
-    other runs' rows in them. Returns the rows the table holds for the run.
+    Works on the price table in ``out``; only the run's own records are
+    decoded. What the table already holds of the run stays, what it lacks is
+    added, and other runs are not touched. Returns the run's rows.
     """
     out = out or job_dir(spark, "replay")
-    run_id = run_id or busiest_run(spark, data_dir)
-    path = f"{out}/{PRICE_TABLE}"
-    all_rows = price_load_rows(spark, data_dir)
-    all_rows.persist()
-    write_price_table(all_rows, path)
-    rows = price_table_rows(all_rows.filter(F.col("run_id") == run_id)).checkpoint(eager=True)
-    all_rows.unpersist()
-    replay = _FailOnce(lambda: replace_rows(spark, path, rows, "partition_label", "run_id", run_id))
-    write_with_retry(replay, what=f"replay of run {run_id}")
-    table = read_table(spark, path)
+    path, run_id = f"{out}/{PRICE_TABLE}", run_id or busiest_run(spark, data_dir)
+    commits = I.commits(spark, data_dir)
+    raw = R.assign_runs(I.raw_prices(spark, data_dir), commits).where(F.col("run_id") == run_id)
+    valid = D.decode_prices(raw.drop("run_id", "run_at"))
+    with persisted(in_runs(valid, commits, AV.with_price_avg)) as (rows,):
+        for _ in range(2):
+            store(rows, 0, path, PRICE_TABLE, run_id=run_id)
+    table = read_table(spark, path, stored_schema(PRICE_TABLE))
     return table.filter(F.col("run_id") == run_id).select(*PRICE_COLUMNS, "run_id")
 
 
@@ -236,29 +266,29 @@ def backfill_hours(
 ) -> DataFrame:
     """Rebuild the price table's hours in ``[start, end)`` from the raw feed.
 
-    In-range rows are averaged as one batch; rows outside the range are not
-    read into frames. The rebuild overwrites exactly the hour partitions of
-    the range. Returns the rebuilt rows.
+    Works on the price table in ``out`` and overwrites exactly the hour
+    partitions of the range, under ids above every stored one. In-range rows
+    are averaged as one batch. Returns the rebuilt rows.
     """
     out = out or job_dir(spark, "backfill")
     path = f"{out}/{PRICE_TABLE}"
-    write_price_table(price_load_rows(spark, data_dir), path)
-    lo, hi = wall_time(start), wall_time(end)
-    rows = I.prices_with_runs(spark, data_dir).filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi))
-    rows = AV.with_price_avg(rows).withColumn("processed_at", F.localtimestamp())
-    rows = assign_ids(rows, [], TIME_ORDER)
-    write_price_table(rows, path)
-    table = read_table(spark, path)
-    return table.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)).select(*PRICE_COLUMNS)
+    within = (F.col("timestamp") >= wall_time(start)) & (F.col("timestamp") < wall_time(end))
+    rows = AV.with_price_avg(I.prices(spark, data_dir).where(within)).withColumn("processed_at", F.localtimestamp())
+    rows = R.assign_runs(rows, I.commits(spark, data_dir)).withColumn("load_id", F.lit(0).cast("bigint"))
+    hour = period_start(F.col("timestamp"), "hour")
+    numbered = assign_ids(rows.withColumn("_hour", hour), ["_hour"], TIME_ORDER, top_id(spark, path, PRICE_TABLE))
+    labelled = conform(with_time_partition(numbered, PRICE_TABLE, "hour"), PRICE_TABLE, (*ORIGIN, "partition_label"))
+    # Ids build on the table's largest, read once above, so a retry writes the same rows.
+    write_with_retry(lambda: write_parquet(labelled, path, ["partition_label"]), what=f"rebuild hours of {path}")
+    return read_table(spark, path, stored_schema(PRICE_TABLE)).where(within).select(*PRICE_COLUMNS)
 
 
 def write_prices_by(spark: SparkSession, data_dir: str, grain: str, out: str | None = None) -> DataFrame:
-    """Write the loaded price rows partitioned by event ``grain`` and list the
+    """Load the price rows partitioned by event ``grain`` and list the
     partitions the table holds."""
     out = out or job_dir(spark, f"prices_{grain}")
-    path = f"{out}/{PRICE_TABLE}"
-    write_price_table(price_load_rows(spark, data_dir), path, grain)
-    table = read_table(spark, path)
+    load_prices(spark, data_dir, out, grain=grain)
+    table = read_table(spark, f"{out}/{PRICE_TABLE}", stored_schema(PRICE_TABLE))
     start = period_start(F.col("timestamp"), grain)
     agg = table.groupBy("partition_label").agg(F.min(start).alias("_s"), F.count(F.lit(1)).alias("rows"))
     name = {"day": "day", "month": "month", "hour": "hour"}[grain]
@@ -286,12 +316,12 @@ def store_analytics_by_day(df: DataFrame, path: str) -> None:
 
 
 def read_analytics_range(spark: SparkSession, path: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Analytics rows with ``start <= timestamp < end``, reading only the
-    event-date partitions that overlap the range."""
-    t = read_table(spark, path)
-    first_day = start.date()
-    last_day = (end - dt.timedelta(microseconds=1)).date()
-    pruned = t.filter((F.col("event_date") >= F.lit(first_day)) & (F.col("event_date") <= F.lit(last_day)))
+    """Analytics rows with ``start <= timestamp < end``; of a table stored by
+    event date, only the dates that overlap the range are read."""
+    pruned = read_table(spark, path)
+    if "event_date" in pruned.columns:
+        last_day = (end - dt.timedelta(microseconds=1)).date()
+        pruned = pruned.filter(F.col("event_date").between(F.lit(start.date()), F.lit(last_day)))
     lo, hi = wall_time(start), wall_time(end)
     return pruned.filter((F.col("timestamp") >= lo) & (F.col("timestamp") < hi)).select(*ANALYTICS_COLUMNS)
 
@@ -306,14 +336,13 @@ def read_time_range(
     data_dir: str,
     start: dt.datetime = READ_FROM,
     end: dt.datetime = READ_TO,
-    out: str | None = None,
 ) -> DataFrame:
-    """Stored analytics rows in ``[start, end)``, pruned by event date."""
-    out = out or job_dir(spark, "analytics_by_day")
-    store_analytics_by_day(I.stored_analytics(spark, data_dir).select(*ANALYTICS_COLUMNS), out)
-    return read_analytics_range(spark, out, start, end)
-
+    """Stored analytics rows in ``[start, end)``.
 
+    The range is tested in the scan, which skips files and row groups whose
+    times lie outside; a table stored by event date is pruned by date first.
+    """
+    return read_analytics_range(spark, I.table_path(data_dir, I.STORED_ANALYTICS), start, end)
 
 
 # Reference SQL (DuckDB, tables as views by name) for the default range read.

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import analytics as A
+from tickflow.operators.keys import assign_ids, max_id
 from tickflow.plans import averages as AV
 from tickflow.plans import inputs as I
-from tickflow.session import job_dir
+from tickflow.session import job_dir, persisted
 from tickflow.sinks.tables import read_table, write_parquet
 
 PRICES = ["price", "open_price", "high_price", "low_price"]
@@ -38,18 +39,20 @@ def join_price_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_scoped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairs_of_runs(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     """Pairs whose two halves were consumed in the same run (or both after
-    the last commit), with run-scoped averages."""
-    p = AV.run_scoped_price_rows(spark, data_dir).select(
-        "partition", "offset", "run_id", "symbol", "timestamp", *PRICES, "price_moving_avg"
-    )
-    v = AV.run_scoped_volume_rows(spark, data_dir).select(
+    the last commit), from rows with their run and run-scoped average."""
+    p = prices.select("partition", "offset", "run_id", "symbol", "timestamp", *PRICES, "price_moving_avg")
+    v = volumes.select(
         "partition", "offset", F.col("run_id").alias("_vrun"), "symbol", "timestamp",
         "volume", "trading_volume_moving_avg",
     )
-    pairs = A.join_feeds(p, v, [F.col("run_id").eqNullSafe(F.col("_vrun"))]).drop("_vrun")
-    return A.with_ratio(pairs)
+    return A.with_ratio(A.join_feeds(p, v, [F.col("run_id").eqNullSafe(F.col("_vrun"))]).drop("_vrun"))
+
+
+def run_scoped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run-scoped pairs of the whole feeds."""
+    return pairs_of_runs(AV.run_scoped_price_rows(spark, data_dir), AV.run_scoped_volume_rows(spark, data_dir))
 
 
 def run_scoped_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,16 +107,22 @@ def _pair_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.with_ratio(A.join_feeds(p, v))
 
 
+def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The analytics key and measure of every valid price and volume row."""
+    return (I.prices(spark, data_dir).select(*A.ANALYTICS_KEY, "price"),
+            I.volumes(spark, data_dir).select(*A.ANALYTICS_KEY, "volume"))
+
+
 def new_analytics_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined (symbol, timestamp) keys the stored analytics table lacks."""
-    counts = _pair_keys(spark, data_dir).groupBy(*A.ANALYTICS_KEY).agg(F.count(F.lit(1)).alias("pairs"))
+    counts = A.pair_counts(*_sides(spark, data_dir)).select(*A.ANALYTICS_KEY, "pairs")
     stored = I.stored_analytics(spark, data_dir).select(*A.ANALYTICS_KEY)
     return counts.join(stored, A.ANALYTICS_KEY, "left_anti")
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics keys the whole-feed join produces more than once."""
-    return A.key_conflicts(_pair_keys(spark, data_dir))
+    return A.key_conflicts(*_sides(spark, data_dir))
 
 
 def stored_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,13 +162,16 @@ def merge_analytics(spark: SparkSession, data_dir: str, out: str | None = None,
     ``stored_path`` names the analytics table to merge into (default: the
     data folder's stored table).
     """
-    from tickflow.operators.keys import assign_ids, max_id
-
     out = out or job_dir(spark, "analytics_merge")
     source = spark.read.parquet(stored_path) if stored_path else I.stored_analytics(spark, data_dir)
     stored = source.select(*ANALYTICS_COLUMNS)
-    pairs = I.memo(spark, I.input_key(spark, data_dir, "whole_pairs", I.PRICE_FEED, I.VOLUME_FEED),
-                   lambda: whole_feed_pairs(spark, data_dir))
+    with persisted(whole_feed_pairs(spark, data_dir)) as (pairs,):
+        _write_merge(pairs, stored, out)
+    return read_table(spark, f"{out}/analytics").select(*ANALYTICS_COLUMNS)
+
+
+def _write_merge(pairs: DataFrame, stored: DataFrame, out: str) -> None:
+    """Write the merged table and the pairs it has no place for."""
     first, rest = A.first_pair_per_key(pairs, A.PAIR_KEY)
     fresh = first.join(stored.select(*A.ANALYTICS_KEY), A.ANALYTICS_KEY, "left_anti")
     stamped = fresh.withColumn("processed_at", F.localtimestamp())
@@ -174,7 +186,6 @@ def merge_analytics(spark: SparkSession, data_dir: str, out: str | None = None,
         )
     )
     write_parquet(rejects, f"{out}/rejects")
-    return read_table(spark, f"{out}/analytics").select(*ANALYTICS_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables as views by name).

@@ -22,8 +22,8 @@ def assign_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records at or past each partition's last committed position."""
-    recs = distinct_records(I.raw_both(spark, data_dir))
-    return R.pending_records(recs, I.commits(spark, data_dir)).select(*RECORD_KEY, "broker_ts", "value")
+    pending = R.pending_records(I.raw_both(spark, data_dir), I.commits(spark, data_dir))
+    return distinct_records(pending).select(*RECORD_KEY, "broker_ts", "value")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Writing and reading the output tables.
 
-Parquet tables are written with dynamic partition overwrite, so writing a
-partition again (a retried or replayed run) replaces it and leaves the
-others alone. Time-partitioned tables carry a label column such as
-``stock_prices_2026_03_02_10`` as their partition directory.
+A load appends its rows and never touches rows stored earlier. Stored rows
+keep their source record (``partition``, ``offset``) and load, so an append
+that is repeated after a failure adds only what is missing. Rebuilding a
+period replaces its partitions and no others.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickflow.constants import INSERT_CHUNK_ROWS, WRITE_ATTEMPTS
 from tickflow.functions.times import partition_label, period_start
@@ -46,8 +47,7 @@ def write_parquet(
 def write_with_retry(write: Callable[[], None], attempts: int = WRITE_ATTEMPTS, what: str = "write") -> None:
     """Run ``write`` up to ``attempts`` times in all, then raise its error.
 
-    The write must be safe to repeat (dynamic overwrite of its own
-    partitions), so a partial first attempt is replaced by the next one.
+    The write must be safe to repeat after it failed halfway.
     """
     last: Exception | None = None
     for attempt in range(1, attempts + 1):
@@ -60,43 +60,71 @@ def write_with_retry(write: Callable[[], None], attempts: int = WRITE_ATTEMPTS,
     raise RuntimeError(f"{what} failed after {attempts} attempts") from last
 
 
-def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Append to a database table in inserts of 1,000 rows.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-    The table must exist with its keys and defaults; Spark's JDBC writer does
-    not create serial ids or time partitions.
-    """
-    props = dict(properties or {})
-    props.setdefault("batchsize", str(INSERT_CHUNK_ROWS))
-    df.write.mode("append").jdbc(url, table, properties=props)
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A stored table. Give the ``schema`` where the table may hold no rows:
+    a partitioned table without rows has no file to take it from."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
 
+def append_missing(rows: DataFrame, path: str, key: Sequence[str], among: Column, partition_by: Sequence[str] = ()) -> None:
+    """Append the rows whose ``key`` the table lacks, among its rows that
+    meet a condition. Repeating it, also after a failure halfway, adds nothing
+    twice."""
+    def write() -> None:
+        spark, new = rows.sparkSession, rows
+        if path_exists(spark, path):
+            held = read_table(spark, path, rows.schema).where(among).select(*key)
+            new = rows.join(held, list(key), "left_anti").select(*rows.columns)
+        write_parquet(new, path, partition_by, "append")
 
-def list_partitions(spark: SparkSession, path: str, col: str = "partition_label") -> DataFrame:
-    """Partition labels a table holds, with their row counts."""
-    return spark.read.parquet(path).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    write_with_retry(write, what=f"append to {path}")
 
 
-def replace_rows(
-    spark: SparkSession,
-    path: str,
-    new_rows: DataFrame,
-    partition_col: str,
-    owner_col: str,
-    owner: str | None,
-) -> None:
-    """Replace the rows of one owner (a load run) in a partitioned table.
+def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Append to a database table in inserts of 1,000 rows.
 
-    Only the partitions ``new_rows`` touch are rewritten: their rows of other
-    owners are read, checkpointed (so the write does not read its own
-    target), and written back together with ``new_rows``. Partitions the
-    owner does not touch are left alone. Safe to repeat.
+    Each of Spark's tasks commits on its own, so a write that fails halfway
+    leaves some rows behind. They go to a staging table first, which a retry
+    empties; one transaction then moves them. The table must exist with its
+    keys and defaults.
+    """
+    props = {"batchsize": str(INSERT_CHUNK_ROWS), **(properties or {})}
+    staging = f"{table}_staging"
+    columns = ", ".join(f'"{c}"' for c in df.columns)
+    publish(
+        stage=lambda: df.write.mode("overwrite").jdbc(url, staging, properties=props),
+        move=lambda: run_in_transaction(
+            df.sparkSession, url, props, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"
+        ),
+        what=f"insert into {table}",
+    )
+
+
+def publish(stage: Callable[[], None], move: Callable[[], None], what: str) -> None:
+    """Repeat the staging write until it succeeds, then move its rows once.
+
+    The move is not repeated: after a lost connection it is unknown whether
+    its transaction was committed, and its error says so to the caller.
     """
-    touched = [r[0] for r in new_rows.select(partition_col).distinct().collect()]
-    existing = spark.read.parquet(path).filter(F.col(partition_col).isin(touched))
-    others = existing.filter(~F.col(owner_col).eqNullSafe(F.lit(owner))).select(*new_rows.columns)
-    kept = others.checkpoint(eager=True)
-    write_parquet(kept.unionByName(new_rows), path, [partition_col])
+    write_with_retry(stage, what=what)
+    move()
+
+
+def run_in_transaction(spark: SparkSession, url: str, properties: dict[str, str], statement: str) -> None:
+    jvm = spark.sparkContext._jvm
+    props = jvm.java.util.Properties()
+    for name, value in properties.items():
+        props.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        connection.setAutoCommit(False)
+        connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    finally:
+        connection.close()
