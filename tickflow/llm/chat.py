@@ -111,15 +111,19 @@ def canonical_turns(table: DataFrame, id_col: str = "conv_id") -> DataFrame:
     )
 
 
+def item_paths(record: Column, items: str) -> Column:
+    """Field paths of the first item of a list in a JSON object."""
+    keys = F.json_object_keys(F.get_json_object(record, f"$.{items}[0]"))
+    return F.transform(keys, lambda key: F.concat(F.lit(f"{items}[]."), key))
+
+
 def canonical_records(table: DataFrame, json_col: str, id_col: str = "conv_id") -> DataFrame:
     """``conv_id`` and ``turns`` from a column of JSON objects whose layouts
     differ from row to row. Records of no known layout get no turns."""
     record = F.col(json_col)
     paths = F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))
     for items, _, _ in LISTS.values():
-        keys = F.json_object_keys(F.get_json_object(record, f"$.{items}[0]"))
-        nested = F.transform(keys, lambda k, i=items: F.concat(F.lit(f"{i}[]."), k))
-        paths = F.concat(paths, F.coalesce(nested, F.array().cast("array<string>")))
+        paths = F.concat(paths, F.coalesce(item_paths(record, items), F.array().cast("array<string>")))
     known = F.array_intersect(paths, F.array(*map(F.lit, KNOWN_PATHS)))
     hashed = F.sha2(F.array_join(F.array_sort(known), " "), 256)
     fields = [f"{i} array<struct<{r}:string,{t}:string>>" for i, r, t in LISTS.values()]
