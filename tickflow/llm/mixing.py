@@ -25,7 +25,7 @@ from tickflow.llm.texts import documents, saved, word_count
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MAX_REPEATS = 2
-BLOCK_DOCS = 20_000
+BLOCK_DOCS = 2_000
 HELD_BACK = 12  # documents left for the landing; 2^14 choices at most
 
 EPS = 1e-9
