@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators import windows as W
@@ -16,38 +16,13 @@ def max_id(table: DataFrame, col: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
-def assign_ids(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[str],
-    above: int = 0,
-    col: str = "id",
-    **slicing,
-) -> DataFrame:
+def assign_ids(df: DataFrame, groups: Sequence[str], order: Sequence[str], above: int = 0, col: str = "id",
+               slices: int | None = None) -> DataFrame:
     """Dense ids ``above + 1, above + 2, ...`` in (groups, order) order.
 
-    ``order`` must start with a time column. Each row's place within its
-    group comes from a group-partitioned window (hot groups are sliced by
-    time); each group's start comes from a running sum over per-group counts,
-    a table with one row per group. The same input always gets the same ids,
-    so a replayed write reproduces them.
+    The same input always gets the same ids, so a replayed write reproduces
+    them. Rows are numbered within slices of similar size, so neither many
+    groups nor a large one end up in one task.
     """
-    groups = list(groups)
-    work = df
-    if not groups:
-        work = df.withColumn("_all", F.lit(0))
-        groups = ["_all"]
-    ranked = W.positions(work, groups, list(order), "_pos", order[0], **slicing)
-    counts = work.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*groups).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        *[F.col(g).alias(f"_g_{g}") for g in groups],
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
-    )
-    cond = None
-    for g in groups:
-        c = ranked[g].eqNullSafe(starts[f"_g_{g}"])
-        cond = c if cond is None else cond & c
-    joined = ranked.join(starts, cond, "left")
-    out = joined.withColumn(col, (F.lit(above) + F.col("_start") + F.col("_pos")).cast("long"))
-    return out.drop("_pos", "_start", *[f"_g_{g}" for g in groups], *(["_all"] if "_all" in out.columns else []))
+    placed = W.positions(df, [], [*groups, *order], col, slices)
+    return placed.withColumn(col, F.col(col) + F.lit(above).cast("bigint"))

@@ -2,247 +2,143 @@
 
 A window partitioned by symbol puts every tick of a symbol in one task; a
 symbol that holds a third of all rows then makes one task do a third of the
-work. Here keys with more than ``hot_rows`` rows are cut into time slices of
-about ``slice_rows`` rows, and windows are partitioned by (key, slice):
+work. Here rows are first cut into slices of similar row counts, in the order
+of (key, window order), and windows are partitioned by (key, slice). A slice
+may begin anywhere, also between rows of the same time, so neither a busy hour
+nor one very old tick makes slices uneven. What a window needs from before its
+slice is added:
 
 - row frames (``rowsBetween(-n, 0)``, ``lag``) get the last ``n`` rows before
-  each slice copied in as context rows, computed from the slices' tails;
-- unbounded aggregates (position, running max and min) add a per-slice
-  prefix computed from small per-slice summaries.
+  the slice copied in as context rows;
+- unbounded aggregates (position, running max and min) get the aggregate over
+  the key's earlier slices.
 
-Ordinary keys keep a single slice, so their plan is a plain window. Results
-are identical to the unsliced window.
+Each slice border splits at most one key, so there is little to add. Results
+are those of the plain window, provided that ``order`` is unique within a key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tickflow.functions.times import utc_micros
-
-# Keys with more rows than this are sliced; slices hold about SLICE_ROWS rows.
-HOT_ROWS = 2_000_000
-SLICE_ROWS = 500_000
+from tickflow.session import saved
 
 _SLICE = "_slice"
 _CTX = "_ctx"
-_HOT = "_hot"
-
-
-def _micros(df: DataFrame, time_col: str) -> Column:
-    """Microseconds of a wall time (read as UTC) or of an instant."""
-    if isinstance(df.schema[time_col].dataType, T.TimestampType):
-        return F.unix_micros(F.col(time_col))
-    return utc_micros(F.col(time_col))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
+def _same_keys(left: DataFrame, right: DataFrame, names: dict[str, str]) -> Column:
+    """Null-safe equality of columns of ``left`` and their namesakes in ``right``."""
+    cond = F.lit(True)
+    for mine, theirs in names.items():
+        cond = cond & left[mine].eqNullSafe(right[theirs])
     return cond
 
 
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    hot_rows: int = HOT_ROWS,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows, their slice count and time span.
+def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None) -> DataFrame:
+    """The rows with ``_slice``, which rises along (keys, order).
 
-    A partial aggregate per key; at most (rows / hot_rows) keys qualify.
+    Slices are the partitions of a range partitioning, ``slices`` of them or
+    as many as the session's settings give. They are stored, since range
+    borders come from a sample and must be the same for every later step.
     """
-    us = _micros(df, time_col)
-    return (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi"))
-        .filter(F.col("_n") > hot_rows)
-        .select(
-            *[F.col(k).alias(f"_k_{k}") for k in keys],
-            F.ceil(F.col("_n") / slice_rows).alias("_parts"),
-            "_lo",
-            (F.col("_hi") - F.col("_lo") + 1).alias("_span"),
-        )
-    )
+    along = [F.col(c) for c in [*keys, *order]]
+    ranged = df.repartitionByRange(slices, *along) if slices else df.repartitionByRange(*along)
+    return saved(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
 
-def slice_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    hot_rows: int = HOT_ROWS,
-    slice_rows: int = SLICE_ROWS,
-) -> tuple[DataFrame, bool]:
-    """Add ``_slice`` (0 for ordinary keys) and ``_hot`` to every row.
-
-    A hot key's time span is cut into ``ceil(rows / slice_rows)`` equal
-    slices. Slices follow time, so ordering by (slice, time, ...) within a key
-    is the same as ordering by (time, ...). When no key is hot (checked with
-    one check over the per-key aggregate), every row gets slice 0 and no join
-    is planned. Returns the frame and whether any key is hot.
-    """
-    stats = hot_keys(df, keys, time_col, hot_rows, slice_rows)
-    if stats.isEmpty():
-        return df.withColumn(_SLICE, F.lit(0).cast("long")).withColumn(_HOT, F.lit(False)), False
-    joined = df.join(stats, _null_safe_on(df, stats, [(k, f"_k_{k}") for k in keys]), "left")
-    offset = (_micros(df, time_col) - F.col("_lo")).cast("double")
-    slice_no = F.floor(offset / F.col("_span") * F.col("_parts")).cast("long")
-    sliced = joined.select(
-        *df.columns,
-        F.coalesce(slice_no, F.lit(0)).alias(_SLICE),
-        F.col("_parts").isNotNull().alias(_HOT),
-    )
-    return sliced, True
-
-
-def add_context(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int, any_hot: bool = True
-) -> DataFrame:
-    """Copy the last ``preceding`` rows before each hot slice into that slice.
+def with_context(rows: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int) -> DataFrame:
+    """Copy the last ``preceding`` rows of a key before each slice into it.
 
-    Copies carry ``_ctx = true`` and the slice they serve; original rows carry
-    ``_ctx = false``. Per key, at most ``preceding`` copies per slice.
+    Copies carry ``_ctx = true`` and the slice they serve.
     """
-    data_cols = [c for c in sliced.columns if c not in (_SLICE, _HOT)]
-    base = sliced.withColumn(_CTX, F.lit(False))
-    if preceding <= 0 or not any_hot:
-        return base
-    by_slice_desc = Window.partitionBy(*keys, _SLICE).orderBy(*[F.col(o).desc() for o in order])
+    named = {k: f"_k_{k}" for k in keys}
+    split = (
+        rows.groupBy(*keys).agg(F.min(_SLICE).alias("_first"), F.max(_SLICE).alias("_last"))
+        .where("_first < _last").select(*[F.col(k).alias(n) for k, n in named.items()])
+    )
+    latest = Window.partitionBy(*keys, _SLICE).orderBy(*[F.col(o).desc() for o in order])
     tails = (
-        sliced.filter(F.col(_HOT))
-        .withColumn("_rd", F.row_number().over(by_slice_desc))
-        .filter(F.col("_rd") <= preceding)
+        rows.join(split, _same_keys(rows, split, named), "left_semi")
+        .withColumn("_back", F.row_number().over(latest)).where(F.col("_back") <= preceding)
     )
-    by_key = Window.partitionBy(*keys).orderBy(_SLICE, *order)
-    halos = (
-        tails.withColumn(
-            "_halo",
-            F.collect_list(F.struct(*data_cols)).over(by_key.rowsBetween(-(preceding - 1), 0)),
-        )
-        .filter(F.col("_rd") == 1)
-        .withColumn("_next", F.lead(_SLICE).over(Window.partitionBy(*keys).orderBy(_SLICE)))
-        .filter(F.col("_next").isNotNull())
-        .select(F.explode("_halo").alias("_r"), F.col("_next").alias(_SLICE), F.col(_HOT))
-        .select(*[F.col(f"_r.{c}").alias(c) for c in data_cols], _SLICE, _HOT)
-        .withColumn(_CTX, F.lit(True))
+    # A short slice passes on rows of the slices before it as well.
+    before = Window.partitionBy(*keys).orderBy(_SLICE, *order).rowsBetween(-(preceding - 1), 0)
+    data = [c for c in rows.columns if c != _SLICE]
+    context = (
+        tails.withColumn("_rows", F.collect_list(F.struct(*data)).over(before)).where("_back = 1")
+        .withColumn(_SLICE, F.lead(_SLICE).over(Window.partitionBy(*keys).orderBy(_SLICE)))
+        .where(F.col(_SLICE).isNotNull()).select(_SLICE, F.explode("_rows").alias("_row")).select("_row.*", _SLICE)
     )
-    return base.unionByName(halos)
-
+    return rows.withColumn(_CTX, F.lit(False)).unionByName(context.withColumn(_CTX, F.lit(True)))
 
-def sliced_window(keys: Sequence[str], order: Sequence[str]):
-    """The window spec to use over ``add_context`` output."""
-    return Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
+def _framed(df: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int, out: str,
+            value: Callable, slices: int | None) -> DataFrame:
+    """``out``: ``value`` of a window that reaches ``preceding`` rows back."""
+    rows = sliced(df, keys, order, slices)
+    if preceding:
+        rows = with_context(rows, keys, order, preceding)
+    else:
+        rows = rows.withColumn(_CTX, F.lit(False))
+    window = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    return rows.withColumn(out, value(window)).where(~F.col(_CTX)).drop(_CTX, _SLICE)
 
-def finish(df: DataFrame) -> DataFrame:
-    """Drop context copies and working columns."""
-    if _CTX in df.columns:
-        df = df.filter(~F.col(_CTX)).drop(_CTX)
-    return df.drop(_SLICE, _HOT)
 
-
-def moving_average(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    out: str,
-    rows: int = 5,
-    time_col: str = "timestamp",
-    hot_rows: int = HOT_ROWS,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
+def moving_average(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                   rows: int = 5, slices: int | None = None) -> DataFrame:
     """Mean of the non-null ``value`` over this row and ``rows - 1`` before it.
 
     Per key, in ``order``. A null takes a slot but is not averaged; the mean
     is null when every value in the frame is null.
     """
-    sliced, any_hot = slice_keys(df, keys, time_col, hot_rows, slice_rows)
-    framed = add_context(sliced, keys, order, rows - 1, any_hot)
-    w = sliced_window(keys, order).rowsBetween(-(rows - 1), 0)
-    return finish(framed.withColumn(out, F.avg(value).over(w)))
-
-
-def previous_value(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    out: str,
-    time_col: str,
-    hot_rows: int = HOT_ROWS,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
+    back = rows - 1
+    return _framed(df, keys, order, back, out, lambda w: F.avg(value).over(w.rowsBetween(-back, 0)), slices)
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
+                   slices: int | None = None) -> DataFrame:
     """The value of the row just before this one per key, null on the first."""
-    sliced, any_hot = slice_keys(df, keys, time_col, hot_rows, slice_rows)
-    framed = add_context(sliced, keys, order, 1, any_hot)
-    return finish(framed.withColumn(out, F.lag(value).over(sliced_window(keys, order))))
+    return _framed(df, keys, order, 1, out, lambda w: F.lag(value).over(w), slices)
 
 
-def _slice_prefix(sliced: DataFrame, keys: Sequence[str], aggs: dict[str, Column], prefix: dict[str, Column]):
-    """Per hot (key, slice): aggregates over all earlier slices of the key."""
-    per_slice = sliced.filter(F.col(_HOT)).groupBy(*keys, _SLICE).agg(
-        *[a.alias(n) for n, a in aggs.items()]
-    )
+def _with_earlier(rows: DataFrame, keys: Sequence[str], totals: dict[str, tuple[Callable, Column]]) -> DataFrame:
+    """Add aggregates over the key's earlier slices, null in its first slice.
+
+    ``totals`` names each with its value per slice and the function that
+    combines those of several slices.
+    """
     earlier = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return per_slice.select(
-        *[F.col(k).alias(f"_k_{k}") for k in keys],
-        F.col(_SLICE).alias("_k_slice"),
-        *[fn(F.col(n)).over(earlier).alias(f"_p_{n}") for n, fn in prefix.items()],
+    named = {k: f"_k_{k}" for k in [*keys, _SLICE]}
+    per_slice = (
+        rows.groupBy(*keys, _SLICE).agg(*[per.alias(name) for name, (_, per) in totals.items()])
+        .withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(_SLICE)))
+        .select(*[F.col(k).alias(n) for k, n in named.items()], "_nth",
+                *[combine(name).over(earlier).alias(name) for name, (combine, _) in totals.items()])
+        .where("_nth > 1").drop("_nth")
     )
+    return rows.join(per_slice, _same_keys(rows, per_slice, named), "left").drop(*named.values())
 
 
-def _join_prefix(df: DataFrame, pre: DataFrame, keys: Sequence[str]) -> DataFrame:
-    pairs = [(k, f"_k_{k}") for k in keys] + [(_SLICE, "_k_slice")]
-    joined = df.join(pre, _null_safe_on(df, pre, pairs), "left")
-    return joined.drop(*[p[1] for p in pairs])
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
+              slices: int | None = None) -> DataFrame:
+    """1-based place of each row in its key's ``order``, without gaps."""
+    rows = _with_earlier(sliced(df, keys, order, slices), keys, {"_before": (F.sum, F.count(F.lit(1)))})
+    place = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order))
+    return rows.withColumn(out, place + F.coalesce("_before", F.lit(0).cast("bigint"))).drop("_before", _SLICE)
 
 
-def positions(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    out: str,
-    time_col: str,
-    hot_rows: int = HOT_ROWS,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """1-based place of each row in its key's ``order``, without gaps."""
-    sliced, any_hot = slice_keys(df, keys, time_col, hot_rows, slice_rows)
-    ranked = sliced.withColumn("_rn", F.row_number().over(sliced_window(keys, order)))
-    if not any_hot:
-        return finish(ranked.withColumn(out, F.col("_rn").cast("long")).drop("_rn"))
-    pre = _slice_prefix(sliced, keys, {"_cnt": F.count(F.lit(1))}, {"_cnt": F.sum})
-    joined = _join_prefix(ranked, pre, keys)
-    res = joined.withColumn(out, (F.col("_rn") + F.coalesce(F.col("_p__cnt"), F.lit(0))).cast("long"))
-    return finish(res.drop("_rn", "_p__cnt"))
-
-
-def running_extremes(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    high: str,
-    low: str,
-    time_col: str,
-    hot_rows: int = HOT_ROWS,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
+def running_extremes(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, high: str, low: str,
+                     slices: int | None = None) -> DataFrame:
     """Largest and smallest ``value`` per key up to and including each row."""
-    sliced, any_hot = slice_keys(df, keys, time_col, hot_rows, slice_rows)
-    upto = sliced_window(keys, order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumn("_hi", F.max(value).over(upto)).withColumn("_lo", F.min(value).over(upto))
-    if not any_hot:
-        return finish(within.withColumnsRenamed({"_hi": high, "_lo": low}))
-    pre = _slice_prefix(sliced, keys, {"_mx": F.max(value), "_mn": F.min(value)}, {"_mx": F.max, "_mn": F.min})
-    joined = _join_prefix(within, pre, keys)
-    res = joined.withColumn(high, F.greatest("_hi", "_p__mx")).withColumn(low, F.least("_lo", "_p__mn"))
-    return finish(res.drop("_hi", "_lo", "_p__mx", "_p__mn"))
+    rows = _with_earlier(
+        sliced(df, keys, order, slices), keys, {"_top": (F.max, F.max(value)), "_bottom": (F.min, F.min(value))}
+    )
+    upto = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn(high, F.greatest(F.max(value).over(upto), "_top"))
+        .withColumn(low, F.least(F.min(value).over(upto), "_bottom")).drop("_top", "_bottom", _SLICE)
+    )

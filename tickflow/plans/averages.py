@@ -77,7 +77,7 @@ def batch_scope_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's valid price ticks numbered in event-time order."""
-    rows = W.positions(I.prices(spark, data_dir), ["symbol"], TICK_ORDER, "position", "timestamp")
+    rows = W.positions(I.prices(spark, data_dir), ["symbol"], TICK_ORDER, "position")
     return rows.select("partition", "offset", "symbol", "timestamp", "position")
 
 

@@ -111,7 +111,7 @@ def bounded_batches(spark: SparkSession, data_dir: str, max_messages: int = BATC
     with_runs = R.assign_runs(dec, I.commits(spark, data_dir))
     order = ["broker_ts", "partition", "offset"]
     counted = with_runs.filter("is_object")
-    pos = W.positions(counted, ["topic", "run_id"], order, "_pos", "broker_ts")
+    pos = W.positions(counted, ["topic", "run_id"], order, "_pos")
     batches = pos.withColumn("batch", F.floor((F.col("_pos") - 1) / max_messages).cast("long"))
     return batches.groupBy("topic", "run_id", "batch").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -14,7 +14,6 @@ seen; on a cluster, use the RocksDB state store provider.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,9 +238,7 @@ def _carry_batch(batch: DataFrame, batch_id: int, out: str, rows_n: int) -> None
     """Averages over this micro-batch's prices, with each symbol's last rows
     of earlier micro-batches as context; then store the new last rows.
 
-    Context rows are ordered before the batch's own rows. For time slicing
-    of hot symbols they carry an ordering time just before the batch's
-    earliest tick, so slice order agrees with frame order.
+    Context rows are ordered before the batch's own rows.
     """
     spark = batch.sparkSession
     rows = D.valid_rows(D.decode_feed(batch, D.PRICE_MEASURES), D.PRICE_MEASURES, dedupe=False).select(
@@ -251,24 +248,20 @@ def _carry_batch(batch: DataFrame, batch_id: int, out: str, rows_n: int) -> None
     ctx = None
     if batch_id > 0 and _exists(spark, f"{tails_root}/batch_id={batch_id - 1}"):
         ctx = spark.read.parquet(f"{tails_root}/batch_id={batch_id - 1}").select(rows.columns)
-    start = rows.agg(F.min("timestamp")).first()[0]
-    if start is None:
+    if rows.isEmpty():
         if ctx is not None:
             ctx.write.mode("overwrite").parquet(f"{tails_root}/batch_id={batch_id}")
         return
-    before = (start - dt.timedelta(microseconds=1)).isoformat(sep=" ")
-    marked = rows.withColumn("_k", F.lit(1)).withColumn("_t", F.col("timestamp"))
+    marked = rows.withColumn("_k", F.lit(1))
     if ctx is not None:
-        marked = marked.unionByName(
-            ctx.withColumn("_k", F.lit(0)).withColumn("_t", F.lit(before).cast("timestamp_ntz"))
-        )
+        marked = marked.unionByName(ctx.withColumn("_k", F.lit(0)))
     order = ["_k", *TICK_ORDER]
-    averaged = W.moving_average(marked, ["symbol"], order, "price", "price_moving_avg", rows_n, time_col="_t")
+    averaged = W.moving_average(marked, ["symbol"], order, "price", "price_moving_avg", rows_n)
     write_parquet(
-        averaged.filter(F.col("_k") == 1).drop("_k", "_t").withColumn("batch_id", F.lit(batch_id)),
+        averaged.filter(F.col("_k") == 1).drop("_k").withColumn("batch_id", F.lit(batch_id)),
         f"{out}/averages", ["batch_id"],
     )
-    placed = W.positions(marked, ["symbol"], order, "_pos", "_t")
+    placed = W.positions(marked, ["symbol"], order, "_pos")
     counts = marked.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
     tails = placed.join(counts, "symbol").filter(F.col("_pos") > F.col("_n") - (rows_n - 1))
     tails.select(*rows.columns).write.mode("overwrite").parquet(f"{tails_root}/batch_id={batch_id}")
