@@ -33,7 +33,7 @@ def _both(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_land_raw(spark: SparkSession, data_dir: str, out: str | None = None, trigger: str | None = None) -> DataFrame:
     """Land both topics into a raw table of records as received."""
     out = out or job_dir(spark, "raw_landing")
-    _run(J.land_raw(_both(spark, data_dir), f"{out}/raw", f"{out}/_checkpoint", trigger))
+    _run(J.land_raw(_both(spark, data_dir), out, f"{out}/_checkpoint", trigger))
     return spark.read.parquet(f"{out}/raw").select(*RECORD_KEY, "broker_ts", "value")
 
 
@@ -85,10 +85,12 @@ def continuous_moving_avg(spark: SparkSession, data_dir: str, out: str | None =
 
 
 def stream_high_low(spark: SparkSession, data_dir: str, out: str | None = None, trigger: str | None = None) -> DataFrame:
-    """Per-symbol last, high and low price kept as stream state."""
+    """Per-symbol last, high and low price kept across micro-batches."""
     out = out or job_dir(spark, "stream_high_low")
     ticks = stream_ticks(spark, I.table_path(data_dir, I.TICKS))
-    _run(J.high_low(ticks, f"{out}/state_out", f"{out}/_checkpoint", trigger))
-    t = spark.read.parquet(f"{out}/state_out")
-    last = t.agg(F.max("batch_id")).first()[0]
-    return t.filter(F.col("batch_id") == last).drop("batch_id")
+    _run(J.high_low(ticks, out, f"{out}/_checkpoint", trigger))
+    t = spark.read.parquet(f"{out}/summary")
+    newest = t.agg(F.max("batch_id")).first()[0]
+    return t.where(F.col("batch_id") == newest).select(
+        "symbol", F.col("last.ts").alias("last_ts"), F.col("last.price").alias("last_price"), "high_price", "low_price", "ticks"
+    )

@@ -1,31 +1,32 @@
 """Structured Streaming jobs over the raw feeds and the ticks.
 
-Every job keeps its read positions (and any state) in a checkpoint folder,
-so a stopped or failed query resumes where it left off. Sinks are
-exactly-once: the raw landing uses the file sink, which commits files per
-micro-batch, and the table loads run in ``foreachBatch`` writing each
-micro-batch under its own ``batch_id`` partition with dynamic overwrite, so
-a replayed micro-batch replaces its own output.
-
-Records captured twice are dropped by a streaming de-duplication on
-(topic, partition, offset). Without a watermark its state keeps every key
-seen; on a cluster, use the RocksDB state store provider.
+Every job keeps its read positions in a checkpoint folder, so a stopped or
+failed query resumes where it left off. Jobs write each micro-batch under its
+own ``batch_id`` partition with dynamic overwrite, so a replayed micro-batch
+replaces its own output. (The watermarked join uses the file sink, which
+commits files per micro-batch.)
+
+Records captured twice are dropped however late the copy comes, without
+streaming state: the keys of records seen are a table by day, and a
+micro-batch is compared with the days it holds. Copies of a record share its
+time, so they fall on the same day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.constants import ANALYTICS_TABLE, MOVING_AVG_ROWS, PRICE_TABLE, PRICE_TOPIC, RUN_INTERVAL, VOLUME_TOPIC
-from tickflow.functions.times import day_start
+from tickflow.functions.times import day_start, utc_micros
 from tickflow.operators import analytics as A
 from tickflow.operators import decode as D
 from tickflow.operators import windows as W
 from tickflow.operators.keys import assign_ids
-from tickflow.sinks.tables import with_time_partition, write_parquet
+from tickflow.sinks.tables import path_exists, read_table, with_time_partition, write_parquet
 from tickflow.sources.feeds import RECORD_KEY
 from tickflow.streaming.sources import start
 
@@ -34,38 +35,41 @@ TICK_ORDER = ["timestamp", "partition", "offset"]
 ID_SHIFT = 40
 
 BatchHook = Callable[[int], None]
+BatchWork = Callable[[DataFrame, int], None]
 
 
-def land_raw(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
-    """Land raw records once each, as received, partitioned by topic and
-    broker day. Returns the started query."""
-    # The broker day in UTC, whatever the session zone.
-    rows = records.dropDuplicates(RECORD_KEY).withColumn(
-        "broker_day", F.date_from_unix_date(F.floor(F.unix_micros(F.col("broker_ts")) / 86_400_000_000).cast("int"))
-    )
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("topic", "broker_day")
-        .outputMode("append")
-    )
-    return start(writer, trigger)
+def _day(time: Column) -> Column:
+    """The day of an instant in UTC, whatever the session zone, or of a wall
+    time; 1970-01-01 when null."""
+    return F.coalesce(F.date_from_unix_date(F.floor(time / 86_400_000_000).cast("int")), F.lit("1970-01-01").cast("date"))
 
 
-def materialize(batch: DataFrame, batch_id: int, out: str, spark: SparkSession) -> DataFrame:
-    """Land a micro-batch's records in a staging folder and read them back
-    in the job's own session.
+def unseen(batch: DataFrame, batch_id: int, out: str, spark: SparkSession, key: Sequence[str], micros: Column) -> DataFrame:
+    """The micro-batch's rows that no earlier one held, each once.
 
-    This cuts the lineage to the stream, so the micro-batch's several writes
-    do not re-run the source and the de-duplication state, and runs them
-    with the session's full settings (a streaming query's own session has
-    adaptive execution turned off). A replayed micro-batch overwrites its
-    staging folder.
+    They are stored in a staging folder and read back in the job's own
+    session. This cuts the lineage to the stream, so that several writes do
+    not read the source again, and runs them with the session's full settings
+    (a streaming query's own session has adaptive execution turned off). A
+    replayed micro-batch overwrites its staging folder and its list of keys.
     """
-    path = f"{out}/_staging/batch_id={batch_id}"
-    batch.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    staged = f"{out}/_staging/batch_id={batch_id}"
+    batch.dropDuplicates(list(key)).withColumn("_day", _day(micros)).write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    keys = rows.select(*key, "_day").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    seen = f"{out}/_seen"
+    if path_exists(spark, seen):
+        first, last = rows.agg(F.min("_day"), F.max("_day")).first()
+        earlier = read_table(spark, seen, keys.schema).where(
+            F.col("_day").between(F.lit(first), F.lit(last)) & (F.col("batch_id") < batch_id)
+        )
+        rows = rows.join(earlier, _same(rows, earlier, [*key, "_day"]), "left_anti")
+    write_parquet(keys, seen, ["_day", "batch_id"])
+    return rows.drop("_day")
+
+
+def _same(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [left[n].eqNullSafe(right[n]) for n in names])
 
 
 def drop_staging(spark: SparkSession, out: str, batch_id: int) -> None:
@@ -75,13 +79,27 @@ def drop_staging(spark: SparkSession, out: str, batch_id: int) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _staged(work, out: str, spark: SparkSession):
-    """Wrap a micro-batch function: stage the batch, process, clean up."""
+def _each_once(rows: DataFrame, work: BatchWork, out: str, checkpoint: str, trigger: str | None,
+               key: Sequence[str] = RECORD_KEY, micros: Column | None = None):
+    """Start a stream that hands ``work`` the new rows of each micro-batch."""
+    spark = rows.sparkSession
+    micros = F.unix_micros("broker_ts") if micros is None else micros
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        records = materialize(batch, batch_id, out, spark)
-        work(records, batch_id)
+        work(unseen(batch, batch_id, out, spark, key, micros), batch_id)
         drop_staging(spark, out, batch_id)
-    return run
+
+    return start(rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), trigger)
+
+
+def land_raw(records: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
+    """Land raw records once each, as received, in the table ``raw``
+    partitioned by topic and broker day. Returns the started query."""
+    def land(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("broker_day", _day(F.unix_micros("broker_ts"))).withColumn("batch_id", F.lit(batch_id))
+        write_parquet(rows, f"{out}/raw", ["topic", "broker_day", "batch_id"])
+
+    return _each_once(records, land, out, checkpoint, trigger)
 
 
 def _price_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | None) -> None:
@@ -105,11 +123,7 @@ def _price_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | No
 def load_prices(records: DataFrame, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL,
                 hook: BatchHook | None = None):
     """Decode, reject, average per micro-batch and write the hourly price table."""
-    rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(_staged(lambda b, i: _price_batch(b, i, out, hook), out, records.sparkSession)).option(
-        "checkpointLocation", checkpoint
-    )
-    return start(writer, trigger)
+    return _each_once(records, lambda b, i: _price_batch(b, i, out, hook), out, checkpoint, trigger)
 
 
 def _volume_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | None) -> None:
@@ -131,11 +145,7 @@ def _volume_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | N
 def load_volumes(records: DataFrame, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL,
                  hook: BatchHook | None = None):
     """Decode, reject, average per micro-batch and append the volume table."""
-    rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(_staged(lambda b, i: _volume_batch(b, i, out, hook), out, records.sparkSession)).option(
-        "checkpointLocation", checkpoint
-    )
-    return start(writer, trigger)
+    return _each_once(records, lambda b, i: _volume_batch(b, i, out, hook), out, checkpoint, trigger)
 
 
 ANALYTICS_COLUMNS = [
@@ -168,7 +178,7 @@ def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str
         )
         held = spark.read.parquet(stored_path).filter(in_range).select(*A.ANALYTICS_KEY)
         table = f"{out}/{ANALYTICS_TABLE}"
-        if _exists(spark, table):
+        if path_exists(spark, table):
             earlier = spark.read.parquet(table).filter((F.col("batch_id") < batch_id) & in_range)
             held = held.unionByName(earlier.select(*A.ANALYTICS_KEY))
         fresh = first.join(held, A.ANALYTICS_KEY, "left_anti")
@@ -181,23 +191,13 @@ def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str
         first.unpersist()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def load_analytics(records: DataFrame, stored_path: str, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL):
     """Join the prices and volumes of each micro-batch and append new keys to
     the analytics table; keys already held (stored or appended earlier) are
     skipped."""
     spark = records.sparkSession
     stored_top = spark.read.parquet(stored_path).agg(F.max("id")).first()[0] or 0
-    rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(
-        _staged(lambda b, i: _analytics_batch(b, i, stored_path, out, stored_top), out, spark)
-    ).option("checkpointLocation", checkpoint)
-    return start(writer, trigger)
+    return _each_once(records, lambda b, i: _analytics_batch(b, i, stored_path, out, stored_top), out, checkpoint, trigger)
 
 
 def join_watermarked(prices: DataFrame, volumes: DataFrame, out: str, checkpoint: str,
@@ -246,7 +246,7 @@ def _carry_batch(batch: DataFrame, batch_id: int, out: str, rows_n: int) -> None
     )
     tails_root = f"{out}/_tails"
     ctx = None
-    if batch_id > 0 and _exists(spark, f"{tails_root}/batch_id={batch_id - 1}"):
+    if batch_id > 0 and path_exists(spark, f"{tails_root}/batch_id={batch_id - 1}"):
         ctx = spark.read.parquet(f"{tails_root}/batch_id={batch_id - 1}").select(rows.columns)
     if rows.isEmpty():
         if ctx is not None:
@@ -277,29 +277,28 @@ def continuous_average(records: DataFrame, out: str, checkpoint: str, rows_n: in
     A replayed micro-batch reads the same earlier table and rewrites its own
     output.
     """
-    rows = records.dropDuplicates(RECORD_KEY)
-    writer = rows.writeStream.foreachBatch(_staged(lambda b, i: _carry_batch(b, i, out, rows_n), out, records.sparkSession)).option(
-        "checkpointLocation", checkpoint
-    )
-    return start(writer, trigger)
+    return _each_once(records, lambda b, i: _carry_batch(b, i, out, rows_n), out, checkpoint, trigger)
 
 
 def high_low(ticks: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
-    """Last, highest and lowest price and tick count per symbol, as state
-    kept across micro-batches and restarts. Each tick_id counts once."""
-    t = ticks.filter(F.col("price").isNotNull()).dropDuplicates(["tick_id"])
-    agg = t.groupBy("symbol").agg(
-        F.max_by(F.struct("ts", "price"), F.struct("ts", "tick_id")).alias("_last"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.count(F.lit(1)).alias("ticks"),
-    ).select(
-        "symbol", F.col("_last.ts").alias("last_ts"), F.col("_last.price").alias("last_price"),
-        "high_price", "low_price", "ticks",
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    """Last, highest and lowest price and tick count per symbol, kept across
+    micro-batches and restarts. Each tick_id counts once.
 
-    writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return start(writer, trigger)
+    Every micro-batch stores the whole summary, one row per symbol, made from
+    the one before it and its own ticks.
+    """
+    def update(new: DataFrame, batch_id: int) -> None:
+        table = f"{out}/summary"
+        rows = new.select(
+            "symbol", F.struct("ts", "tick_id", "price").alias("last"), F.col("price").alias("high_price"),
+            F.col("price").alias("low_price"), F.lit(1).cast("bigint").alias("ticks"),
+        )
+        if batch_id:
+            rows = rows.union(new.sparkSession.read.parquet(f"{table}/batch_id={batch_id - 1}"))
+        rows.groupBy("symbol").agg(
+            F.max("last").alias("last"), F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"), F.sum("ticks").alias("ticks"),
+        ).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+
+    priced = ticks.where(F.col("price").isNotNull())
+    return _each_once(priced, update, out, checkpoint, trigger, ["tick_id"], utc_micros(F.col("ts")))

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.sources.feeds import RAW_SCHEMA
 
+# A micro-batch ends with the file that takes it over this size, so that a first
+# run over a long backlog works through it in steps.
+BATCH_BYTES = 64 << 30
 TICK_SCHEMA = "tick_id bigint, symbol string, ts timestamp_ntz, price double, base_volume bigint"
 
 
@@ -29,6 +32,8 @@ def stream_table(spark: SparkSession, path: str, schema: str, max_files: int | N
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(stream_path(spark, path))
 
 
