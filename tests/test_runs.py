@@ -69,7 +69,11 @@ def test_bounded_batches_cover_decodable_records(spark, sf001):
     raw = I.raw_both(spark, sf001).dropDuplicates(["topic", "partition", "offset"])
     decodable = D.decode_feed(raw, []).filter("is_object").count()
     assert got.messages.sum() == decodable
-    full = got.groupby(["topic", "run_id"], dropna=False).messages.apply(lambda s: (s.iloc[:-1] == 50).all() if len(s) > 1 else True)
+    # The result's rows come in no order.
+    got = got.sort_values("batch")
+    runs = got.groupby(["topic", "run_id"], dropna=False)
+    assert (runs.cumcount() == got.batch).all()
+    full = runs.messages.apply(lambda s: (s.iloc[:-1] == 50).all() if len(s) > 1 else True)
     assert full.all()
 
 
