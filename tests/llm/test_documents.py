@@ -158,6 +158,16 @@ def test_languages(spark):
     assert languages.learn(_docs(spark, odd)).predict("text") == ("und", 0.0)
 
 
+def test_copies_do_not_change_what_is_learned(spark):
+    """Two languages of few texts, one of them copied a thousand times."""
+    rng = random.Random(8)
+    rows = [(i, _words(rng, 40, "abcdefgh" if i % 2 else "mnopqrst"), "ab"[i % 2], "s") for i in range(20)]
+    copied = [row for row in rows for _ in range(1_000 if row[2] == "a" else 1)]
+    once, often = (languages.learn(_docs(spark, r), sample_docs=10) for r in (rows, copied))
+    assert often.languages == ["a", "b"]
+    assert (once.weights == often.weights).all()
+
+
 def test_quality_rules(spark):
     rng = random.Random(4)
     rows = [(i, _words(rng, 60) if i % 3 else "BUY $$$ NOW " * 20, "a", "s") for i in range(150)] + [(999, None, "a", "s")]

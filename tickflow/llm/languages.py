@@ -91,15 +91,17 @@ def fit(counts: pd.DataFrame) -> Model:
 
 
 def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = SAMPLE_DOCS) -> Model:
-    """A model from about ``sample_docs`` whole documents per language, chosen
-    by a hash of their text. Rows without a language are left out."""
+    """A model from about ``sample_docs`` different texts per language, chosen
+    by their hash; a language with fewer is learned from all of them. Copies
+    count once. Rows without a language are left out."""
     rows = labelled.select(whole(F.col(text_col)).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null")
+    different = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts"))
     # One row per language.
-    shares = {r["lang"]: min(1.0, sample_docs / r["count"]) for r in rows.groupBy("lang").count().collect()}
+    shares = {r["lang"]: min(1.0, sample_docs / r["texts"]) for r in different.collect()}
     if not shares:
         return Model([], np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0))
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     def count(batches):
         for batch in batches:
