@@ -197,7 +197,17 @@ def test_personal_data(spark):
     assert found[2] == []
     assert found[1][:5] == [("email", "a@b.com"), ("email", "_x@y.org"), ("ip", "10.0.0.1"),
                             ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-0000")]
-    assert ("iban", "GB82 WEST 1234 5698 7654 32") in found[1] and [k for k, _ in found[1]].count("ssn") == 1
+    assert ("iban", "GB82 WEST 1234 5698 7654 32") in found[1] and [k for k, _ in found[1]].count("ssn") == 2
+
+
+def test_context_reaches_over_a_list(spark):
+    # Made-up numbers.
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]
+    texts = ["ssn 123-45-6789 or 234-56-7890", "ssn: " + ", ".join(numbers), "part " + ", ".join(numbers),
+             f"ssn {numbers[0]} {'and so on ' * 6}{numbers[1]}"]
+    rows = personal_data.find_personal_data(_docs(spark, [(i, t, "a", "s") for i, t in enumerate(texts)])).collect()
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "ssn"] for r in rows}
+    assert found == {0: ["123-45-6789", "234-56-7890"], 1: numbers, 2: [], 3: numbers[:1]}
 
 
 def test_no_documents(spark):

@@ -92,7 +92,9 @@ def spans_of(kind: Kind, text: Column) -> Column:
     """Confirmed spans of one kind, in order; offsets in code points, end exclusive.
 
     The pieces between matches and the matches themselves, walked in turn,
-    give each match its place.
+    give each match its place. Its context is the text just before it, earlier
+    matches included. In a list, each span that has context hands it on to the
+    next one near by, however long the list is.
     """
     pairs = F.zip_with(
         F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
@@ -102,17 +104,23 @@ def spans_of(kind: Kind, text: Column) -> Column:
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         end = start + F.coalesce(F.char_length(pair["match"]), F.lit(0))
-        near = F.lower(F.right(pair["gap"], F.lit(CONTEXT_CHARS))).rlike(kind.context)
+        before = F.right(F.concat(state["before"], pair["gap"]), F.lit(CONTEXT_CHARS))
+        near = F.lower(before).rlike(kind.context) | (start - state["named"] <= CONTEXT_CHARS)
         score = F.lit(kind.score) + F.when(near, F.lit(CONTEXT_SCORE)).otherwise(F.lit(0.0))
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
-        found = F.when(
-            pair["match"].isNotNull() & kind.holds(pair["match"]) & (score >= MIN_SCORE),
-            F.concat(state["found"], F.array(span)),
-        ).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+        confirmed = pair["match"].isNotNull() & kind.holds(pair["match"])
+        return F.struct(
+            end.alias("at"), F.right(F.concat(before, pair["match"]), F.lit(CONTEXT_CHARS)).alias("before"),
+            F.when(confirmed & near, end).otherwise(state["named"]).alias("named"),
+            F.when(confirmed & (score >= MIN_SCORE), F.concat(state["found"], F.array(span)))
+            .otherwise(state["found"]).alias("found"),
+        )
 
     none = F.array().cast(SPANS)
-    walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
+    begin = F.struct(
+        F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(-CONTEXT_CHARS - 1).alias("named"), none.alias("found")
+    )
+    walked = F.aggregate(pairs, begin, step, lambda s: s["found"])
     return F.when(text.contains(kind.needs), walked).otherwise(none) if kind.needs else walked
 
 
