@@ -210,6 +210,20 @@ def test_context_reaches_over_a_list(spark):
     assert found == {0: ["123-45-6789", "234-56-7890"], 1: numbers, 2: [], 3: numbers[:1]}
 
 
+def test_accounts_end_where_their_country_says(spark):
+    # Made-up invoices with well-known sample accounts.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    texts = {
+        f"{german} BIC COBADEFFXXX": [german], f"{german} {british} 2024": [german, british],
+        f"{german.replace(' ', '')} EUR": [german.replace(" ", "")], f"ES12 1234 5678 {german}": [german],
+        "DE89 3704 0044 0532 0130 01 BIC": [], german + "0": [],
+    }
+    docs = _docs(spark, [(i, t, "a", "s") for i, t in enumerate(texts)])
+    rows = personal_data.find_personal_data(docs).collect()
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in rows}
+    assert [[t[a:b] for a, b in found[i]] for i, t in enumerate(texts)] == list(texts.values())
+
+
 def test_no_documents(spark):
     docs = _docs(spark, [])
     labels = spark.createDataFrame([], "doc_id bigint, label int")

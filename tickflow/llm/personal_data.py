@@ -24,6 +24,28 @@ MIN_SCORE = 0.5
 CONTEXT_CHARS = 48
 CONTEXT_SCORE = 0.3
 
+# Characters of an account number (IBAN), by country.
+ACCOUNT_CHARS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE",
+    31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """Matches the country code and captures the whole number, as long as its
+    country has it; of other codes, the longest run that could be one.
+
+    A match uses up the country code only, so a number is found even where
+    something before it looked like the start of another.
+    """
+    known = [rf"(?:{codes})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_CHARS.items()]
+    other = rf"(?!{'|'.join(ACCOUNT_CHARS.values())})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{'|'.join([*known, other])})(?![A-Za-z0-9])))[A-Z]{{2}}"
+
+
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -70,6 +92,7 @@ class Kind:
     score: float
     context: str
     needs: str = ""  # a character without which nothing matches
+    uses: int = 0  # characters a match uses up when the pattern captures more than it matches
 
 
 KINDS = (
@@ -80,8 +103,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", is_card, 0.7, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: F.length(digits(m)).between(9, 15), 0.6,
          "phone|call|tel|mobile", "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", is_account, 0.7,
-         "iban|account|bank"),
+    Kind("iban", account_pattern(), is_account, 0.7, "iban|account|bank", uses=2),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.rlike("^(?:000|666|9)"), 0.3,
          "ssn|social security", "-"),
 )
@@ -97,7 +119,7 @@ def spans_of(kind: Kind, text: Column) -> Column:
     next one near by, however long the list is.
     """
     pairs = F.zip_with(
-        F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)),
+        F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(int(kind.uses > 0))),
         lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")),
     )
 
@@ -109,8 +131,13 @@ def spans_of(kind: Kind, text: Column) -> Column:
         score = F.lit(kind.score) + F.when(near, F.lit(CONTEXT_SCORE)).otherwise(F.lit(0.0))
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
         confirmed = pair["match"].isNotNull() & kind.holds(pair["match"])
+        used = pair["match"]
+        if kind.uses:
+            used = F.left(used, F.lit(kind.uses))
+            confirmed &= start >= F.coalesce(F.try_element_at(state["found"], F.lit(-1))["end"], F.lit(0))
         return F.struct(
-            end.alias("at"), F.right(F.concat(before, pair["match"]), F.lit(CONTEXT_CHARS)).alias("before"),
+            (start + F.coalesce(F.char_length(used), F.lit(0))).alias("at"),
+            F.right(F.concat(before, used), F.lit(CONTEXT_CHARS)).alias("before"),
             F.when(confirmed & near, end).otherwise(state["named"]).alias("named"),
             F.when(confirmed & (score >= MIN_SCORE), F.concat(state["found"], F.array(span)))
             .otherwise(state["found"]).alias("found"),
