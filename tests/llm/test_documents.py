@@ -188,6 +188,13 @@ def test_secrets(spark):
     assert sum(any(kind == "base62" for kind, _, _ in got[i]) for i in range(60)) >= 50
 
 
+def test_hopeless_candidates_do_not_lower_the_limit(spark):
+    rows = [("hex", 12, 0.0, 0.0)] * 1_000 + [("hex", 12, 0.5, 0.5)] * 30 + [("hex", 12, 0.0, 0.5)] * 10
+    rows += [("base62", 12, 0.5, 0.0)] * 30
+    found = secrets.score_limits(spark.createDataFrame(rows, "kind string, width int, score double, decoy double"), 0.05)
+    assert [(r.kind, r.least) for r in found.collect()] == [("base62", 0.5)]
+
+
 def test_personal_data(spark):
     # Made-up addresses, numbers and accounts.
     text = ("é a@b.com_x@y.org 1.2.3.256 10.0.0.1, 4111 1111 1111 1111 +1 (555) 010-0000 "

@@ -150,16 +150,17 @@ def score_limits(candidates: DataFrame, false_share: float) -> DataFrame:
     """``kind, width, least``: the score from which candidates of an encoding
     and length class hold at most ``false_share`` decoys.
 
-    Scores are counted in ``STEPS`` levels, so the table has a fixed size
+    Scores below ``MIN_SCORE`` are never reported and count on neither side.
+    The others are counted in ``STEPS`` levels, so the table has a fixed size
     however many candidates there are.
     """
     def level(score: str) -> Column:
         return F.least(F.floor(F.col(score) * STEPS), F.lit(STEPS - 1))
 
-    real = candidates.select("kind", "width", level("score").alias("level"), F.lit(1).alias("real"), F.lit(0).alias("decoy"))
-    decoys = candidates.where("decoy is not null").select(
-        "kind", "width", level("decoy"), F.lit(0), (F.col("decoy") >= MIN_SCORE).cast("int")
+    real = candidates.where(F.col("score") >= MIN_SCORE).select(
+        "kind", "width", level("score").alias("level"), F.lit(1).alias("real"), F.lit(0).alias("decoy")
     )
+    decoys = candidates.where(F.col("decoy") >= MIN_SCORE).select("kind", "width", level("decoy"), F.lit(0), F.lit(1))
     from_here = Window.partitionBy("kind", "width").orderBy(F.desc("level"))
     return (
         real.union(decoys).groupBy("kind", "width", "level").agg(F.sum("real").alias("real"), F.sum("decoy").alias("decoy"))
