@@ -38,6 +38,14 @@ def test_mixed_json_records(spark):
         assert [tuple(t) for t in r.turns] == ([("user", "q"), ("assistant", "a")] if r.conv_id < 90 else [])
 
 
+def test_json_records_with_fields_of_other_layouts(spark):
+    # Made-up records.
+    records = [{"conv_id": 1, "text": "note", **r} for r in RECORDS] + [{"prompt": "p", **r} for r in RECORDS[:2]]
+    rows = [(i, json.dumps(r)) for i, r in enumerate(records)]
+    got = chat.canonical_records(spark.createDataFrame(rows, "conv_id bigint, record string"), "record").collect()
+    assert [[tuple(t) for t in r.turns] for r in got] == [[("user", "q"), ("assistant", "a")]] * len(records)
+
+
 @pytest.mark.parametrize("record", RECORDS)
 def test_typed_tables(spark, record):
     table = spark.read.json(spark.sparkContext.parallelize([json.dumps({"conv_id": 1, **record})]))

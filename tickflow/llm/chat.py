@@ -119,7 +119,9 @@ def item_paths(record: Column, items: str) -> Column:
 
 def canonical_records(table: DataFrame, json_col: str, id_col: str = "conv_id") -> DataFrame:
     """``conv_id`` and ``turns`` from a column of JSON objects whose layouts
-    differ from row to row. Records of no known layout get no turns."""
+    differ from row to row. As in ``layout_of``, other fields do not matter, and
+    where fields of several layouts meet, the first layout that is complete
+    counts. Records of no known layout get no turns."""
     record = F.col(json_col)
     paths = F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))
     for items, _, _ in LISTS.values():
@@ -128,14 +130,16 @@ def canonical_records(table: DataFrame, json_col: str, id_col: str = "conv_id")
     hashed = F.sha2(F.array_join(F.array_sort(known), " "), 256)
     fields = [f"{i} array<struct<{r}:string,{t}:string>>" for i, r, t in LISTS.values()]
     fields += [f"{name} string" for name in sorted({n for s in SPOKEN.values() for _, ns in s for n in ns})]
+    layouts = [*LISTS, *SPOKEN]
+    exact = [F.when(hashed == fingerprint(LAYOUTS[name]), name) for name in layouts]
+    complete = [F.when(F.size(F.array_except(F.array(*map(F.lit, LAYOUTS[name])), known)) == 0, name) for name in layouts]
     read = table.select(
-        F.col(id_col).alias("conv_id"), hashed.alias("fingerprint"), F.from_json(record, ", ".join(fields)).alias("r")
+        F.col(id_col).alias("conv_id"), F.coalesce(*exact, *complete).alias("layout"),
+        F.from_json(record, ", ".join(fields)).alias("r"),
     )
     turns = F.array().cast(TURNS)
-    for layout in [*LISTS, *SPOKEN]:
-        turns = F.when(
-            F.col("fingerprint") == fingerprint(LAYOUTS[layout]), mapped(layout, lambda name: F.col("r")[name])
-        ).otherwise(turns)
+    for layout in layouts:
+        turns = F.when(F.col("layout") == layout, mapped(layout, lambda name: F.col("r")[name])).otherwise(turns)
     return read.select("conv_id", turns.alias("turns"))
 
 
