@@ -58,6 +58,15 @@ def test_exact_copies(spark, rows):
     assert {r.doc_id for r in left.collect()} == set(keep.values())
 
 
+def test_texts_that_share_an_id_stay(spark):
+    rows = [(None, "Copied"), (None, "only here"), (None, "also here"), (None, "also here"), (1, "copied"), (1, "other"),
+            (2, "COPIED"), (2, "copied"), (2, "more"), (3, "more")]
+    left = exact_copies.drop_copies(_docs(spark, [(i, t, "a", "s") for i, t in rows])).collect()
+    assert Counter((r.doc_id, r.text.lower()) for r in left) == Counter(
+        [(None, "only here"), (None, "also here"), (1, "other"), (2, "copied"), (3, "more")]
+    )
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
 def test_near_copies(spark, rows, words, percent):
     sets = {}

@@ -18,6 +18,7 @@ from tickflow.llm.texts import ascii_lower, documents, saved, whole
 
 PREFIX_CHARS = 64
 SLOTS = 1 << 20
+ROW_DIGEST = "_text_digest"
 
 
 def shared_slots(rows: DataFrame, slot: Column, name: str) -> DataFrame:
@@ -25,6 +26,10 @@ def shared_slots(rows: DataFrame, slot: Column, name: str) -> DataFrame:
     return rows.groupBy(slot.alias(name)).count().where("count > 1").select(name)
 
 
+def text_digest(text: Column) -> Column:
+    return F.sha2(ascii_lower(text), 256)
+
+
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", hash_all: bool = False) -> DataFrame:
     """``doc_id, digest, keep_id, group_size, kept``, one row per row of ``docs``.
 
@@ -48,7 +53,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     company = F.col("prefix_slot").isNotNull()
     hashed = saved(rows.join(prefixes, by_prefix == F.col("prefix_slot"), "left").select(
         "doc_id", company.alias("company"),
-        F.when(company | F.lit(hash_all), F.sha2(ascii_lower(text), 256)).alias("digest"),
+        F.when(company | F.lit(hash_all), text_digest(text)).alias("digest"),
     ))
     # Written first, so that the join below meets two plain tables and Spark
     # can split the rows of a large group.
@@ -73,6 +78,28 @@ def copy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row repeats and keeps."""
-    gone = find_copies(docs).where("not kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    """One row of ``docs`` for each different text.
+
+    Rows are told apart by id and text together: different texts may share an
+    id or have none. Of rows that agree in both, any one stays.
+    """
+    in_groups = find_copies(docs).where("group_size > 1").groupBy(
+        F.col("doc_id").alias("verdict_id"), F.col("digest").alias("verdict_digest")
+    ).agg(F.first("kept").alias("stays"), F.count("*").alias("rows"))
+    verdicts = saved(in_groups.where("not stays or rows > 1"))
+
+    digest = text_digest(docs["text"])
+
+    def judged(rows: DataFrame, by: DataFrame, how: str) -> DataFrame:
+        return rows.join(by, docs["doc_id"].eqNullSafe(by["verdict_id"]) & (digest == by["verdict_digest"]), how)
+
+    def slot(of: Column) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(SLOTS))
+
+    # Rows that repeat one with the same id and text; at most SLOTS numbers
+    # leave most others where they are.
+    twice = verdicts.where("stays")
+    slots = twice.select(slot(F.col("verdict_digest")).alias("verdict_slot")).distinct()
+    near = docs.join(F.broadcast(slots), slot(digest) == slots["verdict_slot"], "left_semi")
+    repeated = judged(near, twice, "left_semi").withColumn(ROW_DIGEST, digest).dropDuplicates(["doc_id", ROW_DIGEST])
+    return judged(docs, verdicts, "left_anti").unionByName(repeated.drop(ROW_DIGEST))
