@@ -177,6 +177,12 @@ def test_copies_do_not_change_what_is_learned(spark):
     assert (once.weights == often.weights).all()
 
 
+def test_texts_stay_where_no_language_is_named(spark):
+    texts = ["some words", "é", "12 + 3", "", None, "\u8a9e"]
+    left = languages.drop_unknown(_docs(spark, [(i, t, None, "s") for i, t in enumerate(texts)]))
+    assert {r.doc_id for r in left.collect()} == {0, 1, 5}
+
+
 def test_quality_rules(spark):
     rng = random.Random(4)
     rows = [(i, _words(rng, 60) if i % 3 else "BUY $$$ NOW " * 20, "a", "s") for i in range(150)] + [(999, None, "a", "s")]

@@ -156,6 +156,10 @@ def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_unknown(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose language cannot be told: texts without
-    letters and ambiguous ones."""
-    told = predicted(docs.sparkSession, learn(docs), docs["text"])
+    letters and ambiguous ones. Where no row names its language, none can be
+    learned, and every text with a letter stays."""
+    model = learn(docs)
+    if not model.languages:
+        return docs.where(whole(docs["text"]).rlike(r"\p{L}"))
+    told = predicted(docs.sparkSession, model, docs["text"])
     return docs.where(told["score"] >= MIN_SCORE)
