@@ -5,12 +5,10 @@ a threshold. The join is exact and works on short prefixes of the sets:
 
 1. Shingles have one fixed order. In it, two sets as similar as the threshold
    asks must share a shingle within their first few.
-2. Which few is adapted to cost. Shingles that very many documents share (a
-   licence line, a quoted passage) would make almost everything a candidate.
-   For each of those in its prefix a document takes one shingle more, and a
-   pair must then share one more: so at least one shared shingle is not
-   costly, and only these are looked up. Documents made of costly shingles
-   alone fall back on the least costly ones.
+2. Shingles that very many documents share (a licence line, a quoted passage)
+   would make almost everything a candidate. They come last in that order, the
+   most costly at the very end, so they are looked up only for documents that
+   have too few others.
 3. Documents that share a prefix shingle are compared by a 1024-bit parity
    sketch, whose distance never exceeds that of the sets. Long texts fill that
    sketch, so their pairs are compared by a wider one as well. Pairs that pass
