@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tickflow.plans import feeds, pairs
 from tickflow.plans import inputs as I
 from tickflow.plans import loads as L
-from tickflow.sinks.tables import publish, write_with_retry
+from tickflow.sinks.positions import progress, unread
+from tickflow.sinks.tables import finish_replacing, publish, replace_partitions, write_with_retry
 
 VALUES = ["symbol", "price", "open_price", "high_price", "low_price", "timestamp", "price_moving_avg"]
 
@@ -156,3 +157,83 @@ def test_conform_casts_and_refuses_unknown_tables(spark):
     assert out.first()["trading_volume_moving_avg"] is None
     with pytest.raises(KeyError):
         table_schema("no_such_table")
+
+
+class CutOff:
+    """Ends a load after the write of one table, like a lost driver; made up for the tests."""
+
+    def __init__(self, table):
+        self.table = table
+
+    def __call__(self, written):
+        if written == self.table:
+            raise OSError("made up for the test: cut off")
+
+
+def _everything(spark, out):
+    return [_rows(L.loaded(spark, out, table), L.COLUMNS[table][:1] + [c for c in L.COLUMNS[table] if c not in ("id", "processed_at")])
+            for table in L.COLUMNS]
+
+
+def test_new_records_are_loaded_once_wherever_a_load_is_cut_off(spark, halves, tmp_path):
+    early, late = halves
+    data = tmp_path / "data"  # all records, of which half are committed
+    data.mkdir()
+    for folder, names in ((late, ["price_feed", "volume_feed", "stored_analytics"]), (early, ["offset_commits"])):
+        for name in names:
+            (data / f"{name}.parquet").symlink_to(f"{folder}/{name}.parquet")
+    whole = L.load_new_records(spark, str(data), str(tmp_path / "whole"))
+    want = _everything(spark, str(tmp_path / "whole"))
+    assert all(want) and whole.count() == len(want[2])
+    out = str(tmp_path / "cut")
+    for table in L.COLUMNS:
+        with pytest.raises(OSError):
+            L.load_new_records(spark, str(data), out, CutOff(table))
+        assert _everything(spark, out) == [[], [], []]  # nothing counts before the load is recorded
+    assert L.load_new_records(spark, str(data), out).count() == whole.count()
+    assert _everything(spark, out) == want
+    assert L.load_new_records(spark, str(data), out).count() == 0
+    assert _everything(spark, out) == want
+
+
+def test_a_replay_restores_rows_that_were_altered(spark, sf0001, tmp_path):
+    out = str(tmp_path / "prices")
+    L.load_prices(spark, sf0001, out)
+    path, run = f"{out}/stock_prices", L.busiest_run(spark, sf0001)
+    before = _rows(spark.read.parquet(path), ["id", "run_id", *VALUES])
+    spoilt = spark.read.parquet(path).withColumn("price", F.when(F.col("run_id") == run, -1.0).otherwise(F.col("price")))
+    replace_partitions(spoilt, path, "partition_label")
+    assert _rows(spark.read.parquet(path), ["id", "run_id", *VALUES]) != before
+    L.replay_failed_run(spark, sf0001, run, out)
+    assert _rows(spark.read.parquet(path), ["id", "run_id", *VALUES]) == before
+
+
+def test_a_replacement_that_was_cut_off_is_finished(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.range(10).selectExpr("id", "id % 2 AS part").write.partitionBy("part").parquet(path)
+    # As a driver leaves it that is lost before the staged rows have moved: one
+    # replacement is complete, the other is not.
+    spark.sql("SELECT 70L id, 1L part").write.parquet(f"{path}_staged/whole")
+    (tmp_path / "t_staged" / "part").mkdir()
+    for _ in range(2):
+        finish_replacing(spark, path, "part")
+        assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 2, 4, 6, 8, 70]
+    # Once moved, it does not come back over later rows.
+    replace_partitions(spark.sql("SELECT 71L id, 1L part"), path, "part")
+    finish_replacing(spark, path, "part")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 2, 4, 6, 8, 71]
+
+
+def test_loads_scan_new_offsets_and_the_days_they_hold(spark, sf0001, tmp_path):
+    out = str(tmp_path / "analytics")
+    L.load_analytics(spark, sf0001, out)
+    raw = unread(I.raw_prices(spark, sf0001), progress(spark, out).positions)
+    plan = raw._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(offset" in plan and raw.count() == 0
+    day = dt.date(2026, 3, 4)
+    held = L.held_keys(I.stored_analytics(spark, sf0001), out, [day], 9)
+    files = {f for f in held.inputFiles() if "event_day" in f}
+    plan = held._jdf.queryExecution().executedPlan().toString()
+    assert len(files) > 1 and "PartitionFilters: [isnotnull(event_day" in plan and "2026-03-04" in plan
+    table = L.loaded(spark, out, "stock_analytics_data").unionByName(I.stored_analytics(spark, sf0001), allowMissingColumns=True)
+    assert held.count() == table.where(F.col("timestamp").cast("date") == F.lit(day)).count() > 0

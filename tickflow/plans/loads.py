@@ -1,23 +1,29 @@
 """Loading the price, volume and analytics tables, as the scheduled loader
 does, plus replay, backfill and time-range reads.
 
-A load starts where the last one into the same tables stopped: after its
-writes it records, per topic partition, the next offset to read. It appends;
-rows stored earlier stay as they are. The price table is partitioned by event
-hour (``partition_label=stock_prices_YYYY_MM_DD_HH``), so an hour can be
-rebuilt on its own. Stored rows also name their run, load and source record.
+A load starts where the last one into the same folder stopped and reads only
+what came since. It appends; rows stored earlier stay as they are. Its last step
+records its number and the new positions, and only then do its rows count (see
+``tickflow.sinks.positions``). A load that was cut off runs again under its
+number and replaces what it left.
+
+The price table is partitioned by event hour
+(``partition_label=stock_prices_YYYY_MM_DD_HH``), so an hour can be rebuilt on
+its own; the analytics table by event day, so a load looks for its keys on the
+days it holds. Stored rows also name their run, load and source record.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickflow.constants import ANALYTICS_TABLE, PRICE_TABLE
+from tickflow.constants import ANALYTICS_TABLE, PRICE_TABLE, PRICE_TOPIC, VOLUME_TABLE, VOLUME_TOPIC
 from tickflow.functions.times import period_end, period_start
 from tickflow.operators import analytics as A
 from tickflow.operators import decode as D
@@ -28,20 +34,25 @@ from tickflow.plans import inputs as I
 from tickflow.plans.pairs import ANALYTICS_COLUMNS, PRICES, pairs_of_runs
 from tickflow.schemas import conform, table_schema
 from tickflow.session import job_dir, persisted
-from tickflow.sinks.tables import append_missing, jdbc_append, path_exists, read_table, with_time_partition, write_parquet, write_with_retry
+from tickflow.sinks.positions import Progress, any_of, next_positions, progress, record, unread
+from tickflow.sinks.tables import (
+    finish_replacing, jdbc_append, path_exists, read_table, store_rows, values_of, with_time_partition, write_parquet, write_with_retry,
+)
 
-VOLUME_TABLE = "stock_volumes"
 PRICE_COLUMNS = ["id", "symbol", *PRICES, "timestamp", "processed_at", "price_moving_avg"]
 VOLUME_COLUMNS = ["id", "symbol", "volume", "trading_volume_moving_avg", "timestamp", "processed_at"]
+COLUMNS = {PRICE_TABLE: PRICE_COLUMNS, VOLUME_TABLE: VOLUME_COLUMNS, ANALYTICS_TABLE: ANALYTICS_COLUMNS}
 TIME_ORDER = ["timestamp", "partition", "offset"]
 
 SOURCE = ["partition", "offset"]
-ORIGIN = ("run_id", "load_id", *SOURCE)
-POSITIONS = "topic string, partition int, next_offset bigint, load_id bigint"
+ORIGIN = {"run_id": T.StringType(), "load_id": T.LongType(), "partition": T.IntegerType(), "offset": T.LongType()}
 REJECTS = "topic string, partition int, offset bigint, value binary, reason string, load_id bigint"
 
+# Ids of a load's rows start at load_id << ID_SHIFT, so none have to be looked up.
+ID_SHIFT = 40
 
-def wall_time(t: dt.datetime):
+
+def wall_time(t: dt.datetime) -> Column:
     """A wall-time literal, independent of the session and process zones."""
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
@@ -53,78 +64,137 @@ def _with_run_rank(rows: DataFrame, commits: DataFrame) -> DataFrame:
     return j.withColumn("_run_rank", F.coalesce(F.col("run_rank"), F.lit(1 << 40))).drop("run_rank")
 
 
-def unread(raw: DataFrame, positions: str) -> tuple[DataFrame, int]:
-    """The records from the stored positions on, and the number of this load.
-
-    Without positions, all records and load 1.
+@contextmanager
+def loading(spark: SparkSession, out: str, feeds: dict[str, tuple[DataFrame, list[str]]],
+            start: dict[tuple[str, int], int] | None = None) -> Iterator[tuple[dict[str, DataFrame], Progress]]:
+    """One load of the topics in ``feeds`` (raw records and measures): their new
+    valid rows, and the load as it will be recorded.
+
+    ``start`` has the positions of the first load into ``out``. Each new record
+    is decoded once. Invalid ones go to the load's part of the rejects table; the
+    load is recorded when the body has succeeded.
     """
-    spark = raw.sparkSession
-    if not path_exists(spark, positions):
-        return raw, 1
-    held = read_table(spark, positions, POSITIONS)
-    next_ = held.groupBy("topic", "partition").agg(F.max("next_offset").alias("next_offset"))
-    rows = raw.join(next_, ["topic", "partition"], "left")
-    rows = rows.where(F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset")))
-    return rows.select(*raw.columns), (held.agg(F.max("load_id")).first()[0] or 0) + 1
+    last = progress(spark, out)
+    now = Progress(last.load_id + 1, dict(last.positions if last.load_id else start or {}), last.top_id)
+    new = {topic: D.decode_feed(unread(raw, now.positions), measures) for topic, (raw, measures) in feeds.items()}
+    with persisted(*new.values()):
+        for topic, decoded in new.items():
+            bad = decoded.where(F.col("reason").isNotNull()).select("topic", *SOURCE, "value", "reason")
+            write_parquet(_of_load(bad.dropDuplicates(["topic", *SOURCE]), now), f"{out}/rejects/{topic}", ["load_id"])
+        yield {topic: D.valid_rows(decoded, feeds[topic][1]) for topic, decoded in new.items()}, now
+        for decoded in new.values():
+            now.positions |= next_positions(decoded)
+        record(spark, out, now)
 
 
-def write_positions(records: DataFrame, path: str, load_id: int) -> None:
-    """Record the next offset to read per topic partition, after the data."""
-    pos = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-    write_parquet(pos.withColumn("load_id", F.lit(load_id).cast("bigint")), path, ["load_id"])
+def _of_load(rows: DataFrame, load: Progress) -> DataFrame:
+    return rows.withColumn("load_id", F.lit(load.load_id).cast("bigint"))
 
 
-@contextmanager
-def loading(raw: DataFrame, measures: list[str], out: str):
-    """One load of one topic: its valid rows and its number.
-
-    Each new record is decoded once. Invalid ones go to the load's part of the
-    rejects table; read positions follow when the body has succeeded.
-    """
-    records, load_id = unread(raw, f"{out}/positions")
-    with persisted(D.decode_feed(records, measures)) as (decoded,):
-        bad = decoded.where(F.col("reason").isNotNull()).select("topic", *SOURCE, "value", "reason")
-        rejects = bad.dropDuplicates(["topic", *SOURCE]).withColumn("load_id", F.lit(load_id).cast("bigint"))
-        write_parquet(rejects, f"{out}/rejects", ["load_id"])
-        yield D.valid_rows(decoded, measures), load_id
-        write_positions(decoded, f"{out}/positions", load_id)
-
-
-def in_runs(valid: DataFrame, commits: DataFrame, averaged) -> DataFrame:
+def in_runs(valid: DataFrame, commits: DataFrame, averaged: Callable[..., DataFrame]) -> DataFrame:
     """Valid rows with their run, run-scoped average and storing rank."""
     rows = averaged(R.assign_runs(valid, commits), keys=("run_id", "symbol"))
     return _with_run_rank(rows, commits).withColumn("processed_at", F.localtimestamp())
 
 
+def as_one_run(valid: DataFrame, averaged: Callable[..., DataFrame]) -> DataFrame:
+    """As ``in_runs``, with all rows in one run that has no id yet."""
+    rows = averaged(valid.withColumn("run_id", F.lit(None).cast("string")))
+    return rows.withColumn("_run_rank", F.lit(0)).withColumn("processed_at", F.localtimestamp())
+
+
 def stored_schema(table: str) -> T.StructType:
     """The declared columns of a stored table, then where its rows came from."""
-    kinds = (T.StringType(), T.LongType(), T.IntegerType(), T.LongType())
-    origin = [T.StructField(name, kind) for name, kind in zip(ORIGIN, kinds)]
-    label = [T.StructField("partition_label", T.StringType())] if table == PRICE_TABLE else []
-    return T.StructType([*table_schema(table).fields, *origin, *label])
+    if table == ANALYTICS_TABLE:
+        more = {"load_id": T.LongType(), "event_day": T.DateType()}
+    else:
+        more = ORIGIN | ({"partition_label": T.StringType()} if table == PRICE_TABLE else {})
+    return T.StructType([*table_schema(table).fields, *[T.StructField(name, kind) for name, kind in more.items()]])
+
+
+def loaded(spark: SparkSession, out: str, table: str, load_id: int | None = None) -> DataFrame:
+    """The rows that recorded loads into ``out`` have stored, or one load's."""
+    path, last = f"{out}/{table}", progress(spark, out).load_id
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], stored_schema(table))
+    rows = read_table(spark, path, stored_schema(table)).where(F.col("load_id") <= last)
+    return rows if load_id is None else rows.where(F.col("load_id") == load_id)
+
+
+def store_prices(rows: DataFrame, load: Progress, out: str, grain: str = "hour", own: Column | None = None) -> None:
+    """Append price rows to their partitions; a repeated load, or what ``own``
+    names, replaces its own rows."""
+    numbered = assign_ids(rows, ["_run_rank"], TIME_ORDER, load.load_id << ID_SHIFT)
+    labelled = with_time_partition(_of_load(numbered, load), PRICE_TABLE, grain)
+    own = F.col("load_id") == load.load_id if own is None else own
+    store_rows(conform(labelled, PRICE_TABLE, (*ORIGIN, "partition_label")), f"{out}/{PRICE_TABLE}", "partition_label", own)
+
+
+def store_volumes(rows: DataFrame, load: Progress, out: str) -> None:
+    numbered = _of_load(assign_ids(rows, ["_run_rank"], TIME_ORDER, load.load_id << ID_SHIFT), load)
+    rows = conform(numbered, VOLUME_TABLE, tuple(ORIGIN))
+    write_with_retry(lambda: write_parquet(rows, f"{out}/{VOLUME_TABLE}", ["load_id"]), what="write volumes")
+
+
+def on_days(days: list[dt.date]) -> Column:
+    """Event times on these days, as ranges that a scan can test."""
+    def midnight(day: dt.date) -> dt.datetime:
+        return dt.datetime(day.year, day.month, day.day)
+
+    ranges: list[list[dt.datetime]] = []
+    for day in sorted(days):
+        if ranges and ranges[-1][1] == midnight(day):
+            ranges[-1][1] += dt.timedelta(days=1)
+        else:
+            ranges.append([midnight(day), midnight(day) + dt.timedelta(days=1)])
+    return any_of([(F.col("timestamp") >= wall_time(a)) & (F.col("timestamp") < wall_time(b)) for a, b in ranges])
+
+
+def held_keys(stored: DataFrame, out: str, days: list[dt.date], load_id: int) -> DataFrame:
+    """Analytics keys stored before this load, among those on the given days."""
+    keys, path = stored.where(on_days(days)).select(*A.ANALYTICS_KEY), f"{out}/{ANALYTICS_TABLE}"
+    if not path_exists(stored.sparkSession, path):
+        return keys
+    table = read_table(stored.sparkSession, path, stored_schema(ANALYTICS_TABLE))
+    earlier = table.where(F.col("event_day").isin(days) & (F.col("load_id") < load_id))
+    return keys.unionByName(earlier.select(*A.ANALYTICS_KEY))
+
+
+def store_analytics(pairs: DataFrame, stored: DataFrame, load: Progress, out: str) -> None:
+    """Append one row per key that neither ``stored`` nor the table holds.
 
+    Per key the first pair counts (earliest run, then price record, then
+    volume record); the others go to the rejects with a reason.
+    """
+    if load.top_id is None:
+        load.top_id = max_id(stored)
+    with persisted(pairs.withColumn("event_day", F.col("timestamp").cast("date"))) as (pairs,):
+        held = held_keys(stored, out, values_of(pairs, "event_day"), load.load_id)
+        first, rest = A.first_pair_per_key(pairs, ["_run_rank", *A.PAIR_KEY])
+        fresh = first.join(held, A.ANALYTICS_KEY, "left_anti").withColumn("processed_at", F.localtimestamp())
+        known = first.join(held, A.ANALYTICS_KEY, "left_semi").withColumn("reason", F.lit("already stored"))
+        dropped = rest.withColumn("reason", F.lit("repeated key")).unionByName(known).drop("_run_rank", "event_day")
+        write_parquet(_of_load(dropped, load), f"{out}/rejects/{ANALYTICS_TABLE}", ["load_id"])
+        above = load.top_id + (load.load_id << ID_SHIFT)
+        numbered = _of_load(assign_ids(fresh, ["_run_rank"], ["timestamp", *A.PAIR_KEY], above), load)
+        rows = conform(numbered, ANALYTICS_TABLE, ("load_id", "event_day"))
+        write_with_retry(
+            lambda: write_parquet(rows, f"{out}/{ANALYTICS_TABLE}", ["event_day", "load_id"]), what="write analytics"
+        )
 
-def top_id(spark: SparkSession, path: str, table: str) -> int:
-    return max_id(read_table(spark, path, stored_schema(table))) if path_exists(spark, path) else 0
 
+def _to_database(spark: SparkSession, jdbc: dict | None, out: str, table: str, load: Progress) -> None:
+    if jdbc:
+        rows = read_table(spark, f"{out}/{table}", stored_schema(table)).where(F.col("load_id") == load.load_id)
+        jdbc_append(rows.select(*COLUMNS[table]), jdbc["url"], table, {k: v for k, v in jdbc.items() if k != "url"})
 
-def store(rows: DataFrame, load_id: int, path: str, table: str, grain: str = "hour", run_id: str | None = None) -> None:
-    """Append a load's rows (with ``run_id`` only that run's) under ids above
-    every stored one. A repeated load or run adds only what the table lacks."""
-    spark = rows.sparkSession
-    numbered = assign_ids(rows, ["_run_rank"], TIME_ORDER, top_id(spark, path, table))
-    numbered = numbered.withColumn("load_id", F.lit(load_id).cast("bigint"))
-    if table == PRICE_TABLE:
-        numbered = with_time_partition(numbered, table, grain)
-    labels = ("partition_label",) if table == PRICE_TABLE else ()
-    same = F.col("load_id") == load_id if run_id is None else F.col("run_id") == run_id
-    append_missing(conform(numbered, table, (*ORIGIN, *labels)), path, SOURCE, same, labels)
 
+def price_feed(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, list[str]]]:
+    return {PRICE_TOPIC: (I.raw_prices(spark, data_dir), D.PRICE_MEASURES)}
 
-def _to_database(spark: SparkSession, jdbc: dict | None, path: str, table: str, columns: list[str], load_id: int) -> None:
-    if jdbc:
-        rows = read_table(spark, path, stored_schema(table)).where(F.col("load_id") == load_id).select(*columns)
-        jdbc_append(rows, jdbc["url"], table, {k: v for k, v in jdbc.items() if k != "url"})
+
+def volume_feed(spark: SparkSession, data_dir: str) -> dict[str, tuple[DataFrame, list[str]]]:
+    return {VOLUME_TOPIC: (I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES)}
 
 
 def load_prices(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None,
@@ -137,89 +207,84 @@ def load_prices(spark: SparkSession, data_dir: str, out: str | None = None, jdbc
     table ``stock_prices``. Returns the whole table.
     """
     out = out or job_dir(spark, "prices")
-    path = f"{out}/{PRICE_TABLE}"
-    with loading(I.raw_prices(spark, data_dir), D.PRICE_MEASURES, out) as (valid, load_id):
-        store(in_runs(valid, I.commits(spark, data_dir), AV.with_price_avg), load_id, path, PRICE_TABLE, grain)
-        _to_database(spark, jdbc, path, PRICE_TABLE, PRICE_COLUMNS, load_id)
-    return read_table(spark, path, stored_schema(PRICE_TABLE)).select(*PRICE_COLUMNS)
+    with loading(spark, out, price_feed(spark, data_dir)) as (valid, load):
+        store_prices(in_runs(valid[PRICE_TOPIC], I.commits(spark, data_dir), AV.with_price_avg), load, out, grain)
+        _to_database(spark, jdbc, out, PRICE_TABLE, load)
+    return loaded(spark, out, PRICE_TABLE).select(*PRICE_COLUMNS)
 
 
 def load_volumes(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None) -> DataFrame:
-    """Load the new records of the volume topic into the (unpartitioned)
-    volume table, run by run; otherwise as ``load_prices``."""
+    """Load the new records of the volume topic into the volume table, run by
+    run; otherwise as ``load_prices``. The table has a part for each load."""
     out = out or job_dir(spark, "volumes")
-    path = f"{out}/{VOLUME_TABLE}"
-    with loading(I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES, out) as (valid, load_id):
-        store(in_runs(valid, I.commits(spark, data_dir), AV.with_volume_avg), load_id, path, VOLUME_TABLE)
-        _to_database(spark, jdbc, path, VOLUME_TABLE, VOLUME_COLUMNS, load_id)
-    return read_table(spark, path, stored_schema(VOLUME_TABLE)).select(*VOLUME_COLUMNS)
-
-
-def store_analytics(pairs: DataFrame, stored: DataFrame, path: str, rejects: str, load_id: int) -> None:
-    """Append one row per key that neither ``stored`` nor the table holds.
-
-    Per key the first pair counts (earliest run, then price record, then
-    volume record); the others go to the rejects with a reason.
-    """
-    spark = pairs.sparkSession
-    schema = table_schema(ANALYTICS_TABLE)
-    held = stored.select("id", *A.ANALYTICS_KEY)
-    if path_exists(spark, path):
-        held = held.unionByName(read_table(spark, path, schema).select("id", *A.ANALYTICS_KEY))
-    with persisted(pairs) as (pairs,):
-        first, rest = A.first_pair_per_key(pairs, ["_run_rank", *A.PAIR_KEY])
-        fresh = first.join(held, A.ANALYTICS_KEY, "left_anti").withColumn("processed_at", F.localtimestamp())
-        known = first.join(held, A.ANALYTICS_KEY, "left_semi").withColumn("reason", F.lit("already stored"))
-        dropped = rest.withColumn("reason", F.lit("repeated key")).unionByName(known).drop("_run_rank")
-        write_parquet(dropped.withColumn("load_id", F.lit(load_id).cast("bigint")), rejects, ["load_id"])
-        rows = conform(assign_ids(fresh, ["_run_rank"], ["timestamp", *A.PAIR_KEY], max_id(held)), ANALYTICS_TABLE)
-        append_missing(rows, path, A.ANALYTICS_KEY, F.lit(True))
+    with loading(spark, out, volume_feed(spark, data_dir)) as (valid, load):
+        store_volumes(in_runs(valid[VOLUME_TOPIC], I.commits(spark, data_dir), AV.with_volume_avg), load, out)
+        _to_database(spark, jdbc, out, VOLUME_TABLE, load)
+    return loaded(spark, out, VOLUME_TABLE).select(*VOLUME_COLUMNS)
 
 
 def load_analytics(spark: SparkSession, data_dir: str, out: str | None = None, jdbc: dict | None = None) -> DataFrame:
     """Append the joined pairs of new runs to the analytics table, one row per
     key. With ``jdbc`` the database table ``stock_analytics_data`` gets the new
     rows too. Returns the rows that loads into ``out`` have added."""
-    out = out or job_dir(spark, "analytics")
-    path, commits = f"{out}/{ANALYTICS_TABLE}", I.commits(spark, data_dir)
-    stored = I.stored_analytics(spark, data_dir)
-    before = max(max_id(stored), max_id(read_table(spark, path)) if path_exists(spark, path) else 0)
-    with (
-        loading(I.raw_prices(spark, data_dir), D.PRICE_MEASURES, f"{out}/price_feed") as (prices, load_id),
-        loading(I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES, f"{out}/volume_feed") as (volumes, _),
-    ):
-        pairs = pairs_of_runs(in_runs(prices, commits, AV.with_price_avg), in_runs(volumes, commits, AV.with_volume_avg))
-        store_analytics(_with_run_rank(pairs, commits), stored, path, f"{out}/rejects", load_id)
-        table = read_table(spark, path, table_schema(ANALYTICS_TABLE)).select(*ANALYTICS_COLUMNS)
-        if jdbc:
-            new = table.where(F.col("id") > before)
-            jdbc_append(new, jdbc["url"], ANALYTICS_TABLE, {k: v for k, v in jdbc.items() if k != "url"})
-    return table
+    out, commits = out or job_dir(spark, "analytics"), I.commits(spark, data_dir)
+    with loading(spark, out, price_feed(spark, data_dir) | volume_feed(spark, data_dir)) as (valid, load):
+        pairs = pairs_of_runs(in_runs(valid[PRICE_TOPIC], commits, AV.with_price_avg),
+                              in_runs(valid[VOLUME_TOPIC], commits, AV.with_volume_avg))
+        store_analytics(_with_run_rank(pairs, commits), I.stored_analytics(spark, data_dir), load, out)
+        _to_database(spark, jdbc, out, ANALYTICS_TABLE, load)
+    return loaded(spark, out, ANALYTICS_TABLE).select(*ANALYTICS_COLUMNS)
 
 
 def load_all_tables(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """One run that fills the price, volume and analytics tables together,
     from one read of each topic. Returns each table's row count."""
-    out = out or job_dir(spark, "load_all")
-    commits = I.commits(spark, data_dir)
+    out, commits = out or job_dir(spark, "load_all"), I.commits(spark, data_dir)
     with (
-        loading(I.raw_prices(spark, data_dir), D.PRICE_MEASURES, f"{out}/prices") as (prices, load_id),
-        loading(I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES, f"{out}/volumes") as (volumes, volume_load),
-        persisted(in_runs(prices, commits, AV.with_price_avg), in_runs(volumes, commits, AV.with_volume_avg)) as (p, v),
+        loading(spark, out, price_feed(spark, data_dir) | volume_feed(spark, data_dir)) as (valid, load),
+        persisted(in_runs(valid[PRICE_TOPIC], commits, AV.with_price_avg),
+                  in_runs(valid[VOLUME_TOPIC], commits, AV.with_volume_avg)) as (prices, volumes),
     ):
-        store(p, load_id, f"{out}/prices/{PRICE_TABLE}", PRICE_TABLE)
-        store(v, volume_load, f"{out}/volumes/{VOLUME_TABLE}", VOLUME_TABLE)
-        store_analytics(_with_run_rank(pairs_of_runs(p, v), commits), I.stored_analytics(spark, data_dir),
-                        f"{out}/analytics/{ANALYTICS_TABLE}", f"{out}/analytics/rejects", load_id)
-    paths = {PRICE_TABLE: "prices", VOLUME_TABLE: "volumes", ANALYTICS_TABLE: "analytics"}
+        store_prices(prices, load, out)
+        store_volumes(volumes, load, out)
+        pairs = _with_run_rank(pairs_of_runs(prices, volumes), commits)
+        store_analytics(pairs, I.stored_analytics(spark, data_dir), load, out)
     counts = [
-        read_table(spark, f"{out}/{folder}/{table}", table_schema(table)).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(table).alias("table"), "rows")
-        for table, folder in paths.items()
+        loaded(spark, out, table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows")
+        for table in COLUMNS
     ]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
+def load_new_records(spark: SparkSession, data_dir: str, out: str | None = None,
+                     hook: Callable[[str], None] = lambda written: None) -> DataFrame:
+    """Load what came since the last load as one run, into all three tables.
+
+    The first load into ``out`` starts at the positions that the loaders
+    committed, or at a partition's first record. The rows of all tables and the
+    new positions become visible together; a load that was cut off anywhere
+    stores no row twice when it runs again. ``hook`` is called with each table's
+    name after its write. Returns the analytics rows that this load added.
+    """
+    out = out or job_dir(spark, "new_records")
+    committed = R.restart_points(I.commits(spark, data_dir)).collect()  # one row a topic partition
+    start = {(r.topic, r.partition): r.committed_offset for r in committed}
+    feeds = price_feed(spark, data_dir) | volume_feed(spark, data_dir)
+    with (
+        loading(spark, out, feeds, start) as (valid, load),
+        persisted(as_one_run(valid[PRICE_TOPIC], AV.with_price_avg),
+                  as_one_run(valid[VOLUME_TOPIC], AV.with_volume_avg)) as (prices, volumes),
+    ):
+        store_prices(prices, load, out)
+        hook(PRICE_TABLE)
+        store_volumes(volumes, load, out)
+        hook(VOLUME_TABLE)
+        pairs = pairs_of_runs(prices, volumes).withColumn("_run_rank", F.lit(0))
+        store_analytics(pairs, I.stored_analytics(spark, data_dir), load, out)
+        hook(ANALYTICS_TABLE)
+    return loaded(spark, out, ANALYTICS_TABLE, load.load_id).select(*ANALYTICS_COLUMNS)
+
+
 def busiest_run(spark: SparkSession, data_dir: str) -> str:
     """The run that consumed the most price records (ties: smaller run_id)."""
     recs = R.assign_runs(I.raw_prices(spark, data_dir).select("topic", "partition", "offset").distinct(),
@@ -236,20 +301,23 @@ def busiest_run(spark: SparkSession, data_dir: str) -> str:
 def replay_failed_run(spark: SparkSession, data_dir: str, run_id: str | None = None, out: str | None = None) -> DataFrame:
     """Write one run's price rows, then again as after a failed write.
 
-    Works on the price table in ``out``; only the run's own records are
-    decoded. What the table already holds of the run stays, what it lacks is
-    added, and other runs are not touched. Returns the run's rows.
+    Works on the price table in ``out``. Only the offsets that the run read are
+    scanned. What the table holds of the run is replaced, whatever became of it,
+    and keeps its ids; rows of other runs stay. Returns the run's rows.
     """
-    out = out or job_dir(spark, "replay")
-    path, run_id = f"{out}/{PRICE_TABLE}", run_id or busiest_run(spark, data_dir)
+    out, run_id = out or job_dir(spark, "replay"), run_id or busiest_run(spark, data_dir)
     commits = I.commits(spark, data_dir)
-    raw = R.assign_runs(I.raw_prices(spark, data_dir), commits).where(F.col("run_id") == run_id)
-    valid = D.decode_prices(raw.drop("run_id", "run_at"))
-    with persisted(in_runs(valid, commits, AV.with_price_avg)) as (rows,):
+    spans = R.run_intervals(commits).where((F.col("topic") == PRICE_TOPIC) & (F.col("run_id") == run_id)).collect()
+    raw = I.raw_prices(spark, data_dir).where(any_of([
+        (F.col("partition") == s.partition) & F.col("offset").between(s.lo, s.hi - 1) for s in spans
+    ]))
+    last = progress(spark, out)
+    load = Progress(last.load_id + 1, last.positions, last.top_id)
+    with persisted(in_runs(D.decode_prices(raw), commits, AV.with_price_avg)) as (rows,):
         for _ in range(2):
-            store(rows, 0, path, PRICE_TABLE, run_id=run_id)
-    table = read_table(spark, path, stored_schema(PRICE_TABLE))
-    return table.filter(F.col("run_id") == run_id).select(*PRICE_COLUMNS, "run_id")
+            store_prices(rows, load, out, own=F.col("run_id") == run_id)
+    record(spark, out, load)
+    return loaded(spark, out, PRICE_TABLE).where(F.col("run_id") == run_id).select(*PRICE_COLUMNS, "run_id")
 
 
 # Hour range rebuilt by default: the day of the loaders' stop.
@@ -271,16 +339,19 @@ def backfill_hours(
     are averaged as one batch. Returns the rebuilt rows.
     """
     out = out or job_dir(spark, "backfill")
-    path = f"{out}/{PRICE_TABLE}"
+    last = progress(spark, out)
+    load = Progress(last.load_id + 1, last.positions, last.top_id)
     within = (F.col("timestamp") >= wall_time(start)) & (F.col("timestamp") < wall_time(end))
     rows = AV.with_price_avg(I.prices(spark, data_dir).where(within)).withColumn("processed_at", F.localtimestamp())
-    rows = R.assign_runs(rows, I.commits(spark, data_dir)).withColumn("load_id", F.lit(0).cast("bigint"))
+    rows = _of_load(R.assign_runs(rows, I.commits(spark, data_dir)), load)
     hour = period_start(F.col("timestamp"), "hour")
-    numbered = assign_ids(rows.withColumn("_hour", hour), ["_hour"], TIME_ORDER, top_id(spark, path, PRICE_TABLE))
+    numbered = assign_ids(rows.withColumn("_hour", hour), ["_hour"], TIME_ORDER, load.load_id << ID_SHIFT)
     labelled = conform(with_time_partition(numbered, PRICE_TABLE, "hour"), PRICE_TABLE, (*ORIGIN, "partition_label"))
-    # Ids build on the table's largest, read once above, so a retry writes the same rows.
+    path = f"{out}/{PRICE_TABLE}"
+    finish_replacing(spark, path, "partition_label")
     write_with_retry(lambda: write_parquet(labelled, path, ["partition_label"]), what=f"rebuild hours of {path}")
-    return read_table(spark, path, stored_schema(PRICE_TABLE)).where(within).select(*PRICE_COLUMNS)
+    record(spark, out, load)
+    return loaded(spark, out, PRICE_TABLE).where(within).select(*PRICE_COLUMNS)
 
 
 def write_prices_by(spark: SparkSession, data_dir: str, grain: str, out: str | None = None) -> DataFrame:
@@ -288,7 +359,7 @@ def write_prices_by(spark: SparkSession, data_dir: str, grain: str, out: str | N
     partitions the table holds."""
     out = out or job_dir(spark, f"prices_{grain}")
     load_prices(spark, data_dir, out, grain=grain)
-    table = read_table(spark, f"{out}/{PRICE_TABLE}", stored_schema(PRICE_TABLE))
+    table = loaded(spark, out, PRICE_TABLE)
     start = period_start(F.col("timestamp"), grain)
     agg = table.groupBy("partition_label").agg(F.min(start).alias("_s"), F.count(F.lit(1)).alias("rows"))
     name = {"day": "day", "month": "month", "hour": "hour"}[grain]

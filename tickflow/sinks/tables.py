@@ -1,14 +1,17 @@
 """Writing and reading the output tables.
 
-A load appends its rows and never touches rows stored earlier. Stored rows
-keep their source record (``partition``, ``offset``) and load, so an append
-that is repeated after a failure adds only what is missing. Rebuilding a
-period replaces its partitions and no others.
+A load appends its rows and never touches rows stored earlier. Stored rows name
+their load and source record (``partition``, ``offset``), so a write that is
+repeated after a failure replaces what the first attempt left. Where rows of a
+partition must go while others stay, the partition's new content is written
+beside the table first, and only then takes its place; a table has one writer
+at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +20,7 @@ from pyspark.sql import types as T
 
 from tickflow.constants import INSERT_CHUNK_ROWS, WRITE_ATTEMPTS
 from tickflow.functions.times import partition_label, period_start
+from tickflow.session import saved
 
 log = logging.getLogger(__name__)
 
@@ -72,18 +76,114 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None
     return reader.parquet(path)
 
 
-def append_missing(rows: DataFrame, path: str, key: Sequence[str], among: Column, partition_by: Sequence[str] = ()) -> None:
-    """Append the rows whose ``key`` the table lacks, among its rows that
-    meet a condition. Repeating it, also after a failure halfway, adds nothing
-    twice."""
+def values_of(rows: DataFrame, col: str) -> list:
+    """The different values of a partition column: as many as there are hours,
+    days or months in the data, however many rows there are."""
+    return [r[0] for r in rows.select(col).distinct().collect()]
+
+
+def _folder(spark: SparkSession, path: str):
+    """A path and its file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _move_in(spark: SparkSession, staged: str, path: str, label: str) -> None:
+    """Give the table's partitions the content staged for them. Safe to repeat."""
+    rows = spark.read.parquet(staged)
+    if _FILE not in rows.columns:
+        write_parquet(rows, path, [label])
+        return
+    # One task, and so one file, for each of a partition's files.
+    writer = rows.repartition(label, _FILE).drop(_FILE).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(label).parquet(path)
+
+
+# Optional column of replaced rows: the number of the file within the partition.
+_FILE = "_file"
+
+
+def finish_replacing(spark: SparkSession, path: str, label: str) -> None:
+    """Complete replacements that were staged in full but cut off before they
+    had taken their place. Every write that goes on from the table's content
+    calls this first."""
+    root, fs = _folder(spark, f"{path}_staged")
+    for found in (fs.listStatus(root) if fs.exists(root) else []):
+        staged = found.getPath().toString()
+        done, _ = _folder(spark, f"{staged}/_MOVED")
+        if path_exists(spark, f"{staged}/_SUCCESS") and not fs.exists(done):
+            _move_in(spark, staged, path, label)
+            fs.create(done).close()
+
+
+def replace_partitions(rows: DataFrame, path: str, label: str) -> None:
+    """Replace the partitions that ``rows`` fall in. The rows may come from the
+    table itself. A failure leaves the old content or, once the new one is
+    complete, lets the next write or ``finish_replacing`` put it in place."""
+    spark = rows.sparkSession
+    staged = f"{path}_staged/{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    _move_in(spark, staged, path, label)
+    folder, fs = _folder(spark, staged)
+    fs.delete(folder, True)  # made above
+
+
+def store_rows(rows: DataFrame, path: str, label: str, own: Column) -> None:
+    """Append rows to a table partitioned by ``label``.
+
+    ``own`` tells rows of the same load or run. Where the table has any in these
+    partitions, left by a failed or an earlier write, the new rows replace them,
+    under the ids that their source records had. Other rows stay as they are.
+    """
+    spark = rows.sparkSession
+
     def write() -> None:
-        spark, new = rows.sparkSession, rows
         if path_exists(spark, path):
-            held = read_table(spark, path, rows.schema).where(among).select(*key)
-            new = rows.join(held, list(key), "left_anti").select(*rows.columns)
-        write_parquet(new, path, partition_by, "append")
-
-    write_with_retry(write, what=f"append to {path}")
+            finish_replacing(spark, path, label)
+            touched = read_table(spark, path, rows.schema).where(F.col(label).isin(values_of(rows, label)))
+            mine = touched.where(own)
+            if not mine.isEmpty():
+                source = ["partition", "offset"]
+                ids = mine.groupBy(*source).agg(F.min("id").alias("_id"))
+                kept = rows.join(ids, source, "left").withColumn("id", F.coalesce("_id", "id")).select(*rows.columns)
+                others = touched.where(~F.coalesce(own, F.lit(False))).select(*rows.columns)
+                replace_partitions(others.unionByName(kept), path, label)
+                return
+        write_parquet(rows, path, [label], "append")
+
+    write_with_retry(write, what=f"write to {path}")
+
+
+def compact(spark: SparkSession, path: str, label: str, target_bytes: int) -> DataFrame:
+    """Rewrite each partition whose rows fit in fewer files of ``target_bytes``.
+
+    Returns ``label, rows, files, bytes`` of every partition as it was before.
+    Rows stay as they are. Packed files may turn out smaller than the small
+    ones promised, so the table is looked at again until nothing is left to do.
+    """
+    finish_replacing(spark, path, label)
+    before = layout = file_layout(spark, path, label)
+    while True:
+        wanted = F.greatest(F.ceil(F.col("bytes") / target_bytes), F.lit(1)).alias("wanted")
+        loose = layout.select(F.col(label), "files", wanted).where("wanted < files").select(label, "wanted")
+        if loose.isEmpty():
+            return before
+        labels = values_of(loose, label)
+        rows = read_table(spark, path).where(F.col(label).isin(labels)).join(loose, label)
+        numbered = rows.withColumn(_FILE, F.pmod(F.xxhash64("id"), F.col("wanted"))).drop("wanted")
+        replace_partitions(numbered, path, label)
+        layout = file_layout(spark, path, label)
+
+
+def file_layout(spark: SparkSession, path: str, label: str) -> DataFrame:
+    """Rows, files and bytes of each partition of a table, as they are now."""
+    table = read_table(spark, path)
+    files = table.groupBy(label, "_metadata.file_path").agg(
+        F.count("*").alias("rows"), F.max("_metadata.file_size").alias("bytes")
+    )
+    return saved(files.groupBy(label).agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("bytes").alias("bytes")
+    ))
 
 
 def jdbc_append(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
