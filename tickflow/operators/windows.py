@@ -76,8 +76,8 @@ def with_context(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pre
     return rows.withColumn(_CTX, F.lit(False)).unionByName(context.withColumn(_CTX, F.lit(True)))
 
 
-def _framed(df: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int, out: str,
-            value: Callable, slices: int | None) -> DataFrame:
+def framed(df: DataFrame, keys: Sequence[str], order: Sequence[str], preceding: int, out: str,
+            value: Callable, slices: int | None = None) -> DataFrame:
     """``out``: ``value`` of a window that reaches ``preceding`` rows back."""
     rows = sliced(df, keys, order, slices)
     if preceding:
@@ -96,13 +96,13 @@ def moving_average(df: DataFrame, keys: Sequence[str], order: Sequence[str], val
     is null when every value in the frame is null.
     """
     back = rows - 1
-    return _framed(df, keys, order, back, out, lambda w: F.avg(value).over(w.rowsBetween(-back, 0)), slices)
+    return framed(df, keys, order, back, out, lambda w: F.avg(value).over(w.rowsBetween(-back, 0)), slices)
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str,
                    slices: int | None = None) -> DataFrame:
     """The value of the row just before this one per key, null on the first."""
-    return _framed(df, keys, order, 1, out, lambda w: F.lag(value).over(w), slices)
+    return framed(df, keys, order, 1, out, lambda w: F.lag(value).over(w), slices)
 
 
 def _with_earlier(rows: DataFrame, keys: Sequence[str], totals: dict[str, tuple[Callable, Column]]) -> DataFrame:

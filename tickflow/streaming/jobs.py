@@ -2,8 +2,7 @@
 
 Every job keeps its read positions in a checkpoint folder, so a stopped or
 failed query resumes where it left off. Jobs write each micro-batch under its
-own ``batch_id`` partition with dynamic overwrite, so a replayed micro-batch
-replaces its own output. (The watermarked join uses the file sink, which
+own ``batch_id``, so a replayed micro-batch replaces its own output. (The watermarked join uses the file sink, which
 commits files per micro-batch.)
 
 Records captured twice are dropped however late the copy comes, without
@@ -21,12 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.constants import ANALYTICS_TABLE, MOVING_AVG_ROWS, PRICE_TABLE, PRICE_TOPIC, RUN_INTERVAL, VOLUME_TOPIC
-from tickflow.functions.times import day_start, utc_micros
+from tickflow.functions.times import day_start
 from tickflow.operators import analytics as A
 from tickflow.operators import decode as D
 from tickflow.operators import windows as W
 from tickflow.operators.keys import assign_ids
-from tickflow.sinks.tables import path_exists, read_table, with_time_partition, write_parquet
+from tickflow.schemas import conform
+from tickflow.sinks.tables import path_exists, read_table, store_rows, values_of, with_time_partition, write_parquet
 from tickflow.sources.feeds import RECORD_KEY
 from tickflow.streaming.sources import start
 
@@ -59,9 +59,8 @@ def unseen(batch: DataFrame, batch_id: int, out: str, spark: SparkSession, key:
     keys = rows.select(*key, "_day").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     seen = f"{out}/_seen"
     if path_exists(spark, seen):
-        first, last = rows.agg(F.min("_day"), F.max("_day")).first()
         earlier = read_table(spark, seen, keys.schema).where(
-            F.col("_day").between(F.lit(first), F.lit(last)) & (F.col("batch_id") < batch_id)
+            F.col("_day").isin(values_of(rows, "_day")) & (F.col("batch_id") < batch_id)
         )
         rows = rows.join(earlier, _same(rows, earlier, [*key, "_day"]), "left_anti")
     write_parquet(keys, seen, ["_day", "batch_id"])
@@ -79,7 +78,7 @@ def drop_staging(spark: SparkSession, out: str, batch_id: int) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _each_once(rows: DataFrame, work: BatchWork, out: str, checkpoint: str, trigger: str | None,
+def each_once(rows: DataFrame, work: BatchWork, out: str, checkpoint: str, trigger: str | None,
                key: Sequence[str] = RECORD_KEY, micros: Column | None = None):
     """Start a stream that hands ``work`` the new rows of each micro-batch."""
     spark = rows.sparkSession
@@ -99,7 +98,7 @@ def land_raw(records: DataFrame, out: str, checkpoint: str, trigger: str | None
         rows = rows.withColumn("broker_day", _day(F.unix_micros("broker_ts"))).withColumn("batch_id", F.lit(batch_id))
         write_parquet(rows, f"{out}/raw", ["topic", "broker_day", "batch_id"])
 
-    return _each_once(records, land, out, checkpoint, trigger)
+    return each_once(records, land, out, checkpoint, trigger)
 
 
 def _price_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | None) -> None:
@@ -110,12 +109,11 @@ def _price_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | No
         rows = D.valid_rows(decoded, D.PRICE_MEASURES, dedupe=False)
         rows = W.moving_average(rows, ["symbol"], TICK_ORDER, "price", "price_moving_avg", MOVING_AVG_ROWS)
         rows = assign_ids(rows.withColumn("processed_at", F.localtimestamp()), [], TICK_ORDER, batch_id << ID_SHIFT)
-        rows = with_time_partition(rows, PRICE_TABLE, "hour").withColumn("batch_id", F.lit(batch_id))
+        rows = with_time_partition(rows, PRICE_TABLE, "hour").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         if hook:
             hook(batch_id)
-        cols = ["id", "symbol", "price", "open_price", "high_price", "low_price", "timestamp", "processed_at",
-                "price_moving_avg", "partition_label", "batch_id"]
-        write_parquet(rows.select(*cols), f"{out}/{PRICE_TABLE}", ["partition_label", "batch_id"])
+        rows = conform(rows, PRICE_TABLE, ("partition", "offset", "batch_id", "partition_label"))
+        store_rows(rows, f"{out}/{PRICE_TABLE}", "partition_label", F.col("batch_id") == batch_id)
     finally:
         decoded.unpersist()
 
@@ -123,7 +121,7 @@ def _price_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | No
 def load_prices(records: DataFrame, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL,
                 hook: BatchHook | None = None):
     """Decode, reject, average per micro-batch and write the hourly price table."""
-    return _each_once(records, lambda b, i: _price_batch(b, i, out, hook), out, checkpoint, trigger)
+    return each_once(records, lambda b, i: _price_batch(b, i, out, hook), out, checkpoint, trigger)
 
 
 def _volume_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | None) -> None:
@@ -145,7 +143,7 @@ def _volume_batch(batch: DataFrame, batch_id: int, out: str, hook: BatchHook | N
 def load_volumes(records: DataFrame, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL,
                  hook: BatchHook | None = None):
     """Decode, reject, average per micro-batch and append the volume table."""
-    return _each_once(records, lambda b, i: _volume_batch(b, i, out, hook), out, checkpoint, trigger)
+    return each_once(records, lambda b, i: _volume_batch(b, i, out, hook), out, checkpoint, trigger)
 
 
 ANALYTICS_COLUMNS = [
@@ -197,7 +195,7 @@ def load_analytics(records: DataFrame, stored_path: str, out: str, checkpoint: s
     skipped."""
     spark = records.sparkSession
     stored_top = spark.read.parquet(stored_path).agg(F.max("id")).first()[0] or 0
-    return _each_once(records, lambda b, i: _analytics_batch(b, i, stored_path, out, stored_top), out, checkpoint, trigger)
+    return each_once(records, lambda b, i: _analytics_batch(b, i, stored_path, out, stored_top), out, checkpoint, trigger)
 
 
 def join_watermarked(prices: DataFrame, volumes: DataFrame, out: str, checkpoint: str,
@@ -277,28 +275,36 @@ def continuous_average(records: DataFrame, out: str, checkpoint: str, rows_n: in
     A replayed micro-batch reads the same earlier table and rewrites its own
     output.
     """
-    return _each_once(records, lambda b, i: _carry_batch(b, i, out, rows_n), out, checkpoint, trigger)
+    return each_once(records, lambda b, i: _carry_batch(b, i, out, rows_n), out, checkpoint, trigger)
+
+
+# Keeps streaming state on the executors' disks, so that it need not fit in memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def high_low(ticks: DataFrame, out: str, checkpoint: str, trigger: str | None = None):
-    """Last, highest and lowest price and tick count per symbol, kept across
-    micro-batches and restarts. Each tick_id counts once.
+    """Last, highest and lowest price and tick count per symbol, for the life of
+    the stream. Each tick_id counts once.
 
-    Every micro-batch stores the whole summary, one row per symbol, made from
-    the one before it and its own ticks.
+    The figures and the ids seen are Spark's streaming state, in the checkpoint.
+    Each micro-batch writes all symbols' figures over those of the one before
+    the last, so a reader finds a whole table and disk use does not grow.
     """
-    def update(new: DataFrame, batch_id: int) -> None:
-        table = f"{out}/summary"
-        rows = new.select(
-            "symbol", F.struct("ts", "tick_id", "price").alias("last"), F.col("price").alias("high_price"),
-            F.col("price").alias("low_price"), F.lit(1).cast("bigint").alias("ticks"),
-        )
-        if batch_id:
-            rows = rows.union(new.sparkSession.read.parquet(f"{table}/batch_id={batch_id - 1}"))
-        rows.groupBy("symbol").agg(
-            F.max("last").alias("last"), F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"), F.sum("ticks").alias("ticks"),
-        ).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    priced = ticks.where(F.col("price").isNotNull())
-    return _each_once(priced, update, out, checkpoint, trigger, ["tick_id"], utc_micros(F.col("ts")))
+    spark = ticks.sparkSession
+    once = ticks.where(F.col("price").isNotNull()).dropDuplicates(["tick_id"])
+    figures = once.groupBy("symbol").agg(
+        F.max(F.struct("ts", "tick_id", "price")).alias("last"), F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"), F.count("*").alias("ticks"),
+    )
+
+    def publish(rows: DataFrame, batch_id: int) -> None:
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/summary/turn={batch_id % 2}")
+
+    writer = figures.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        return start(writer, trigger)
+    finally:
+        spark.conf.set(setting, before)
