@@ -2,6 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from tickflow.plans import inputs as I
 from tickflow.plans import runs as RP
 
@@ -64,7 +66,7 @@ def test_outages_find_the_long_stop(spark, sf001):
 def test_bounded_batches_cover_decodable_records(spark, sf001):
     from tickflow.operators import decode as D
 
-    got = RP.bounded_batches(spark, sf001, max_messages=50).toPandas()
+    got = RP.bounded_batches(spark, sf001, max_messages=50, max_seconds=1e9).toPandas()
     assert (got.messages <= 50).all() and (got.messages > 0).all()
     raw = I.raw_both(spark, sf001).dropDuplicates(["topic", "partition", "offset"])
     decodable = D.decode_feed(raw, []).filter("is_object").count()
@@ -90,3 +92,26 @@ def test_batch_scope_drift_matches_pandas(spark, sf0001):
     want = m.groupby("run_id", dropna=False).agg(rows=("offset", "size"), changed=("changed", "sum"))
     assert len(got) == len(want)
     assert got.rows.sum() == want.rows.sum() and got.changed.sum() == want.changed.sum()
+
+
+def test_batches_with_both_limits_equal_a_loop(spark):
+    import datetime as dt
+    import random
+
+    from tickflow.operators.batches import cut
+
+    # Made-up arrivals: bursts, pauses, ties and times exactly at the limit.
+    rng, rows, want = random.Random(6), [], []
+    for run, gaps in (("a", [0, 1, 100]), ("b", [0]), (None, [1_000, 2_500, 5_000, 5_001, 9_000]), ("c", [1, 4_999])):
+        at, batches = 0, []
+        for i in range(400):
+            rows.append((run, i, dt.datetime(2026, 3, 2) + dt.timedelta(milliseconds=at), "x"))
+            if not batches or len(batches[-1]) == 20 or at - batches[-1][0] >= 5_000:
+                batches.append([])
+            batches[-1].append(at)
+            at += rng.choice(gaps)
+        want += [(run, n, len(b), (b[-1] - b[0]) * 1_000) for n, b in enumerate(batches)]
+    table = spark.createDataFrame(rows, "run_id string, offset long, broker_ts timestamp, pos string")
+    got = cut(table, ["run_id"], ["broker_ts", "offset"], 20, 5.0)
+    spans = got.select("run_id", "batch", "messages", F.unix_micros("last_broker_ts") - F.unix_micros("first_broker_ts"))
+    assert sorted(map(str, map(tuple, spans.collect()))) == sorted(map(str, want))

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.constants import BATCH_MAX_MESSAGES
+from tickflow.constants import BATCH_MAX_MESSAGES, BATCH_MAX_SECONDS
 from tickflow.operators import decode as D
 from tickflow.operators import runs as R
-from tickflow.operators import windows as W
+from tickflow.operators.batches import cut
 from tickflow.plans import inputs as I
 from tickflow.sources.feeds import RECORD_KEY, distinct_records
 
@@ -98,26 +98,19 @@ def run_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bounded_batches(spark: SparkSession, data_dir: str, max_messages: int = BATCH_MAX_MESSAGES) -> DataFrame:
-    """The batches each run reads: per topic and run, decodable messages in
-    arrival order, cut every ``max_messages``.
+def bounded_batches(spark: SparkSession, data_dir: str, max_messages: int = BATCH_MAX_MESSAGES,
+                    max_seconds: float = BATCH_MAX_SECONDS) -> DataFrame:
+    """The batches in which each run takes a topic's messages as they arrive.
 
-    A run's poll ends at the message cap or after 5 seconds; a backlog fills
-    batches by the cap. Undecodable records are consumed without counting
-    toward the cap.
+    A batch ends at ``max_messages`` decodable messages, or when messages have
+    come for ``max_seconds``. Undecodable records are read without counting.
     """
-    raw = distinct_records(I.raw_both(spark, data_dir))
-    dec = D.decode_feed(raw, []).select(*RECORD_KEY, "broker_ts", "is_object")
-    with_runs = R.assign_runs(dec, I.commits(spark, data_dir))
-    order = ["broker_ts", "partition", "offset"]
-    counted = with_runs.filter("is_object")
-    pos = W.positions(counted, ["topic", "run_id"], order, "_pos")
-    batches = pos.withColumn("batch", F.floor((F.col("_pos") - 1) / max_messages).cast("long"))
-    return batches.groupBy("topic", "run_id", "batch").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.min("broker_ts").alias("first_broker_ts"),
-        F.max("broker_ts").alias("last_broker_ts"),
-        ((F.unix_micros(F.max("broker_ts")) - F.unix_micros(F.min("broker_ts"))) / 1e6).alias("span_s"),
+    decoded = D.decode_feed(distinct_records(I.raw_both(spark, data_dir)), []).select(*RECORD_KEY, "broker_ts", "is_object")
+    counted = R.assign_runs(decoded, I.commits(spark, data_dir)).where("is_object")
+    batches = cut(counted, ["topic", "run_id"], ["broker_ts", "partition", "offset"], max_messages, max_seconds)
+    span = F.unix_micros("last_broker_ts") - F.unix_micros("first_broker_ts")
+    return batches.select(
+        "topic", "run_id", "batch", "messages", "first_broker_ts", "last_broker_ts", (span / 1e6).alias("span_s")
     )
 
 
