@@ -32,6 +32,24 @@ def parse_event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_PATTERN) & (F.year(cast) >= 1), cast)
 
 
+# An event time with a final Z, or an offset of hours and minutes.
+OFFSET_TIME_PATTERN = r"^(.*?)(?:Z|([+-])([0-9]{2}):([0-9]{2}))\z"
+MAX_OFFSET_MINUTES = 14 * 60
+
+
+def utc_event_time(text: Column) -> Column:
+    """As ``parse_event_time``, and the UTC wall time of text that would be an
+    event time but for a final ``Z`` or an offset of up to 14:00 hours."""
+    def part(n: int) -> Column:
+        return F.regexp_extract(text, OFFSET_TIME_PATTERN, n)
+
+    hours, minutes = (F.coalesce(part(n).try_cast("int"), F.lit(0)) for n in (3, 4))
+    shift = F.when(part(2) == "-", -1).otherwise(1) * (hours * 60 + minutes)
+    shifted = parse_event_time(part(1)) - F.make_dt_interval(F.lit(0), F.lit(0), shift)
+    fits = (minutes < 60) & (F.abs(shift) <= MAX_OFFSET_MINUTES) & F.year(shifted).between(1, 9999)
+    return F.coalesce(parse_event_time(text), F.when(text.rlike(OFFSET_TIME_PATTERN) & fits, shifted))
+
+
 def has_zone(text: Column) -> Column:
     """True when the text is an event time with a zone or offset suffix."""
     return text.rlike(ZONED_TIME_PATTERN)

@@ -13,16 +13,24 @@ from tickflow.functions.payloads import (
     payload_text,
     reason_from_kinds,
 )
-from tickflow.functions.times import parse_event_time
+from tickflow.functions.times import parse_event_time, utc_event_time
 from tickflow.sources.feeds import RECORD_KEY
 
 PRICE_MEASURES = ["price", "open_price", "high_price", "low_price"]
 VOLUME_MEASURES = ["volume"]
 
 
-def decode_feed(raw: DataFrame, measures: list[str]) -> DataFrame:
+# Text that is a number beyond doubt: no blanks, separators or exponents.
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+
+
+def decode_feed(raw: DataFrame, measures: list[str], repair: bool = False) -> DataFrame:
     """Decode every record; valid rows have a null ``reason``.
 
+    With ``repair``, two faults are mended that leave no doubt about what was
+    meant: a time with a zone becomes its UTC wall time, and a plain number sent
+    as text becomes that number.
+
     Output columns: topic, partition, offset, broker_ts, value, is_object,
     timestamp_text, symbol, the measures, timestamp and reason. Narrow: no
     shuffle. Each payload is parsed once: the parse and the field types sit
@@ -48,11 +56,18 @@ def decode_feed(raw: DataFrame, measures: list[str]) -> DataFrame:
                     F.try_variant_get(j["symbol"], "$", "string").alias("_v_symbol"),
                     F.try_variant_get(j["timestamp"], "$", "string").alias("_v_timestamp"),
                     *[F.try_variant_get(j[m], "$", "double").alias(f"_v_{m}") for m in measures],
+                    *[F.try_variant_get(j[m], "$", "string").alias(f"_s_{m}") for m in measures if repair],
                 )
             )
         ),
     )
     kinds = {f: kind_of(F.col(f"_t_{f}")) for f in fields}
+    numbers = {m: F.col(f"_v_{m}") for m in measures}
+    if repair:
+        for m in measures:
+            plain = (kinds[m] == "string") & F.col(f"_s_{m}").rlike(PLAIN_NUMBER)
+            kinds[m] = F.when(plain, F.lit("number")).otherwise(kinds[m])
+            numbers[m] = F.when(plain, F.col(f"_s_{m}").try_cast("double")).otherwise(numbers[m])
     symbol = F.when(kinds["symbol"] == "string", F.col("_v_symbol"))
     ts_text = F.when(kinds["timestamp"] == "string", F.col("_v_timestamp"))
     stage = typed.select(
@@ -62,8 +77,8 @@ def decode_feed(raw: DataFrame, measures: list[str]) -> DataFrame:
         *[kinds[f].alias(f"_k_{f}") for f in fields],
         F.when(F.col("is_object"), ts_text).alias("timestamp_text"),
         symbol.alias("symbol"),
-        *[F.when(kinds[m] == "number", finite(F.col(f"_v_{m}"))).alias(m) for m in measures],
-        parse_event_time(ts_text).alias("timestamp"),
+        *[F.when(kinds[m] == "number", finite(numbers[m])).alias(m) for m in measures],
+        (utc_event_time if repair else parse_event_time)(ts_text).alias("timestamp"),
     )
     reason = reason_from_kinds(
         F.col("value"),
@@ -72,7 +87,7 @@ def decode_feed(raw: DataFrame, measures: list[str]) -> DataFrame:
         F.col("_k_symbol"),
         F.col("symbol"),
         F.col("_k_timestamp"),
-        F.col("timestamp_text"),
+        F.when(F.col("timestamp").isNull(), F.col("timestamp_text")),
         F.col("timestamp"),
         {m: F.col(f"_k_{m}") for m in measures},
     )

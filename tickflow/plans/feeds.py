@@ -3,10 +3,10 @@ progress and lateness."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.constants import PRICE_TABLE
+from tickflow.constants import PRICE_TABLE, PRICE_TOPIC, VOLUME_TOPIC
 from tickflow.functions.times import hour_start, instant_micros, partition_label, period_end, day_start, utc_micros
 from tickflow.operators import decode as D
 from tickflow.plans import inputs as I
@@ -142,6 +142,85 @@ def hour_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _checked(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """Each record of a topic once, with the checks it meets and a digest of its
+    payload, so that payloads stay where they are read."""
+    if topic == PRICE_TOPIC:
+        decoded = D.decode_feed(I.raw_prices(spark, data_dir), D.PRICE_MEASURES)
+        measure, odd = F.col("price"), (F.col("price") < F.col("low_price")) | (F.col("price") > F.col("high_price"))
+    else:
+        decoded = D.decode_feed(I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES)
+        measure, odd = F.col("volume"), F.col("volume") < 0
+    valid = F.col("reason").isNull()
+    return decoded.select(
+        *RECORD_KEY, "broker_ts", valid.alias("valid"), (valid & measure.isNull()).alias("no_measure"),
+        (valid & F.coalesce(odd, F.lit(False))).alias("contradictory"), F.when(valid, F.unhex(F.sha2("value", 256))).alias("digest"),
+    ).groupBy(*RECORD_KEY).agg(
+        F.count("*").alias("stored"), *[F.any_value(c).alias(c) for c in ("broker_ts", "valid", "no_measure", "contradictory", "digest")]
+    )
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC day of arrival: records, copies of them, and how many are
+    invalid, resent, without their measure, or contradict themselves.
+
+    A record is resent when the topic had its payload before, on any day. Every
+    payload has one first record, so a day's resent ones are its valid records
+    less the payloads that first came that day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("broker_ts") / 86_400_000_000).cast("int")).alias("day")
+    records = _checked(spark, data_dir, PRICE_TOPIC).unionByName(_checked(spark, data_dir, VOLUME_TOPIC))
+    first = records.where("valid").groupBy("topic", "digest").agg(
+        F.min(F.struct("broker_ts", "partition", "offset")).alias("r")
+    ).select("topic", F.col("r.broker_ts").alias("broker_ts"))
+
+    def number(flag: str) -> Column:
+        return F.count_if(F.col(flag))
+
+    counted = records.groupBy("topic", day).agg(
+        F.count("*").alias("records"), (F.sum("stored") - F.count("*")).alias("copies"), number("valid").alias("valid"),
+        number("no_measure").alias("no_measure"), number("contradictory").alias("contradictory"),
+    )
+    firsts = first.groupBy("topic", day).agg(F.count("*").alias("firsts"))
+    return counted.join(firsts, ["topic", "day"], "left").select(
+        "topic", "day", "records", "copies", (F.col("records") - F.col("valid")).alias("invalid"),
+        (F.col("valid") - F.coalesce("firsts", F.lit(0))).alias("resent"), "no_measure", "contradictory",
+    )
+
+
+def symbol_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records of each symbol and their share of the topic: what per-symbol
+    work has to be spread over tasks."""
+    counts = _valid_both(spark, data_dir).groupBy("topic", "symbol").agg(F.count("*").alias("rows"))
+    totals = counts.groupBy("topic").agg(F.sum("rows").alias("all"))
+    return counts.join(totals, "topic").select("topic", "symbol", "rows", (F.col("rows") / F.col("all")).alias("share"))
+
+
+def hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close of each symbol and event hour, with the volume
+    traded and the volume-weighted average price.
+
+    Of several records of one tick, the last to arrive counts. Both feeds meet in
+    one grouping by tick; ticks then combine before they are shuffled by hour, so
+    a hot symbol's bars are made in many tasks.
+    """
+    arrived = F.struct("broker_ts", "partition", "offset")
+    prices = I.prices(spark, data_dir).where("price is not null").select("symbol", "timestamp", arrived.alias("p"), "price")
+    volumes = I.volumes(spark, data_dir).where("volume is not null").select("symbol", "timestamp", arrived.alias("v"), "volume")
+    ticks = prices.unionByName(volumes, allowMissingColumns=True).groupBy("symbol", "timestamp").agg(
+        F.max_by("price", "p").alias("price"), F.max_by("volume", "v").alias("volume")
+    )
+    paired = F.when(F.col("price").isNotNull(), F.col("volume"))
+    priced = F.when(F.col("price").isNotNull(), F.col("timestamp"))
+    bars = ticks.groupBy("symbol", hour_start(F.col("timestamp")).alias("hour_start")).agg(
+        F.min_by("price", priced).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", priced).alias("close"), F.count("price").alias("ticks"), F.sum("volume").alias("volume"),
+        F.sum(F.col("price") * F.col("volume")).alias("_turnover"), F.sum(paired).alias("_paired"),
+    )
+    vwap = F.when(F.col("_paired") != 0, F.col("_turnover") / F.col("_paired")).alias("vwap")
+    return bars.where("ticks > 0").select("symbol", "hour_start", "open", "high", "low", "close", "ticks", "volume", vwap)
+
+
 # Reference SQL (DuckDB, tables as views by name) for the record-level
 # queries.
 _RECORDS = """

@@ -285,6 +285,55 @@ def load_new_records(spark: SparkSession, data_dir: str, out: str | None = None,
     return loaded(spark, out, ANALYTICS_TABLE, load.load_id).select(*ANALYTICS_COLUMNS)
 
 
+RECOVERED = """topic string, partition int, offset bigint, symbol string, timestamp timestamp_ntz, price double,
+    open_price double, high_price double, low_price double, volume double, load_id bigint"""
+
+
+def open_rejects(spark: SparkSession, out: str, topic: str) -> DataFrame:
+    """Rejected records of a topic that no load into ``out`` has recovered."""
+    last, path, done = progress(spark, out).load_id, f"{out}/rejects/{topic}", f"{out}/recovered"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], REJECTS)
+    rejects = read_table(spark, path, REJECTS).where(F.col("load_id") <= last)
+    if not path_exists(spark, done):
+        return rejects
+    recovered = read_table(spark, done, RECOVERED).where(F.col("load_id") <= last)
+    return rejects.join(recovered, ["topic", *SOURCE], "left_anti")
+
+
+def recover_rejects(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Load rejected records that can be repaired without guessing (see
+    ``decode_feed``) into the price and volume tables in ``out``.
+
+    Where nothing was loaded into ``out`` yet, the invalid records of both topics
+    are set aside there first. Recovered records are one load, with averages of
+    their own, and no longer count as rejects, so another run adds none twice.
+    Returns all records recovered so far, as decoded.
+    """
+    out = out or job_dir(spark, "recovery")
+    last = progress(spark, out)
+    if not last.load_id:
+        last.load_id = 1
+        for topic, (raw, measures) in (price_feed(spark, data_dir) | volume_feed(spark, data_dir)).items():
+            write_parquet(_of_load(D.rejected_records(raw, measures), last), f"{out}/rejects/{topic}", ["load_id"])
+        record(spark, out, last)
+    load = Progress(last.load_id + 1, last.positions, last.top_id)
+
+    def mended(topic: str, measures: list[str]) -> DataFrame:
+        raw = open_rejects(spark, out, topic).withColumn("broker_ts", F.lit(None).cast("timestamp"))
+        return D.valid_rows(D.decode_feed(raw, measures, repair=True), measures)
+
+    with persisted(mended(PRICE_TOPIC, D.PRICE_MEASURES), mended(VOLUME_TOPIC, D.VOLUME_MEASURES)) as (prices, volumes):
+        store_prices(as_one_run(prices, AV.with_price_avg), load, out)
+        store_volumes(as_one_run(volumes, AV.with_volume_avg), load, out)
+        both = _of_load(prices.unionByName(volumes, allowMissingColumns=True).drop("broker_ts"), load)
+        write_parquet(both, f"{out}/recovered", ["load_id"])
+    record(spark, out, load)
+    if not path_exists(spark, f"{out}/recovered"):
+        return spark.createDataFrame([], RECOVERED).drop("load_id")
+    return read_table(spark, f"{out}/recovered", RECOVERED).where(F.col("load_id") <= load.load_id).drop("load_id")
+
+
 def busiest_run(spark: SparkSession, data_dir: str) -> str:
     """The run that consumed the most price records (ties: smaller run_id)."""
     recs = R.assign_runs(I.raw_prices(spark, data_dir).select("topic", "partition", "offset").distinct(),
