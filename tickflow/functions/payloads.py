@@ -25,9 +25,6 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": _CORRUPT,
 }
 
-# VARIANT type names that are JSON numbers.
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
-
 
 def payload_text(value: Column) -> Column:
     """The payload as text, or null when it is null or not valid UTF-8."""
@@ -50,47 +47,32 @@ def is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[_CORRUPT].isNull()
 
 
-def kind_of(type_name: Column) -> Column:
-    """JSON type from a field's VARIANT type name (null when absent)."""
-    return (
-        F.when(type_name.isNull(), F.lit("absent"))
-        .when(type_name == "VOID", F.lit("null"))
-        .when(type_name == "STRING", F.lit("string"))
-        .when(type_name.rlike(_NUMBER_TYPE), F.lit("number"))
-        .otherwise(F.lit("other"))
-    )
+def finite(x: Column) -> Column:
+    """The value, or null when it is NaN (larger than any number) or infinite."""
+    return F.when(F.abs(x) < float("inf"), x)
 
 
-def finite(x: Column) -> Column:
-    """The value, or null when it is NaN or infinite."""
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-
-
-def reason_from_kinds(
-    value: Column,
-    text: Column,
-    is_obj: Column,
-    symbol_kind: Column,
-    symbol: Column,
-    ts_kind: Column,
-    ts_text: Column,
-    timestamp: Column,
-    measure_kinds: dict[str, Column],
-) -> Column:
-    """The first check a decoded message fails, or null when it is valid."""
+def failed_check(measures: Sequence[str]) -> Column:
+    """The first check a decoded message fails, or null when it is valid.
+
+    Reads the columns that ``decode_feed`` makes. The expression is kept short:
+    the JVM does not compile very long methods, and generated code that grows
+    past its limit runs many times slower.
+    """
+    zoned = F.col("timestamp").isNull() & has_zone(F.col("timestamp_text"))
     reason = (
-        F.when(value.isNull(), F.lit("null payload"))
-        .when(F.length(value) == 0, F.lit("empty payload"))
-        .when(text.isNull(), F.lit("payload is not UTF-8"))
-        .when(~is_obj, F.lit("payload is not one JSON object"))
-        .when(symbol_kind.isin("absent", "null"), F.lit("symbol missing or null"))
-        .when(symbol_kind != "string", F.lit("symbol is not a string"))
-        .when(F.char_length(symbol) > SYMBOL_MAX_CHARS, F.lit("symbol over 6 characters"))
-        .when(ts_kind.isin("absent", "null"), F.lit("timestamp missing or null"))
-        .when(ts_kind != "string", F.lit("timestamp is not a string"))
-        .when(has_zone(ts_text), F.lit("timestamp has a zone"))
-        .when(timestamp.isNull(), F.lit("timestamp unparseable"))
+        F.when(F.col("value").isNull(), "null payload")
+        .when(F.length("value") == 0, "empty payload")
+        .when(F.col("_text").isNull(), "payload is not UTF-8")
+        .when(~F.col("is_object"), "payload is not one JSON object")
+        .when(F.coalesce("_t_symbol", F.lit("VOID")) == "VOID", "symbol missing or null")
+        .when(F.col("symbol").isNull(), "symbol is not a string")
+        .when(F.char_length("symbol") > SYMBOL_MAX_CHARS, "symbol over 6 characters")
+        .when(F.coalesce("_t_timestamp", F.lit("VOID")) == "VOID", "timestamp missing or null")
+        .when(F.col("timestamp_text").isNull(), "timestamp is not a string")
+        .when(zoned, "timestamp has a zone")
+        .when(F.col("timestamp").isNull(), "timestamp unparseable")
     )
-    for m, kind in measure_kinds.items():
-        reason = reason.when(~kind.isin("absent", "null", "number"), F.lit(f"{m} is not a number"))
+    for m in measures:
+        reason = reason.when(F.col(f"_bad_{m}"), f"{m} is not a number")
     return reason

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.payloads import (
+    failed_check,
     finite,
     is_object,
-    kind_of,
     parse_object,
     payload_text,
-    reason_from_kinds,
 )
 from tickflow.functions.times import parse_event_time, utc_event_time
 from tickflow.sources.feeds import RECORD_KEY
@@ -61,38 +60,27 @@ def decode_feed(raw: DataFrame, measures: list[str], repair: bool = False) -> Da
             )
         ),
     )
-    kinds = {f: kind_of(F.col(f"_t_{f}")) for f in fields}
-    numbers = {m: F.col(f"_v_{m}") for m in measures}
+    kind = {f: F.col(f"_t_{f}") for f in fields}
+    numbers = {m: F.when(~kind[m].isin("STRING", "BOOLEAN"), F.col(f"_v_{m}")) for m in measures}
     if repair:
         for m in measures:
-            plain = (kinds[m] == "string") & F.col(f"_s_{m}").rlike(PLAIN_NUMBER)
-            kinds[m] = F.when(plain, F.lit("number")).otherwise(kinds[m])
-            numbers[m] = F.when(plain, F.col(f"_s_{m}").try_cast("double")).otherwise(numbers[m])
-    symbol = F.when(kinds["symbol"] == "string", F.col("_v_symbol"))
-    ts_text = F.when(kinds["timestamp"] == "string", F.col("_v_timestamp"))
+            text = F.col(f"_s_{m}")
+            numbers[m] = F.coalesce(numbers[m], F.when((kind[m] == "STRING") & text.rlike(PLAIN_NUMBER), text.try_cast("double")))
+    symbol, ts_text = (F.when(kind[f] == "STRING", F.col(f"_v_{f}")) for f in ("symbol", "timestamp"))
     stage = typed.select(
         *keep,
         "_text",
         "is_object",
-        *[kinds[f].alias(f"_k_{f}") for f in fields],
+        "_t_symbol",
+        "_t_timestamp",
         F.when(F.col("is_object"), ts_text).alias("timestamp_text"),
         symbol.alias("symbol"),
-        *[F.when(kinds[m] == "number", finite(numbers[m])).alias(m) for m in measures],
+        *[finite(numbers[m]).alias(m) for m in measures],
+        *[(numbers[m].isNull() & (kind[m] != "VOID")).alias(f"_bad_{m}") for m in measures],
         (utc_event_time if repair else parse_event_time)(ts_text).alias("timestamp"),
     )
-    reason = reason_from_kinds(
-        F.col("value"),
-        F.col("_text"),
-        F.col("is_object"),
-        F.col("_k_symbol"),
-        F.col("symbol"),
-        F.col("_k_timestamp"),
-        F.when(F.col("timestamp").isNull(), F.col("timestamp_text")),
-        F.col("timestamp"),
-        {m: F.col(f"_k_{m}") for m in measures},
-    )
     return stage.select(
-        *keep, "is_object", "timestamp_text", "symbol", *measures, "timestamp", reason.alias("reason")
+        *keep, "is_object", "timestamp_text", "symbol", *measures, "timestamp", failed_check(measures).alias("reason")
     )
 
 
