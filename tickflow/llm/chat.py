@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickflow.llm.texts import collected
+
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 
 # Roles that other layouts name differently.
@@ -163,17 +165,16 @@ def formatted(conversations: DataFrame) -> DataFrame:
         escaped(t["text"]).alias("body"), (t["role"] == "assistant").alias("learn"),
     )).alias("parts"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.char_length(part["head"])
+    def step(at: Column, part: Column) -> tuple[Column, Column, Column]:
+        start = at + F.char_length(part["head"])
         end = start + F.char_length(part["body"])
-        spans = F.when(part["learn"], F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end")))))
-        return F.struct((end + len(END)).alias("at"), spans.otherwise(state["spans"]).alias("spans"))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        return end + len(END), span, part["learn"]
 
-    none = F.array().cast("array<struct<start:int,end:int>>")
     return turns.select(
         "conv_id",
         F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit(END))), "").alias("formatted"),
-        F.aggregate("parts", F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"]).alias("loss"),
+        collected(F.col("parts"), F.lit(0), step, "array<struct<start:int,end:int>>").alias("loss"),
     )
 
 

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.texts import documents, whole
+from tickflow.llm.texts import collected, documents, whole
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 48
@@ -123,7 +123,7 @@ def spans_of(kind: Kind, text: Column) -> Column:
         lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")),
     )
 
-    def step(state: Column, pair: Column) -> Column:
+    def step(state: Column, pair: Column) -> tuple[Column, Column, Column]:
         start = state["at"] + F.char_length(pair["gap"])
         end = start + F.coalesce(F.char_length(pair["match"]), F.lit(0))
         before = F.right(F.concat(state["before"], pair["gap"]), F.lit(CONTEXT_CHARS))
@@ -134,20 +134,20 @@ def spans_of(kind: Kind, text: Column) -> Column:
         used = pair["match"]
         if kind.uses:
             used = F.left(used, F.lit(kind.uses))
-            confirmed &= start >= F.coalesce(F.try_element_at(state["found"], F.lit(-1))["end"], F.lit(0))
+            confirmed &= start >= state["last"]
+        kept = confirmed & (score >= MIN_SCORE)
         return F.struct(
             (start + F.coalesce(F.char_length(used), F.lit(0))).alias("at"),
             F.right(F.concat(before, used), F.lit(CONTEXT_CHARS)).alias("before"),
             F.when(confirmed & near, end).otherwise(state["named"]).alias("named"),
-            F.when(confirmed & (score >= MIN_SCORE), F.concat(state["found"], F.array(span)))
-            .otherwise(state["found"]).alias("found"),
-        )
+            F.when(kept, end).otherwise(state["last"]).alias("last"),
+        ), span, kept
 
     none = F.array().cast(SPANS)
     begin = F.struct(
-        F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(-CONTEXT_CHARS - 1).alias("named"), none.alias("found")
+        F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(-CONTEXT_CHARS - 1).alias("named"), F.lit(0).alias("last")
     )
-    walked = F.aggregate(pairs, begin, step, lambda s: s["found"])
+    walked = collected(pairs, begin, step, SPANS)
     return F.when(text.contains(kind.needs), walked).otherwise(none) if kind.needs else walked
 
 

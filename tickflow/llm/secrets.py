@@ -20,6 +20,7 @@ from __future__ import annotations
 import math
 import re
 from bisect import bisect_left
+from itertools import accumulate
 from statistics import NormalDist
 
 import pandas as pd
@@ -130,13 +131,14 @@ def scan(text: str) -> list[tuple[str, int, int, float | None, float | None]]:
     base = base_spans(text)
     found = [(*span, None, None) for span in base]
     taken = sorted((start, end) for _, start, end in base)
+    reached = list(accumulate((end for _, end in taken), max))  # by this span and all before it
     for m in CANDIDATE.finditer(text):
         encoding = encoding_of(m[0])
         if not encoding:
             continue
         start, end = m.span()
         near = bisect_left(taken, (end, 0))
-        if any(s < end and start < e for s, e in taken[max(0, near - len(BASE_KINDS)):near]):
+        if near and reached[near - 1] > start:
             continue
         decoy = writing_near(text, start, end, end - start)
         found.append((

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,39 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
+# Items walked at a time where results are collected.
+BLOCK_ITEMS = 256
+
+
+def collected(items: Column, begin: Column, step: Callable[[Column, Column], tuple[Column, Column, Column]],
+              array_type: str) -> Column:
+    """What a walk along an array finds, in order.
+
+    ``step`` takes the state and an item, and gives the next state, a result and
+    whether to keep it. An aggregate copies its whole state at every item, so
+    results go to short arrays of their own, put together once per block: the
+    time stays nearly in proportion to the number of items.
+    """
+    def walk_block(outer: Column, block: Column) -> Column:
+        def walk(inner: Column, item: Column) -> Column:
+            state, found, keep = step(inner["state"], item)
+            more = F.when(keep, F.concat(inner["found"], F.array(found))).otherwise(inner["found"])
+            return F.struct(state.alias("state"), more.alias("found"))
+
+        start = F.struct(outer["state"].alias("state"), F.array().cast(array_type).alias("found"))
+        return F.aggregate(block, start, walk, lambda s: F.struct(
+            s["state"].alias("state"), F.concat(outer["blocks"], F.array(s["found"])).alias("blocks")
+        ))
+
+    def in_blocks(whole_array: Column) -> Column:
+        last = F.floor(F.greatest(F.size(whole_array) - 1, F.lit(0)) / BLOCK_ITEMS).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(whole_array, n * BLOCK_ITEMS + 1, F.lit(BLOCK_ITEMS)))
+
+    blocks = F.transform(F.array(items), in_blocks)[0]  # bound to a name, so that items are made once
+    start = F.struct(begin.alias("state"), F.array().cast(f"array<{array_type}>").alias("blocks"))
+    return F.aggregate(blocks, start, walk_block, lambda s: F.flatten(s["blocks"]))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The frame, written once to the shared checkpoint folder, for results
     that several later steps read."""
