@@ -63,7 +63,7 @@ def test_watermarked_join_pairs_are_exact_pairs(spark, sf0001, tmp_path):
     got = streams.stream_join_watermarked(spark, sf0001, str(tmp_path / "j"))
     whole = pairs.join_price_volume(spark, sf0001)
     k = ["price_partition", "price_offset", "volume_partition", "volume_offset"]
-    assert got.select(*k).exceptAll(whole.select(*k)).count() == 0
+    assert got.select(*k).exceptAll(whole.select(*k)).count() == 0 and got.count() > 0
 
 
 def test_continuous_average_one_row_per_valid_price(spark, sf0001, tmp_path):
