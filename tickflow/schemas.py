@@ -1,4 +1,4 @@
-"""Declared schemas of the messages and of the three output tables.
+"""Declared schemas of the three output tables.
 
 Frames are conformed to a table before writing: columns in table order, cast
 to the declared types, missing measures as typed nulls. An unknown table
@@ -11,21 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PRICE_MESSAGE = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("open_price", T.DoubleType()),
-    T.StructField("high_price", T.DoubleType()),
-    T.StructField("low_price", T.DoubleType()),
-    T.StructField("timestamp", T.StringType()),
-])
-
-VOLUME_MESSAGE = T.StructType([
-    T.StructField("symbol", T.StringType()),
-    T.StructField("volume", T.DoubleType()),
-    T.StructField("timestamp", T.StringType()),
-])
-
 STOCK_PRICES = T.StructType([
     T.StructField("id", T.LongType(), False),
     T.StructField("symbol", T.StringType(), False),
