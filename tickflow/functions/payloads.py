@@ -9,8 +9,10 @@ closing brace is ignored; single-quoted JSON is refused.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,3 +78,51 @@ def failed_check(measures: Sequence[str]) -> Column:
     for m in measures:
         reason = reason.when(F.col(f"_bad_{m}"), f"{m} is not a number")
     return reason
+
+
+FIELDS = "array<struct<field:string,type:string>>"
+
+
+def json_type(value: object) -> str:
+    if value is None:
+        return "null"
+    kinds = {bool: "boolean", int: "number", float: "number", str: "string", dict: "object", list: "array"}
+    return kinds[type(value)]
+
+
+def fields_in_python(text: str | None) -> list[dict[str, str]] | None:
+    """The fields of one JSON object, of repeated names the last."""
+    try:
+        found, _ = json.JSONDecoder(parse_int=float).raw_decode((text or "").lstrip(" \t\r\n"))
+    except (ValueError, RecursionError):
+        return None
+    return [{"field": k, "type": json_type(v)} for k, v in found.items()] if isinstance(found, dict) else None
+
+
+def object_fields(text: Column) -> Column:
+    """Name and JSON type of each field of the object that a text holds; null
+    where it holds none.
+
+    Spark's parser does not read objects that repeat a name inside a nested one,
+    and lists repeated names of the outer one several times. These few texts, and
+    those that are no object, get a second look in Python.
+    """
+    entries = F.map_entries(F.from_json(text, "map<string,variant>", _JSON_OPTIONS))
+    names = F.transform(entries, lambda e: e["key"])
+
+    def typed(entry: Column) -> Column:
+        kind = F.schema_of_variant(entry["value"])
+        name = (
+            F.when(entry["value"].isNull() | (kind == "VOID"), "null").when(kind == "STRING", "string")
+            .when(kind == "BOOLEAN", "boolean").when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("ARRAY"), "array").otherwise("number")
+        )
+        return F.struct(entry["key"].alias("field"), name.alias("type"))
+
+    plain = F.coalesce(F.size(F.array_distinct(names)) == F.size(names), F.lit(False))
+
+    @F.pandas_udf(FIELDS)
+    def second_look(texts: pd.Series) -> pd.Series:
+        return texts.map(fields_in_python)
+
+    return F.when(plain, F.transform(entries, typed)).otherwise(second_look(F.when(~plain, text)))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.constants import PRICE_TABLE, PRICE_TOPIC, VOLUME_TOPIC
+from tickflow.functions.payloads import object_fields, payload_text
 from tickflow.functions.times import hour_start, instant_micros, partition_label, period_end, day_start, utc_micros
 from tickflow.operators import decode as D
 from tickflow.plans import inputs as I
@@ -188,6 +189,22 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields that the messages of each topic carry, with their JSON types, how
+    many records have them and since when, so that a change of the senders shows.
+
+    Records that a load would reject count too, provided they hold one object.
+    """
+    raw = I.raw_both(spark, data_dir)
+    carried = raw.select(*RECORD_KEY, "broker_ts", object_fields(payload_text(F.col("value"))).alias("fields"))
+    each = carried.where("size(fields) > 0").dropDuplicates(RECORD_KEY).select("topic", "broker_ts", F.inline("fields"))
+    measures = F.when(F.col("topic") == PRICE_TOPIC, F.array(*map(F.lit, D.PRICE_MEASURES))).otherwise(
+        F.array(*map(F.lit, D.VOLUME_MEASURES)))
+    return each.groupBy("topic", "field", "type").agg(
+        F.count("*").alias("records"), F.min("broker_ts").alias("first_seen"), F.max("broker_ts").alias("last_seen")
+    ).withColumn("expected", F.col("field").isin("symbol", "timestamp") | F.array_contains(measures, F.col("field")))
+
+
 def symbol_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records of each symbol and their share of the topic: what per-symbol
     work has to be spread over tasks."""

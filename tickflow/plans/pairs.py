@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import analytics as A
 from tickflow.operators.keys import assign_ids, max_id
+from tickflow.operators.windows import running_extremes
 from tickflow.plans import averages as AV
 from tickflow.plans import inputs as I
 from tickflow.session import job_dir, persisted
@@ -39,6 +40,28 @@ def join_price_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_traded_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every traded volume with its symbol's latest price at that moment.
+
+    Of several records of one tick, the last to arrive counts. Both feeds meet in
+    one grouping by tick, and the latest price is the running maximum of (time,
+    price), so a hot symbol's ticks are spread over many tasks. Volumes before
+    their symbol's first price have none.
+    """
+    arrived = F.struct("broker_ts", "partition", "offset")
+    p = I.prices(spark, data_dir).where("price is not null").select("symbol", "timestamp", arrived.alias("p"), "price")
+    v = I.volumes(spark, data_dir).where("volume is not null").select("symbol", "timestamp", arrived.alias("v"), "volume")
+    ticks = p.unionByName(v, allowMissingColumns=True).groupBy("symbol", "timestamp").agg(
+        F.max_by("price", "p").alias("_price"), F.max_by("volume", "v").alias("volume")
+    )
+    quote = F.when(F.col("_price").isNotNull(), F.struct("timestamp", F.col("_price").alias("price")))
+    quoted = running_extremes(ticks.withColumn("_quote", quote), ["symbol"], ["timestamp"], "_quote", "_last", "_first")
+    return quoted.where("volume is not null").select(
+        "symbol", "timestamp", "volume", "_last.price", F.col("_last.timestamp").alias("price_timestamp"),
+        (F.col("_last.price") * F.col("volume")).alias("turnover"),
+    )
+
+
 def pairs_of_runs(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     """Pairs whose two halves were consumed in the same run (or both after
     the last commit), from rows with their run and run-scoped average."""
