@@ -1,8 +1,12 @@
 """Streams whose result must not depend on how their records arrive."""
 
+import datetime as dt
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
+from tickflow.operators.windows import trailing
 from tickflow.plans import inputs as I
 from tickflow.plans import pairs, streams, ticks
 
@@ -42,6 +46,45 @@ def test_live_analytics_in_any_order(spark, sf0001, tmp_path):
     assert got.select("id").distinct().count() == got.count() > 0
 
 
+def _alerts(spark, data_dir):
+    """From every tick, by looking at all ticks of the hour before it."""
+    ticks, want = defaultdict(set), set()
+    for r in I.prices(spark, data_dir).where("price > 0").collect():
+        ticks[r.symbol].add((r.timestamp, r.price))
+    for symbol, found in ticks.items():
+        for t, price in found:
+            near = [p for s, p in found if dt.timedelta(0) <= t - s <= dt.timedelta(hours=1)]
+            if price > 1.02 * min(near) or price < 0.98 * max(near):
+                want.add((symbol, t, price, min(near), max(near)))
+    return want
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_price_alerts_in_any_order(spark, data_root, tmp_path, folder):
+    data, out, sizes = tmp_path / "data", str(tmp_path / "out"), []
+    feed = I.table(spark, f"{data_root}/{folder}", "price_feed")
+    for part in range(3):
+        mine = feed.where((F.pmod(F.xxhash64("offset"), F.lit(3)) == part) | (F.col("offset") % 50 == 0))
+        mine.coalesce(1).write.parquet(f"{data}/price_feed.parquet/part={part}")
+        got = streams.stream_price_alerts(spark, str(data), out).collect()
+        sizes.append(len(got))
+    want = _alerts(spark, f"{data_root}/{folder}")
+    assert set(map(tuple, got)) == want and len(got) == len(want)
+    assert 0 < sizes[0] < sizes[-1]
+
+
+def test_trailing_ranges(spark):
+    times = [0, 0, 9, 10, 11, 20, 20, 21, 35, 45, 46]
+    rows = [(key, t, (t * 7 + i * 5) % 13 if i != 4 else None) for key in "ab" for i, t in enumerate(times)]
+    table = spark.createDataFrame(rows, "key string, t bigint, v int")
+    got = trailing(table, ["key"], "t", 10, {"low": (F.min, F.least, "v"), "high": (F.max, F.greatest, "v")}).collect()
+    want = []
+    for key, t, v in rows:
+        near = [x for k, s, x in rows if k == key and t - 10 <= s <= t and x is not None]
+        want.append((key, t, v, min(near), max(near)))
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, want))
+
+
 def test_high_low_over_restarts(spark, sf0001, tmp_path):
     data, out, table = tmp_path / "data", str(tmp_path / "out"), I.table(spark, sf0001, "ticks")
     for part in range(3):
@@ -73,7 +116,7 @@ def test_compaction_keeps_rows_and_runs_once(spark, sf0001, tmp_path):
 STREAMS = [
     streams.stream_land_raw, streams.stream_load_prices, streams.stream_load_volumes, streams.stream_load_analytics,
     streams.stream_join_watermarked, streams.continuous_moving_avg, streams.live_analytics, streams.run_compaction,
-    streams.stream_high_low,
+    streams.stream_high_low, streams.stream_price_alerts,
 ]
 
 

@@ -142,3 +142,25 @@ def running_extremes(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
         rows.withColumn(high, F.greatest(F.max(value).over(upto), "_top"))
         .withColumn(low, F.least(F.min(value).over(upto), "_bottom")).drop("_top", "_bottom", _SLICE)
     )
+
+
+def trailing(df: DataFrame, keys: Sequence[str], at: str, span: int, values: dict[str, tuple[Callable, Callable, str]]) -> DataFrame:
+    """Aggregates over the rows of a key from ``span`` before each row up to it,
+    both ends and rows of the same ``at`` included.
+
+    ``values`` names each with its aggregate, the function that combines two of
+    them, and its column. Time is cut into blocks of length ``span``, so such a
+    range is the end of one block and the start of the next. Both are running
+    aggregates: the work does not grow with the rows a range holds, and a task
+    holds two blocks of a key, not all its rows.
+    """
+    block = F.floor(F.col(at) / span)
+    own = df.select("*", block.alias("_block"), F.col(at).alias("_at"), F.lit(True).alias("_own"))
+    before = df.select("*", (block + 1).alias("_block"), (F.col(at) + span).alias("_at"), F.lit(False).alias("_own"))
+    part = Window.partitionBy(*keys, "_block")
+    start, end = part.orderBy("_at"), part.orderBy(F.desc("_at"))
+    ranges = {
+        name: combine(aggregate(F.when(F.col("_own"), F.col(c))).over(start), aggregate(F.when(~F.col("_own"), F.col(c))).over(end))
+        for name, (aggregate, combine, c) in values.items()
+    }
+    return own.unionByName(before).withColumns(ranges).where("_own").drop("_block", "_at", "_own")

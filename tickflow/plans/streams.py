@@ -21,7 +21,7 @@ from tickflow.session import job_dir
 from tickflow.sinks.tables import compact, file_layout, path_exists, read_table
 from tickflow.sources.feeds import RAW_SCHEMA, RECORD_KEY, stream_kafka
 from tickflow.streaming import jobs as J
-from tickflow.streaming import live
+from tickflow.streaming import alerts, live
 from tickflow.streaming.sources import stream_records, stream_ticks
 
 PRICE_COLUMNS = ["id", "symbol", "price", "open_price", "high_price", "low_price", "timestamp", "processed_at", "price_moving_avg"]
@@ -100,6 +100,15 @@ def live_analytics(spark: SparkSession, data_dir: str, out: str | None = None, t
     return live.current_analytics(spark, out)
 
 
+def stream_price_alerts(spark: SparkSession, data_dir: str, out: str | None = None, trigger: str | None = None,
+                        servers: str | None = None) -> DataFrame:
+    """Watch the price topic for symbols whose price moves by more than 2 percent
+    within an hour. Returns the alerts raised so far, one per tick."""
+    out = out or job_dir(spark, "price_alerts")
+    _run(alerts.watch_prices(_records(spark, data_dir, PRICE_TOPIC, servers), out, f"{out}/_checkpoint", trigger))
+    return alerts.current_alerts(spark, out)
+
+
 def run_compaction(spark: SparkSession, data_dir: str, out: str | None = None, target_bytes: int = 128 << 20) -> DataFrame:
     """Load what is new of the price topic into the price table in ``out``, then
     rewrite each hour whose rows fit in fewer files of ``target_bytes``. Returns
