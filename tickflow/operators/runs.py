@@ -10,7 +10,9 @@ of the commits before ``c``. These intervals are disjoint, so finding a run
 is an interval lookup. It is done as an equi-join on fixed offset blocks plus
 a range test: each interval is listed once per block it touches, and each
 record meets only the few intervals of its own block, never every commit of
-its partition.
+its partition. The first interval of a partition begins at offset 0, however far
+from there its records begin. There is one for each partition, so these few are
+sent to every task instead.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.constants import GROUP_OF_TOPIC
+from tickflow.session import saved
 
 # Bounds of the offsets-per-block of the interval lookup.
 MIN_BLOCK = 1
@@ -75,42 +78,38 @@ def block_size(intervals: DataFrame) -> int:
     return size
 
 
-def assign_runs(records: DataFrame, commits: DataFrame, block: int | None = None) -> DataFrame:
+def assign_runs(records: DataFrame, commits: DataFrame, block: int | None = None, ranked: bool = False,
+                copies: bool = False) -> DataFrame:
     """Add run_id and run_at to each record; null when no commit covers it.
 
     ``records`` needs topic, partition and offset; other columns pass through.
-    The first interval of a partition starts at offset 0; it is cut at the
-    partition's first record so it does not span empty blocks.
+    With ``ranked``, the run's ``run_rank`` is added too. With ``copies``, records
+    may come several times and are returned once; that moves them no further.
     """
-    first = records.groupBy("topic", "partition").agg(F.min("offset").alias("_first"))
-    iv = run_intervals(commits).join(first, ["topic", "partition"], "inner")
-    iv = iv.withColumn("lo", F.greatest("lo", "_first")).drop("_first").filter(F.col("hi") > F.col("lo"))
-    block = block or block_size(iv)
-    blocks = iv.select(
-        "*",
-        F.explode(
-            F.sequence(F.floor(F.col("lo") / block), F.floor((F.col("hi") - 1) / block))
-        ).alias("_blk"),
+    iv, run = run_intervals(commits), ["run_id", "run_at"]
+    if ranked:
+        iv, run = iv.join(run_order(commits).select("run_id", "run_rank"), "run_id"), [*run, "run_rank"]
+    iv = saved(iv)
+    first = iv.where("lo = 0").select(
+        F.col("topic").alias("_t"), F.col("partition").alias("_p"), F.col("hi").alias("_end"), F.struct(*run).alias("_first")
     )
-    rec = records.withColumn("_blk", F.floor(F.col("offset") / block))
-    b = blocks.select(
-        F.col("topic").alias("_t"),
-        F.col("partition").alias("_p"),
-        F.col("_blk").alias("_b"),
-        "lo",
-        "hi",
-        "run_id",
-        "run_at",
+    later = iv.where("lo > 0")
+    block = block or block_size(later)
+    blocks = later.select(
+        F.col("topic").alias("_t"), F.col("partition").alias("_p"), "lo", "hi", F.struct(*run).alias("_run"),
+        F.explode(F.sequence(F.floor(F.col("lo") / block), F.floor((F.col("hi") - 1) / block))).alias("_b"),
     )
-    cond = (
-        (rec["topic"] == b["_t"])
-        & (rec["partition"] == b["_p"])
-        & (rec["_blk"] == b["_b"])
-        & (rec["offset"] >= b["lo"])
-        & (rec["offset"] < b["hi"])
+    here = (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p"))
+    rec = records.join(F.broadcast(first), here, "left").select(
+        *records.columns, F.when(F.col("offset") < F.col("_end"), F.col("_first")).alias("_first"),
+        F.floor(F.col("offset") / block).alias("_blk"),
     )
-    joined = rec.join(b, cond, "left")
-    return joined.drop("_blk", "_t", "_p", "_b", "lo", "hi")
+    inside = (F.col("_blk") == F.col("_b")) & (F.col("offset") >= F.col("lo")) & (F.col("offset") < F.col("hi"))
+    found = rec.join(blocks, here & inside, "left")
+    if copies:
+        found = found.dropDuplicates(["topic", "partition", "offset", "_blk"])
+    found = found.withColumn("_run", F.coalesce("_first", "_run"))
+    return found.select(*records.columns, "_run.*")
 
 
 def restart_points(commits: DataFrame) -> DataFrame:
