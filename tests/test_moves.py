@@ -50,3 +50,13 @@ def test_copies_of_records_are_dropped_where_their_run_is_found(spark):
     found = R.assign_runs(records.union(records), commits, ranked=True, copies=True)
     got = [(r.offset - 1_000_000_000, r.run_id, r.run_rank) for r in found.orderBy("offset").collect()]
     assert got == [(i, "r0", 1) for i in range(3)] + [(i, "r1", 2) for i in range(3, 6)] + [(6, None, None), (7, None, None)]
+
+
+def test_first_pair_is_found_without_moving_the_others_values(spark):
+    pairs = spark.createDataFrame(
+        [("A", T0, 0, i, 0, 9 - i, float(i)) for i in (3, 1, 2)] + [("B", T0, 0, 7, 0, 7, 0.5)],
+        "symbol string, timestamp timestamp_ntz, price_partition int, price_offset bigint, volume_partition int, volume_offset bigint, price double",
+    )
+    marked = A.with_first(pairs, A.PAIR_KEY)
+    assert sorted((r.symbol, r.price_offset) for r in marked.where("_first").collect()) == [("A", 1), ("B", 7)]
+    assert marked.count() == 4

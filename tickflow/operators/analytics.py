@@ -117,6 +117,17 @@ def key_conflicts(prices: DataFrame, volumes: DataFrame) -> DataFrame:
     )
 
 
+def with_first(pairs: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``_first``: whether a pair is the first of its analytics key by
+    ``order``, which is unique and has no nulls.
+
+    The least place of each key is an aggregate over the columns of ``order``
+    alone, so a key's pairs are never sorted in one task.
+    """
+    least = pairs.groupBy(*ANALYTICS_KEY).agg(F.min(F.struct(*order)).alias("_least"))
+    return pairs.join(least, ANALYTICS_KEY).withColumn("_first", F.struct(*order) == F.col("_least")).drop("_least")
+
+
 def first_pair_per_key(pairs: DataFrame, order: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split pairs into the first per analytics key (by ``order``) and the rest.
 

@@ -57,19 +57,13 @@ def wall_time(t: dt.datetime) -> Column:
     return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def _with_run_rank(rows: DataFrame, commits: DataFrame) -> DataFrame:
-    """Add the run's place in time; records past the last commit come last."""
-    order = R.run_order(commits).select(F.col("run_id").alias("_r"), "run_rank")
-    j = rows.join(order, rows["run_id"] == order["_r"], "left").drop("_r")
-    return j.withColumn("_run_rank", F.coalesce(F.col("run_rank"), F.lit(1 << 40))).drop("run_rank")
-
-
 @contextmanager
 def loading(spark: SparkSession, out: str, feeds: dict[str, tuple[DataFrame, list[str]]],
-            start: dict[tuple[str, int], int] | None = None) -> Iterator[tuple[dict[str, DataFrame], Progress]]:
+            start: dict[tuple[str, int], int] | None = None, copies: bool = False) -> Iterator[tuple[dict[str, DataFrame], Progress]]:
     """One load of the topics in ``feeds`` (raw records and measures): their new
     valid rows, and the load as it will be recorded.
 
+    With ``copies``, rows of records captured twice come twice, for ``in_runs``.
     ``start`` has the positions of the first load into ``out``. Each new record
     is decoded once. Invalid ones go to the load's part of the rejects table; the
     load is recorded when the body has succeeded.
@@ -81,7 +75,7 @@ def loading(spark: SparkSession, out: str, feeds: dict[str, tuple[DataFrame, lis
         for topic, decoded in new.items():
             bad = decoded.where(F.col("reason").isNotNull()).select("topic", *SOURCE, "value", "reason")
             write_parquet(_of_load(bad.dropDuplicates(["topic", *SOURCE]), now), f"{out}/rejects/{topic}", ["load_id"])
-        yield {topic: D.valid_rows(decoded, feeds[topic][1]) for topic, decoded in new.items()}, now
+        yield {topic: D.valid_rows(decoded, feeds[topic][1], dedupe=not copies) for topic, decoded in new.items()}, now
         for decoded in new.values():
             now.positions |= next_positions(decoded)
         record(spark, out, now)
@@ -92,9 +86,11 @@ def _of_load(rows: DataFrame, load: Progress) -> DataFrame:
 
 
 def in_runs(valid: DataFrame, commits: DataFrame, averaged: Callable[..., DataFrame]) -> DataFrame:
-    """Valid rows with their run, run-scoped average and storing rank."""
-    rows = averaged(R.assign_runs(valid, commits), keys=("run_id", "symbol"))
-    return _with_run_rank(rows, commits).withColumn("processed_at", F.localtimestamp())
+    """Valid rows, each record once, with their run, run-scoped average and the
+    run's place in time; records past the last commit come last."""
+    rows = R.assign_runs(valid.drop("broker_ts"), commits, ranked=True, copies=True)
+    rows = rows.withColumn("_run_rank", F.coalesce("run_rank", F.lit(1 << 40))).drop("topic", "run_at", "run_rank")
+    return averaged(rows, keys=("run_id", "symbol")).withColumn("processed_at", F.localtimestamp())
 
 
 def as_one_run(valid: DataFrame, averaged: Callable[..., DataFrame]) -> DataFrame:
@@ -160,27 +156,40 @@ def held_keys(stored: DataFrame, out: str, days: list[dt.date], load_id: int) ->
     return keys.unionByName(earlier.select(*A.ANALYTICS_KEY))
 
 
-def store_analytics(pairs: DataFrame, stored: DataFrame, load: Progress, out: str) -> None:
-    """Append one row per key that neither ``stored`` nor the table holds.
+def store_analytics(prices: DataFrame, volumes: DataFrame, commits: DataFrame, stored: DataFrame, load: Progress, out: str) -> None:
+    """Append the pairs of each run, one row per key that neither ``stored`` nor
+    the table holds.
 
     Per key the first pair counts (earliest run, then price record, then
     volume record); the others go to the rejects with a reason.
     """
     if load.top_id is None:
         load.top_id = max_id(stored)
-    with persisted(pairs.withColumn("event_day", F.col("timestamp").cast("date"))) as (pairs,):
-        held = held_keys(stored, out, values_of(pairs, "event_day"), load.load_id)
-        first, rest = A.first_pair_per_key(pairs, ["_run_rank", *A.PAIR_KEY])
-        fresh = first.join(held, A.ANALYTICS_KEY, "left_anti").withColumn("processed_at", F.localtimestamp())
-        known = first.join(held, A.ANALYTICS_KEY, "left_semi").withColumn("reason", F.lit("already stored"))
-        dropped = rest.withColumn("reason", F.lit("repeated key")).unionByName(known).drop("_run_rank", "event_day")
-        write_parquet(_of_load(dropped, load), f"{out}/rejects/{ANALYTICS_TABLE}", ["load_id"])
-        above = load.top_id + (load.load_id << ID_SHIFT)
-        numbered = _of_load(assign_ids(fresh, ["_run_rank"], ["timestamp", *A.PAIR_KEY], above), load)
-        rows = conform(numbered, ANALYTICS_TABLE, ("load_id", "event_day"))
-        write_with_retry(
-            lambda: write_parquet(rows, f"{out}/{ANALYTICS_TABLE}", ["event_day", "load_id"]), what="write analytics"
-        )
+    # Runs are told by their rank, and what can be derived is added last: pairs move several times.
+    pairs = pairs_of_runs(prices, volumes, "_run_rank").drop("price_volume_ratio")
+    with persisted(pairs) as (pairs,):
+        days = values_of(pairs.select(F.col("timestamp").cast("date").alias("event_day")), "event_day")
+        held = held_keys(stored, out, days, load.load_id).distinct().withColumn("_held", F.lit(True))
+        marked = A.with_first(pairs, ["_run_rank", *A.PAIR_KEY]).join(held, A.ANALYTICS_KEY, "left")
+        with persisted(marked) as (marked,):
+            _store_marked(marked, commits, load, out)
+
+
+def _store_marked(pairs: DataFrame, commits: DataFrame, load: Progress, out: str) -> None:
+    """Store pairs that are the first of a key not held yet, and reject the rest."""
+    reason = F.when(~F.col("_first"), "repeated key").when(F.col("_held"), "already stored")
+    judged = pairs.withColumn("reason", reason).drop("_first", "_held")
+    runs = R.run_order(commits).select("run_id", F.col("run_rank").alias("_run_rank"))
+    dropped = A.with_ratio(judged.where(F.col("reason").isNotNull()).join(runs, "_run_rank", "left")).drop("_run_rank")
+    write_parquet(_of_load(dropped, load), f"{out}/rejects/{ANALYTICS_TABLE}", ["load_id"])
+    fresh = judged.where(F.col("reason").isNull()).drop("reason")
+    above = load.top_id + (load.load_id << ID_SHIFT)
+    numbered = _of_load(assign_ids(fresh, ["_run_rank"], ["timestamp", *A.PAIR_KEY], above), load)
+    rows = A.with_ratio(numbered).withColumn("processed_at", F.localtimestamp()).withColumn("event_day", F.col("timestamp").cast("date"))
+    rows = conform(rows, ANALYTICS_TABLE, ("load_id", "event_day"))
+    write_with_retry(
+        lambda: write_parquet(rows, f"{out}/{ANALYTICS_TABLE}", ["event_day", "load_id"]), what="write analytics"
+    )
 
 
 def _to_database(spark: SparkSession, jdbc: dict | None, out: str, table: str, load: Progress) -> None:
@@ -207,7 +216,7 @@ def load_prices(spark: SparkSession, data_dir: str, out: str | None = None, jdbc
     table ``stock_prices``. Returns the whole table.
     """
     out = out or job_dir(spark, "prices")
-    with loading(spark, out, price_feed(spark, data_dir)) as (valid, load):
+    with loading(spark, out, price_feed(spark, data_dir), copies=True) as (valid, load):
         store_prices(in_runs(valid[PRICE_TOPIC], I.commits(spark, data_dir), AV.with_price_avg), load, out, grain)
         _to_database(spark, jdbc, out, PRICE_TABLE, load)
     return loaded(spark, out, PRICE_TABLE).select(*PRICE_COLUMNS)
@@ -217,7 +226,7 @@ def load_volumes(spark: SparkSession, data_dir: str, out: str | None = None, jdb
     """Load the new records of the volume topic into the volume table, run by
     run; otherwise as ``load_prices``. The table has a part for each load."""
     out = out or job_dir(spark, "volumes")
-    with loading(spark, out, volume_feed(spark, data_dir)) as (valid, load):
+    with loading(spark, out, volume_feed(spark, data_dir), copies=True) as (valid, load):
         store_volumes(in_runs(valid[VOLUME_TOPIC], I.commits(spark, data_dir), AV.with_volume_avg), load, out)
         _to_database(spark, jdbc, out, VOLUME_TABLE, load)
     return loaded(spark, out, VOLUME_TABLE).select(*VOLUME_COLUMNS)
@@ -228,10 +237,10 @@ def load_analytics(spark: SparkSession, data_dir: str, out: str | None = None, j
     key. With ``jdbc`` the database table ``stock_analytics_data`` gets the new
     rows too. Returns the rows that loads into ``out`` have added."""
     out, commits = out or job_dir(spark, "analytics"), I.commits(spark, data_dir)
-    with loading(spark, out, price_feed(spark, data_dir) | volume_feed(spark, data_dir)) as (valid, load):
-        pairs = pairs_of_runs(in_runs(valid[PRICE_TOPIC], commits, AV.with_price_avg),
-                              in_runs(valid[VOLUME_TOPIC], commits, AV.with_volume_avg))
-        store_analytics(_with_run_rank(pairs, commits), I.stored_analytics(spark, data_dir), load, out)
+    with loading(spark, out, price_feed(spark, data_dir) | volume_feed(spark, data_dir), copies=True) as (valid, load):
+        prices, volumes = (in_runs(valid[PRICE_TOPIC], commits, AV.with_price_avg),
+                           in_runs(valid[VOLUME_TOPIC], commits, AV.with_volume_avg))
+        store_analytics(prices, volumes, commits, I.stored_analytics(spark, data_dir), load, out)
         _to_database(spark, jdbc, out, ANALYTICS_TABLE, load)
     return loaded(spark, out, ANALYTICS_TABLE).select(*ANALYTICS_COLUMNS)
 
@@ -241,14 +250,13 @@ def load_all_tables(spark: SparkSession, data_dir: str, out: str | None = None)
     from one read of each topic. Returns each table's row count."""
     out, commits = out or job_dir(spark, "load_all"), I.commits(spark, data_dir)
     with (
-        loading(spark, out, price_feed(spark, data_dir) | volume_feed(spark, data_dir)) as (valid, load),
+        loading(spark, out, price_feed(spark, data_dir) | volume_feed(spark, data_dir), copies=True) as (valid, load),
         persisted(in_runs(valid[PRICE_TOPIC], commits, AV.with_price_avg),
                   in_runs(valid[VOLUME_TOPIC], commits, AV.with_volume_avg)) as (prices, volumes),
     ):
         store_prices(prices, load, out)
         store_volumes(volumes, load, out)
-        pairs = _with_run_rank(pairs_of_runs(prices, volumes), commits)
-        store_analytics(pairs, I.stored_analytics(spark, data_dir), load, out)
+        store_analytics(prices, volumes, commits, I.stored_analytics(spark, data_dir), load, out)
     counts = [
         loaded(spark, out, table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), "rows")
         for table in COLUMNS
@@ -267,7 +275,8 @@ def load_new_records(spark: SparkSession, data_dir: str, out: str | None = None,
     name after its write. Returns the analytics rows that this load added.
     """
     out = out or job_dir(spark, "new_records")
-    committed = R.restart_points(I.commits(spark, data_dir)).collect()  # one row a topic partition
+    commits = I.commits(spark, data_dir)
+    committed = R.restart_points(commits).collect()  # one row a topic partition
     start = {(r.topic, r.partition): r.committed_offset for r in committed}
     feeds = price_feed(spark, data_dir) | volume_feed(spark, data_dir)
     with (
@@ -279,8 +288,7 @@ def load_new_records(spark: SparkSession, data_dir: str, out: str | None = None,
         hook(PRICE_TABLE)
         store_volumes(volumes, load, out)
         hook(VOLUME_TABLE)
-        pairs = pairs_of_runs(prices, volumes).withColumn("_run_rank", F.lit(0))
-        store_analytics(pairs, I.stored_analytics(spark, data_dir), load, out)
+        store_analytics(prices, volumes, commits.where("false"), I.stored_analytics(spark, data_dir), load, out)
         hook(ANALYTICS_TABLE)
     return loaded(spark, out, ANALYTICS_TABLE, load.load_id).select(*ANALYTICS_COLUMNS)
 
@@ -362,7 +370,7 @@ def replay_failed_run(spark: SparkSession, data_dir: str, run_id: str | None = N
     ]))
     last = progress(spark, out)
     load = Progress(last.load_id + 1, last.positions, last.top_id)
-    with persisted(in_runs(D.decode_prices(raw), commits, AV.with_price_avg)) as (rows,):
+    with persisted(in_runs(D.decode_prices(raw, dedupe=False), commits, AV.with_price_avg)) as (rows,):
         for _ in range(2):
             store_prices(rows, load, out, own=F.col("run_id") == run_id)
     record(spark, out, load)

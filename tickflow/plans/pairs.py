@@ -62,15 +62,16 @@ def price_traded_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pairs_of_runs(prices: DataFrame, volumes: DataFrame) -> DataFrame:
+def pairs_of_runs(prices: DataFrame, volumes: DataFrame, run: str = "run_id") -> DataFrame:
     """Pairs whose two halves were consumed in the same run (or both after
-    the last commit), from rows with their run and run-scoped average."""
-    p = prices.select("partition", "offset", "run_id", "symbol", "timestamp", *PRICES, "price_moving_avg")
+    the last commit), from rows with their run and run-scoped average. ``run``
+    names the column that tells the run."""
+    p = prices.select("partition", "offset", run, "symbol", "timestamp", *PRICES, "price_moving_avg")
     v = volumes.select(
-        "partition", "offset", F.col("run_id").alias("_vrun"), "symbol", "timestamp",
+        "partition", "offset", F.col(run).alias("_vrun"), "symbol", "timestamp",
         "volume", "trading_volume_moving_avg",
     )
-    return A.with_ratio(A.join_feeds(p, v, [F.col("run_id").eqNullSafe(F.col("_vrun"))]).drop("_vrun"))
+    return A.with_ratio(A.join_feeds(p, v, [F.col(run).eqNullSafe(F.col("_vrun"))]).drop("_vrun"))
 
 
 def run_scoped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
