@@ -129,7 +129,7 @@ def store_prices(rows: DataFrame, load: Progress, out: str, grain: str = "hour",
 def store_volumes(rows: DataFrame, load: Progress, out: str) -> None:
     numbered = _of_load(assign_ids(rows, ["_run_rank"], TIME_ORDER, load.load_id << ID_SHIFT), load)
     rows = conform(numbered, VOLUME_TABLE, tuple(ORIGIN))
-    write_with_retry(lambda: write_parquet(rows, f"{out}/{VOLUME_TABLE}", ["load_id"]), what="write volumes")
+    write_with_retry(lambda: write_parquet(rows, f"{out}/{VOLUME_TABLE}", ["load_id"], spread=False), what="write volumes")
 
 
 def on_days(days: list[dt.date]) -> Column:

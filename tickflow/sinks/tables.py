@@ -35,13 +35,15 @@ def write_parquet(
     path: str,
     partition_by: Sequence[str] = (),
     mode: str = "overwrite",
+    spread: bool = True,
 ) -> None:
     """Write a Parquet table; with ``overwrite``, only the partitions present
-    in ``df`` are replaced."""
+    in ``df`` are replaced. Without ``spread``, each task writes the rows it has:
+    for rows that are evenly dealt and all fall in one partition."""
     # Rebalance rather than repartition by the partition columns: adaptive
     # execution then splits a hot partition value over several tasks and
     # merges small ones, so files stay few and of even size.
-    w = df.hint("rebalance", *partition_by) if partition_by else df
+    w = df.hint("rebalance", *partition_by) if partition_by and spread else df
     writer = w.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
