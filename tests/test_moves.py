@@ -60,3 +60,7 @@ def test_first_pair_is_found_without_moving_the_others_values(spark):
     marked = A.with_first(pairs, A.PAIR_KEY)
     assert sorted((r.symbol, r.price_offset) for r in marked.where("_first").collect()) == [("A", 1), ("B", 7)]
     assert marked.count() == 4
+
+
+def test_payloads_are_decoded_once_for_all_counts(spark, sf0001):
+    assert "from_json" not in _plan(RP.run_stage_counts(spark, sf0001), True)

@@ -10,7 +10,9 @@ from tickflow.constants import BATCH_MAX_MESSAGES, BATCH_MAX_SECONDS
 from tickflow.operators import decode as D
 from tickflow.operators import runs as R
 from tickflow.operators.batches import cut
+from tickflow.plans import averages as AV
 from tickflow.plans import inputs as I
+from tickflow.session import saved
 from tickflow.sources.feeds import RECORD_KEY, distinct_records
 
 
@@ -71,22 +73,32 @@ def consumer_outages(spark: SparkSession, data_dir: str, gap_minutes: int = 10)
 
 
 def run_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load run: records read, valid rows and joined pairs, per feed."""
-    from tickflow.plans.pairs import run_scoped_pairs
+    """Per load run: records read, valid rows and joined pairs, per feed.
+
+    Each feed is decoded and its records are assigned to runs once.
+    """
+    from tickflow.plans.pairs import pairs_of_runs
 
     commits = I.commits(spark, data_dir)
-    price_recs = R.assign_runs(distinct_records(I.raw_prices(spark, data_dir).select(*RECORD_KEY)), commits)
-    volume_recs = R.assign_runs(distinct_records(I.raw_volumes(spark, data_dir).select(*RECORD_KEY)), commits)
+
+    def in_runs(raw: DataFrame, measures: list[str]) -> DataFrame:
+        decoded = D.decode_feed(raw, measures).select(*RECORD_KEY, "symbol", "timestamp", *measures, F.col("reason").isNull().alias("valid"))
+        return saved(R.assign_runs(decoded, commits, copies=True).drop("topic", "run_at"))
+
+    prices, volumes = in_runs(I.raw_prices(spark, data_dir), D.PRICE_MEASURES), in_runs(I.raw_volumes(spark, data_dir), D.VOLUME_MEASURES)
+    valid_prices, valid_volumes = prices.where("valid").drop("valid"), volumes.where("valid").drop("valid")
+    in_run = {"keys": ("run_id", "symbol")}
+    pairs = pairs_of_runs(AV.with_price_avg(valid_prices, **in_run), AV.with_volume_avg(valid_volumes, **in_run))
 
     def tally(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).select("run_id", F.lit(name).alias("stage"), "n")
 
     parts = [
-        tally(price_recs, "price_records"),
-        tally(volume_recs, "volume_records"),
-        tally(I.prices_with_runs(spark, data_dir), "price_valid"),
-        tally(I.volumes_with_runs(spark, data_dir), "volume_valid"),
-        tally(run_scoped_pairs(spark, data_dir), "joined"),
+        tally(prices, "price_records"),
+        tally(volumes, "volume_records"),
+        tally(valid_prices, "price_valid"),
+        tally(valid_volumes, "volume_valid"),
+        tally(pairs, "joined"),
         commits.select("run_id").distinct().select("run_id", F.lit("run").alias("stage"), F.lit(0).cast("long").alias("n")),
     ]
     long = parts[0]
