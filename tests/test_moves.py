@@ -64,3 +64,15 @@ def test_first_pair_is_found_without_moving_the_others_values(spark):
 
 def test_payloads_are_decoded_once_for_all_counts(spark, sf0001):
     assert "from_json" not in _plan(RP.run_stage_counts(spark, sf0001), True)
+
+
+def test_steps_between_batches_are_numbers_only(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(B, "saved", lambda df: kept.append(df) or df.checkpoint())
+    # Ten messages a second in two runs.
+    messages = spark.range(200).select(
+        F.when(F.col("id") >= 100, "r").alias("run_id"), F.timestamp_millis(F.col("id") * 100).alias("broker_ts"), F.col("id").alias("offset")
+    )
+    got = B.cut(messages, ["run_id"], ["broker_ts", "offset"], 30, 5).orderBy("run_id", "batch").collect()
+    assert [(r.run_id, r.batch, r.messages) for r in got] == [(run, i, n) for run in (None, "r") for i, n in enumerate([30, 30, 30, 10])]
+    assert kept and all("run_id" not in df.columns for df in kept)

@@ -11,33 +11,28 @@ from tickflow.operators.windows import positions
 from tickflow.session import saved
 
 
-def _next_starts(messages: DataFrame, keys: Sequence[str], order: Sequence[str], max_messages: int, max_micros: int) -> DataFrame:
-    """``pos, broker_ts, next`` for each message: its place in its group, and the
-    place where the next batch would begin if one began here.
+def _next_starts(rows: DataFrame, keys: Sequence[str], max_messages: int, max_micros: int) -> DataFrame:
+    """``pos, broker_ts, late, next`` for each message: its place, the place of the
+    first one past its time limit, and the place where the next batch would begin
+    if one began here.
 
     A time limit ends a batch at the first message at or after a deadline. With
     every deadline sorted in among the messages, its place tells how many
     messages come before it: deadlines keep the order of their messages, so the
     n-th one has n - 1 others before it.
     """
-    rows = saved(positions(messages, keys, order, "pos").select(*keys, "pos", "broker_ts"))
     micros = F.unix_micros("broker_ts")
     events = rows.select(*keys, "pos", "broker_ts", micros.alias("at"), F.lit(1).alias("message")).union(
         rows.select(*keys, "pos", "broker_ts", micros + max_micros, F.lit(0))
     )
-    deadlines = positions(events, keys, ["at", "message", "pos"], "place").where("message = 0")
-    return saved(deadlines.withColumn("late", F.col("place") - F.col("pos") + 1).select(
-        *keys, "pos", "broker_ts", "late", F.least("late", F.col("pos") + max_messages).alias("next")
-    ))
+    deadlines = positions(events, [], [*keys, "at", "message", "pos"], "place").where("message = 0")
+    late = F.col("place") - F.col("pos") + 1
+    return saved(deadlines.select("pos", "broker_ts", late.alias("late"), F.least(late, F.col("pos") + max_messages).alias("next")))
 
 
-def _look_up(rows: DataFrame, keys: Sequence[str], table: DataFrame) -> DataFrame:
+def _look_up(rows: DataFrame, table: DataFrame) -> DataFrame:
     """Adds to rows the columns that ``table`` has for the message at place ``at``."""
-    theirs = table.withColumnsRenamed({c: f"_{c}" for c in [*keys, "pos"]})
-    same = F.col("at") == F.col("_pos")
-    for k in keys:
-        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
-    return rows.join(theirs, same).drop("_pos", *[f"_{k}" for k in keys])
+    return rows.join(table.withColumnRenamed("pos", "_pos"), F.col("at") == F.col("_pos")).drop("_pos")
 
 
 def cut(messages: DataFrame, keys: Sequence[str], order: Sequence[str], max_messages: int, max_seconds: float) -> DataFrame:
@@ -52,25 +47,31 @@ def cut(messages: DataFrame, keys: Sequence[str], order: Sequence[str], max_mess
     not followed one by one. A pause as long as the time limit always ends a
     batch, so the message after it is a start. From the starts known so far,
     others are found 1, 2, 4, ... batches ahead, until there are no new ones.
+
+    Messages are numbered through all groups, so that a single number tells one.
+    What follows a group's last batch is the next group's first one.
     """
-    steps = _next_starts(messages, keys, order, max_messages, round(max_seconds * 1_000_000))
-    first = steps.where("pos = 1").select(*keys, F.col("pos").alias("at"))
-    starts = saved(first.union(steps.where("late = pos + 1").select(*keys, "late")))
-    known = starts.distinct().count()
-    ahead = steps.select(*keys, "pos", "next")
+    rows = positions(messages.select(*dict.fromkeys([*keys, *order])), [], [*keys, *order], "pos").select(*keys, "pos", "broker_ts")
+    steps = _next_starts(rows, keys, max_messages, round(max_seconds * 1_000_000))
+    first = rows.groupBy(*keys).agg(F.min("pos").alias("at")).select("at")
+    starts = saved(first.union(steps.where("late = pos + 1").select("late")).distinct())
+    known = starts.count()
+    # Each start is followed up to the next one known, which is followed itself.
+    ahead = saved(steps.select("pos", "next").join(starts, F.col("next") == F.col("at"), "left_anti"))
     while True:
-        found = _look_up(starts, keys, ahead).select(*keys, "next")
+        found = _look_up(starts, ahead).select("next")
         starts = saved(starts.union(found).distinct())
         before, known = known, starts.count()
         if known == before:
             break
         far = ahead.withColumnRenamed("next", "far")
-        ahead = saved(_look_up(ahead.withColumnRenamed("next", "at"), keys, far).select(*keys, "pos", F.col("far").alias("next")))
+        ahead = saved(_look_up(ahead.withColumnRenamed("next", "at"), far).select("pos", F.col("far").alias("next")))
 
-    begins = steps.select(*keys, "pos", "next", F.col("broker_ts").alias("first_broker_ts"))
-    ends = steps.select(*keys, "pos", F.col("broker_ts").alias("last_broker_ts"))
-    begun = _look_up(starts, keys, begins).withColumn("messages", F.col("next") - F.col("at")).withColumn("start", F.col("at"))
-    whole = _look_up(begun.withColumn("at", F.col("next") - 1), keys, ends).select(
+    begun = _look_up(starts, steps.select("pos", "next")).select(
+        (F.col("next") - 1).alias("at"), F.col("at").alias("start"), (F.col("next") - F.col("at")).alias("messages")
+    )
+    ended = _look_up(begun, steps.select("pos", F.col("broker_ts").alias("last_broker_ts"))).withColumn("at", F.col("start"))
+    whole = _look_up(ended, rows.withColumnRenamed("broker_ts", "first_broker_ts")).select(
         *keys, "start", "messages", "first_broker_ts", "last_broker_ts"
     )
     return positions(whole, keys, ["start"], "batch").withColumn("batch", F.col("batch") - 1).drop("start")

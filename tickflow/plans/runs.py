@@ -117,8 +117,8 @@ def bounded_batches(spark: SparkSession, data_dir: str, max_messages: int = BATC
     A batch ends at ``max_messages`` decodable messages, or when messages have
     come for ``max_seconds``. Undecodable records are read without counting.
     """
-    decoded = D.decode_feed(distinct_records(I.raw_both(spark, data_dir)), []).select(*RECORD_KEY, "broker_ts", "is_object")
-    counted = R.assign_runs(decoded, I.commits(spark, data_dir)).where("is_object")
+    messages = D.decode_feed(I.raw_both(spark, data_dir), []).where("is_object").select(*RECORD_KEY, "broker_ts")
+    counted = R.assign_runs(messages, I.commits(spark, data_dir), copies=True)
     batches = cut(counted, ["topic", "run_id"], ["broker_ts", "partition", "offset"], max_messages, max_seconds)
     span = F.unix_micros("last_broker_ts") - F.unix_micros("first_broker_ts")
     return batches.select(
