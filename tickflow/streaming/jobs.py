@@ -26,6 +26,7 @@ from tickflow.operators import decode as D
 from tickflow.operators import windows as W
 from tickflow.operators.keys import assign_ids
 from tickflow.schemas import conform
+from tickflow.session import saved
 from tickflow.sinks.tables import path_exists, read_table, store_rows, values_of, with_time_partition, write_parquet
 from tickflow.sources.feeds import RECORD_KEY
 from tickflow.streaming.sources import start
@@ -239,9 +240,10 @@ def _carry_batch(batch: DataFrame, batch_id: int, out: str, rows_n: int) -> None
     Context rows are ordered before the batch's own rows.
     """
     spark = batch.sparkSession
-    rows = D.valid_rows(D.decode_feed(batch, D.PRICE_MEASURES), D.PRICE_MEASURES, dedupe=False).select(
+    # Kept, since averages and last rows are both made from them.
+    rows = saved(D.valid_rows(D.decode_feed(batch, D.PRICE_MEASURES), D.PRICE_MEASURES, dedupe=False).select(
         "partition", "offset", "symbol", "timestamp", "price"
-    )
+    ))
     tails_root = f"{out}/_tails"
     ctx = None
     if batch_id > 0 and path_exists(spark, f"{tails_root}/batch_id={batch_id - 1}"):
