@@ -57,3 +57,14 @@ def test_nulls_ties_and_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert _found(spark, []) == ([], {})
+
+
+def test_deep_conversations_take_no_more_steps(spark):
+    jobs = []
+    for turns in (3, 200):
+        spark.sparkContext.setJobGroup(f"trie of {turns}", "")
+        got, _ = _found(spark, [(c, i, "u", str(i)) for c in range(2) for i in range(turns)])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trie of {turns}")))
+        assert len(got) == turns + 1
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0

@@ -4,30 +4,32 @@ Conversations that share their first turns share the work of reading them, so
 the trie tells how much a cache of prefixes would save, and where conversations
 part.
 
-The trie is built by halves. Sequences are cut at half their depth: what lies
-above the cut makes an upper trie, and what lies below makes a forest for every
-different prefix at the cut. Each half is cut again, down to single turns, and
-all parts of one size are handled together. So a trie of depth 1,000 takes ten
-steps, however the conversations are spread, and no conversation has to fit in
-one row:
-
-1. the turns between two cuts get one name, made from the names of their halves;
-2. a prefix is named after the last cut above it and the turns since;
-3. totals of the lower parts are added to every node of the upper part that
-   they hang from. Only nodes with several conversations need this. Below any
-   other lies a single leaf, and nothing to save.
+The number of steps does not depend on how deep the trie is, and no conversation
+has to fit in memory:
+
+1. a prefix is named by a hash of the prefix before it and its last turn, as each
+   conversation's turns stream by in order;
+2. a node belongs to the smallest conversation through it. What a conversation
+   owns is the end of its path, so totals of subtrees are running sums from its
+   last turn back;
+3. every node above gets the whole sum of each conversation that branches off
+   below it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.texts import saved, whole
 from tickflow.operators.windows import positions
 
 NAME_BYTES = 16
-KEY = ["conv_id", "depth"]
+ROOT = sha256(b"").digest()[:NAME_BYTES]
 
 
 def name_of(*parts: Column) -> Column:
@@ -45,61 +47,38 @@ def ordered_turns(table: DataFrame) -> DataFrame:
     return positions(turns, ["conv_id"], ["turn", "role", "text"], "depth").drop("turn")
 
 
-def levels_below(turns: DataFrame) -> int:
-    """Halvings until only single turns are left."""
-    deepest = turns.agg(F.max("depth")).first()[0] or 0
-    return int(deepest).bit_length()
+def prefix_names(turns: DataFrame) -> DataFrame:
+    """``conv_id, depth, node, parent, bytes``: the name of every prefix of every
+    conversation and of the one before it. ``turns`` has ``conv_id, depth, name,
+    bytes`` for depths from 1 on."""
+    def chain(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        conversation, node = None, ROOT
+        for batch in batches:
+            nodes, parents = [], []
+            for conv_id, name in zip(batch["conv_id"], batch["name"]):
+                if conv_id != conversation:
+                    conversation, node = conv_id, ROOT
+                parents.append(node)
+                node = sha256(node + name).digest()[:NAME_BYTES]
+                nodes.append(node)
+            yield batch[["conv_id", "depth"]].assign(node=nodes, parent=parents, bytes=batch["bytes"])
 
+    ordered = turns.repartition("conv_id").sortWithinPartitions("conv_id", "depth")
+    return ordered.mapInPandas(chain, "conv_id bigint, depth bigint, node binary, parent binary, bytes bigint")
 
-def prefix_names(turns: DataFrame, levels: int) -> DataFrame:
-    """``conv_id, depth, node``: the name of every prefix of every conversation.
 
-    ``turns`` has ``conv_id, depth, name`` for depths from 1 on.
-    """
-    runs = [turns]  # runs[k]: names of the 2^k turns that end at each multiple of 2^k
-    for k in range(1, levels):
-        size = 1 << k
-        halves = runs[-1].groupBy("conv_id", F.expr(f"(depth + {size - 1}) div {size} * {size}").alias("end"))
-        whole_runs = halves.agg(
-            F.min_by("name", "depth").alias("first"), F.max_by("name", "depth").alias("second"), F.count("*").alias("n")
-        ).where("n = 2")
-        runs.append(saved(whole_runs.select("conv_id", F.col("end").alias("depth"), name_of(F.col("first"), F.col("second")).alias("name"))))
-
-    root = name_of(F.lit(""))
-    known = None
-    for k in reversed(range(levels)):
-        size = 1 << k
-        lower = runs[k].where(F.col("depth") % (2 * size) == size).withColumn("cut", F.col("depth") - size)
-        named = lower.where("cut = 0").select(*KEY, name_of(root, F.col("name")).alias("node"))
-        if known is None:
-            known = saved(named)
-            continue
-        above = known.select("conv_id", F.col("depth").alias("cut"), "node")
-        below = lower.join(above, ["conv_id", "cut"]).select(*KEY, name_of(F.col("node"), F.col("name")).alias("node"))
-        known = saved(known.union(named).union(below))
-    return known
-
-
-def with_totals(nodes: DataFrame, paths: DataFrame, levels: int) -> DataFrame:
-    """Adds up ``n_leaves`` and ``saved_tokens`` over each node's subtree.
-
-    ``nodes`` has one row per node, named by a conversation through it and its
-    depth; ``paths`` says which node each of these conversations passes.
+def with_totals(nodes: DataFrame, paths: DataFrame) -> DataFrame:
+    """``node, n_leaves, saved_tokens``, added up over each node's subtree.
+
+    ``nodes`` has these figures of each node alone, with its smallest conversation
+    and depth; ``paths`` says which nodes a conversation passes.
     """
-    for k in range(levels):
-        size = 1 << k
-        cuts = nodes.where(F.col("depth") % (2 * size) == size)
-        reach = cuts.select(
-            "conv_id", F.explode(F.sequence(F.col("depth") - size, F.col("depth") - 1)).alias("depth"), "n_leaves", "saved_tokens"
-        )
-        gained = reach.join(paths, KEY).groupBy("node").agg(
-            F.sum("n_leaves").alias("more_leaves"), F.sum("saved_tokens").alias("more_tokens")
-        )
-        nodes = saved(nodes.join(gained, "node", "left").select(
-            "node", *KEY, (F.col("n_leaves") + F.coalesce("more_leaves", F.lit(0))).alias("n_leaves"),
-            (F.col("saved_tokens") + F.coalesce("more_tokens", F.lit(0))).alias("saved_tokens"),
-        ))
-    return nodes
+    figures = ["n_leaves", "saved_tokens"]
+    back = Window.partitionBy("conv_id").orderBy(F.desc("depth")).rowsBetween(Window.unboundedPreceding, 0)
+    below = nodes.select("node", "conv_id", "depth", *[F.sum(c).over(back).alias(c) for c in figures])
+    branches = below.groupBy("conv_id").agg(F.min("depth").alias("_from"), *[F.max(c).alias(c) for c in figures])
+    above = paths.join(branches, "conv_id").where("depth < _from").select("node", *figures)
+    return below.select("node", *figures).union(above).groupBy("node").agg(*[F.sum(c).alias(c) for c in figures])
 
 
 def prefix_trie(turns: DataFrame, conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,37 +95,25 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame) -> tuple[DataFrame,
     """
     role, text = F.col("role"), F.col("text")
     turn = name_of(F.octet_length(role).cast("string"), F.lit(":"), role, text)
-    rows = saved(turns.select("conv_id", F.col("depth").cast("bigint").alias("depth"), turn.alias("name"),
-                              F.octet_length(text).cast("bigint").alias("bytes")))
-    levels = levels_below(rows)
-    root = conversations.select("conv_id", F.lit(0).cast("bigint").alias("depth"), name_of(F.lit("")).alias("node"))
-    paths = root
-    if levels:
-        paths = saved(root.union(prefix_names(rows.drop("bytes"), levels)))
+    rows = turns.select("conv_id", F.col("depth").cast("bigint").alias("depth"), turn.alias("name"),
+                        F.octet_length(text).cast("bigint").alias("bytes"))
+    none = F.lit(0).cast("bigint")
+    root = conversations.select("conv_id", none.alias("depth"), F.lit(ROOT).alias("node"), F.lit(None).cast("binary").alias("parent"), none.alias("bytes"))
+    paths = saved(root.union(prefix_names(rows)))
 
     nodes = saved(paths.groupBy("node").agg(
-        F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), F.count("*").alias("n_convs")
+        F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"), F.count("*").alias("n_convs"),
+        F.max("parent").alias("parent"), F.max("bytes").alias("bytes"),
     ))
-    parents = nodes.where("depth > 0").select("node", "n_convs", "conv_id", (F.col("depth") - 1).alias("depth")).join(
-        paths.select(*KEY, F.col("node").alias("parent")), KEY
-    ).select("node", "parent", (F.col("n_convs") == 1).cast("bigint").alias("single"))
-    children = parents.groupBy("parent").agg(F.count("*").alias("n_children"), F.sum("single").alias("singles"))
-    above = parents.join(nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")), "parent")
-    nodes = saved(
-        nodes.join(above.select("node", "parent_conv_id"), "node", "left")
-        .join(children.withColumnRenamed("parent", "node"), "node", "left").join(rows.select(*KEY, "bytes"), KEY, "left")
-        .na.fill(0, ["n_children", "singles", "bytes"])
-    )
-
-    shared = nodes.where("n_convs > 1")
-    own = shared.select(
-        "node", *KEY, F.when(F.col("n_children") == 0, 1).otherwise(F.col("singles")).alias("n_leaves"),
+    children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
+    nodes = saved(nodes.join(children, "node", "left").na.fill(0, ["n_children"]))
+    own = nodes.select(
+        "node", "conv_id", "depth", (F.col("n_children") == 0).cast("bigint").alias("n_leaves"),
         ((F.col("n_convs") - 1) * F.col("bytes")).alias("saved_tokens"),
     )
-    totals = with_totals(own, saved(paths.join(shared.select("node"), "node", "left_semi")), levels_below(shared))
-    trie = nodes.join(totals.drop(*KEY), "node", "left").select(
-        "node", *KEY, "parent_conv_id", "n_convs", "n_children", F.coalesce("n_leaves", F.lit(1)).cast("bigint").alias("n_leaves"),
-        F.coalesce("saved_tokens", F.lit(0)).cast("bigint").alias("saved_tokens"),
+    parents = nodes.where("n_children > 0").select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    trie = nodes.join(with_totals(own, paths), "node").join(parents, "parent", "left").select(
+        "node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"
     )
     return trie, paths.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
 
