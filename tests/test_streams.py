@@ -66,6 +66,26 @@ def test_watermarked_join_pairs_are_exact_pairs(spark, sf0001, tmp_path):
     assert got.select(*k).exceptAll(whole.select(*k)).count() == 0 and got.count() > 0
 
 
+def test_watermarked_join_over_deliveries(spark, tmp_path):
+    """Records made up for the test: halves that come in different deliveries,
+    copies, halves too far apart, and a record older than the watermark."""
+    def deliver(part, prices, volumes):
+        for topic, rows in (("price", prices), ("volume", volumes)):
+            made = [(f"stock_{topic}s", 0, offset, minute, f'{{"symbol": "{symbol}", "timestamp": "2024-01-01T00:00:00", "{topic}": 2.0}}')
+                    for offset, minute, symbol in rows]
+            table = spark.createDataFrame(made, "topic string, partition int, offset bigint, minute int, value string")
+            table.select("topic", "partition", "offset", F.timestamp_seconds(F.col("minute") * 60).alias("broker_ts"),
+                         F.col("value").cast("binary").alias("value")).coalesce(1).write.parquet(f"{tmp_path}/{topic}_feed.parquet/part={part}")
+        got = streams.stream_join_watermarked(spark, str(tmp_path), str(tmp_path / "out"))
+        return sorted((r.symbol, r.price_offset, r.volume_offset) for r in got.collect())
+
+    assert deliver(0, [(0, 100, "A"), (0, 100, "A"), (1, 100, "B"), (2, 101, "C")], [(0, 100, "A"), (1, 111, "B")]) == [("A", 0, 0)]
+    got = deliver(1, [(0, 100, "A"), (3, 130, "D")], [(2, 110, "C"), (3, 109, "C"), (0, 100, "A"), (4, 130, "E")])
+    assert got == [("A", 0, 0), ("C", 2, 2), ("C", 2, 3)]
+    # The watermark is now at 120: a late half of D is dropped, one in time joins.
+    assert deliver(2, [(4, 140, "E")], [(5, 119, "D"), (6, 121, "D")]) == [*got, ("D", 3, 6), ("E", 4, 4)]
+
+
 def test_continuous_average_one_row_per_valid_price(spark, sf0001, tmp_path):
     got = streams.continuous_moving_avg(spark, sf0001, str(tmp_path / "c"))
     assert got.count() == I.prices(spark, sf0001).count()

@@ -29,6 +29,10 @@ VOLUME_COLUMNS = ["id", "symbol", "volume", "trading_volume_moving_avg", "timest
 PAIR_SCHEMA = """price_partition int, price_offset bigint, symbol string, timestamp timestamp_ntz, price double,
     price_broker_ts timestamp, volume_partition int, volume_offset bigint, volume double, volume_broker_ts timestamp,
     price_volume_ratio double"""
+PAIR_COLUMNS = [
+    "price_partition", "price_offset", "symbol", "timestamp", "price", "price_broker_ts",
+    "volume_partition", "volume_offset", "volume", "volume_broker_ts", "price_volume_ratio",
+]
 AVERAGE_SCHEMA = """partition int, offset bigint, symbol string, timestamp timestamp_ntz, price double,
     price_moving_avg double, batch_id bigint"""
 SUMMARY_SCHEMA = """symbol string, last struct<ts: timestamp_ntz, tick_id: bigint, price: double>, high_price double,
@@ -130,7 +134,7 @@ def stream_join_watermarked(spark: SparkSession, data_dir: str, out: str | None
     out = out or job_dir(spark, "stream_join")
     prices, volumes = (_records(spark, data_dir, topic, servers) for topic in FEEDS)
     _run(J.join_watermarked(prices, volumes, f"{out}/pairs", f"{out}/_checkpoint", lateness, trigger))
-    return _written(spark, f"{out}/pairs", PAIR_SCHEMA).drop("event_day")
+    return _written(spark, f"{out}/pairs", PAIR_SCHEMA).select(*PAIR_COLUMNS)
 
 
 def continuous_moving_avg(spark: SparkSession, data_dir: str, out: str | None = None, trigger: str | None = None,
