@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickflow.operators.windows import trailing
 from tickflow.plans import inputs as I
 from tickflow.plans import pairs, streams, ticks
+from tickflow.streaming.jobs import decoded_topics
 
 VALUES = ["price", "open_price", "high_price", "low_price", "price_moving_avg", "volume", "trading_volume_moving_avg", "price_volume_ratio"]
 
@@ -46,6 +47,12 @@ def test_live_analytics_in_any_order(spark, sf0001, tmp_path):
     assert got.select("id").distinct().count() == got.count() > 0
 
 
+def test_only_invalid_records_keep_their_payload(spark, odd):
+    rows = decoded_topics(I.raw_prices(spark, odd), I.raw_volumes(spark, odd))
+    assert rows.where("reason is null and value is not null or reason is not null and value is null").isEmpty()
+    assert rows.where("reason is null").count() > 0 < rows.where("reason is not null").count()
+
+
 def _alerts(spark, data_dir):
     """From every tick, by looking at all ticks of the hour before it."""
     ticks, want = defaultdict(set), set()

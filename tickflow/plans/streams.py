@@ -90,7 +90,8 @@ def stream_load_analytics(spark: SparkSession, data_dir: str, out: str | None =
     the rows appended."""
     out = out or job_dir(spark, "stream_analytics")
     stored = I.table_path(data_dir, I.STORED_ANALYTICS)
-    _run(J.load_analytics(_both(spark, data_dir, servers), stored, out, f"{out}/_checkpoint", trigger))
+    prices, volumes = (_records(spark, data_dir, topic, servers) for topic in FEEDS)
+    _run(J.load_analytics(prices, volumes, stored, out, f"{out}/_checkpoint", trigger))
     return _written(spark, f"{out}/{ANALYTICS_TABLE}", table_schema(ANALYTICS_TABLE)).select(*J.ANALYTICS_COLUMNS)
 
 

@@ -147,6 +147,7 @@ def load_volumes(records: DataFrame, out: str, checkpoint: str, trigger: str | N
     return each_once(records, lambda b, i: _volume_batch(b, i, out, hook), out, checkpoint, trigger)
 
 
+MEASURES = {PRICE_TOPIC: D.PRICE_MEASURES, VOLUME_TOPIC: D.VOLUME_MEASURES}
 ANALYTICS_COLUMNS = [
     "id", "symbol", "price", "open_price", "high_price", "low_price", "timestamp",
     "price_moving_avg", "volume", "trading_volume_moving_avg", "price_volume_ratio", "processed_at",
@@ -155,11 +156,7 @@ ANALYTICS_COLUMNS = [
 
 def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str, stored_top: int) -> None:
     spark = batch.sparkSession
-    records = batch
-    prices = records.filter(F.col("topic") == PRICE_TOPIC)
-    volumes = records.filter(F.col("topic") == VOLUME_TOPIC)
-    p = D.valid_rows(D.decode_feed(prices, D.PRICE_MEASURES), D.PRICE_MEASURES, dedupe=False)
-    v = D.valid_rows(D.decode_feed(volumes, D.VOLUME_MEASURES), D.VOLUME_MEASURES, dedupe=False)
+    p, v = (batch.where(F.col("topic") == t).select("partition", "offset", *A.ANALYTICS_KEY, *m) for t, m in MEASURES.items())
     p = W.moving_average(p, ["symbol"], TICK_ORDER, "price", "price_moving_avg", MOVING_AVG_ROWS)
     v = W.moving_average(v, ["symbol"], TICK_ORDER, "volume", "trading_volume_moving_avg", MOVING_AVG_ROWS)
     p = p.select("partition", "offset", "symbol", "timestamp", "price", "open_price", "high_price", "low_price", "price_moving_avg")
@@ -185,16 +182,31 @@ def _analytics_batch(batch: DataFrame, batch_id: int, stored_path: str, out: str
         # Each micro-batch numbers its rows in its own block above every stored id.
         base = stored_top + ((batch_id + 1) << ID_SHIFT)
         rows = assign_ids(fresh, [], ["timestamp", *A.PAIR_KEY], base)
-        write_parquet(rows.select(*ANALYTICS_COLUMNS).withColumn("batch_id", F.lit(batch_id)), table, ["batch_id"])
+        rows = rows.select(*ANALYTICS_COLUMNS).withColumn("batch_id", F.lit(batch_id))
+        write_parquet(rows, table, ["batch_id"], spread=False)  # numbering has dealt them evenly
     finally:
         first.unpersist()
 
 
-def load_analytics(records: DataFrame, stored_path: str, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL):
+def decoded_topics(prices: DataFrame, volumes: DataFrame) -> DataFrame:
+    """The records of both topics as one stream of decoded rows, with ``reason``
+    where one is invalid. Only those keep their payload, so that valid rows are
+    decoded once and later steps move less."""
+    sides = [
+        D.decode_feed(records, measures).select(
+            *RECORD_KEY, "broker_ts", *A.ANALYTICS_KEY, *measures, "reason", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+        ) for records, measures in ((prices, D.PRICE_MEASURES), (volumes, D.VOLUME_MEASURES))
+    ]
+    return sides[0].unionByName(sides[1], allowMissingColumns=True)
+
+
+def load_analytics(prices: DataFrame, volumes: DataFrame, stored_path: str, out: str, checkpoint: str,
+                   trigger: str | None = RUN_INTERVAL):
     """Join the prices and volumes of each micro-batch and append new keys to
     the analytics table; keys already held (stored or appended earlier) are
     skipped."""
-    spark = records.sparkSession
+    spark = prices.sparkSession
+    records = decoded_topics(prices, volumes).where("reason is null").drop("reason", "value")
     stored_top = spark.read.parquet(stored_path).agg(F.max("id")).first()[0] or 0
     return each_once(records, lambda b, i: _analytics_batch(b, i, stored_path, out, stored_top), out, checkpoint, trigger)
 
