@@ -101,7 +101,8 @@ def live_analytics(spark: SparkSession, data_dir: str, out: str | None = None, t
     order of arrival: one row per key, from its latest price and volume records,
     with averages over all records so far. Returns the table."""
     out = out or job_dir(spark, "live_analytics")
-    _run(live.keep_analytics(_both(spark, data_dir, servers), out, f"{out}/_checkpoint", trigger))
+    prices, volumes = (_records(spark, data_dir, topic, servers) for topic in FEEDS)
+    _run(live.keep_analytics(prices, volumes, out, f"{out}/_checkpoint", trigger))
     return live.current_analytics(spark, out)
 
 

@@ -26,15 +26,13 @@ from pyspark.sql import functions as F
 
 from tickflow.constants import MOVING_AVG_ROWS, PRICE_TOPIC, RUN_INTERVAL, VOLUME_TOPIC
 from tickflow.operators import analytics as A
-from tickflow.operators import decode as D
 from tickflow.operators.keys import assign_ids
 from tickflow.operators.windows import framed
 from tickflow.schemas import STOCK_ANALYTICS_DATA
-from tickflow.session import persisted, saved
+from tickflow.session import saved
 from tickflow.sinks.tables import path_exists, read_table, values_of, write_parquet
-from tickflow.streaming.jobs import ID_SHIFT, each_once
+from tickflow.streaming.jobs import ID_SHIFT, MEASURES, decoded_topics, each_once
 
-MEASURES = {PRICE_TOPIC: D.PRICE_MEASURES, VOLUME_TOPIC: D.VOLUME_MEASURES}
 AVERAGES = {PRICE_TOPIC: ("price", "price_moving_avg"), VOLUME_TOPIC: ("volume", "trading_volume_moving_avg")}
 ORDER = ["timestamp", "partition", "offset"]
 BACK = MOVING_AVG_ROWS - 1
@@ -48,8 +46,8 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, like: DataFrame, day
     return read_table(spark, path, schema).where(F.col("event_day").isin(days) & (F.col("batch_id") < batch_id))
 
 
-def _write(rows: DataFrame, path: str, batch_id: int) -> None:
-    write_parquet(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["event_day", "batch_id"])
+def _write(rows: DataFrame, path: str, batch_id: int, spread: bool = True) -> None:
+    write_parquet(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["event_day", "batch_id"], spread=spread)
 
 
 def _newest(versions: DataFrame) -> DataFrame:
@@ -105,12 +103,13 @@ def _revised(spark: SparkSession, topic: str, new: DataFrame, batch_id: int, out
 
 def _update(batch: DataFrame, batch_id: int, out: str) -> None:
     spark, changed = batch.sparkSession, {}
+    bad = batch.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
+    write_parquet(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/rejects", ["topic", "batch_id"])
     for topic, measures in MEASURES.items():
-        with persisted(D.decode_feed(batch.where(F.col("topic") == topic), measures)) as (decoded,):
-            bad = decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "value", "reason")
-            write_parquet(bad.withColumn("batch_id", F.lit(batch_id)), f"{out}/rejects", ["topic", "batch_id"])
-            valid = D.valid_rows(decoded, measures, dedupe=False).drop("topic")
-            changed[topic] = _revised(spark, topic, valid.withColumn("event_day", F.col("timestamp").cast("date")), batch_id, out)
+        valid = batch.where((F.col("topic") == topic) & F.col("reason").isNull()).select(
+            "partition", "offset", "broker_ts", "symbol", *measures, "timestamp", F.col("timestamp").cast("date").alias("event_day")
+        )
+        changed[topic] = _revised(spark, topic, valid, batch_id, out)
 
     keys = saved(changed[PRICE_TOPIC].select(*A.ANALYTICS_KEY, "event_day").union(
         changed[VOLUME_TOPIC].select(*A.ANALYTICS_KEY, "event_day")).distinct())
@@ -120,12 +119,14 @@ def _update(batch: DataFrame, batch_id: int, out: str) -> None:
         sides.append(_newest(held.unionByName(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))).drop("batch_id"))
     pairs = A.with_ratio(sides[0].join(sides[1].drop("event_day"), A.ANALYTICS_KEY)).withColumn("processed_at", F.localtimestamp())
     rows = assign_ids(pairs, [], ["timestamp", "symbol"], (batch_id + 1) << ID_SHIFT)
-    _write(rows.select(*STOCK_ANALYTICS_DATA.fieldNames(), "event_day"), f"{out}/analytics", batch_id)
+    # Numbering has dealt the rows evenly by time, so a task holds few days.
+    _write(rows.select(*STOCK_ANALYTICS_DATA.fieldNames(), "event_day"), f"{out}/analytics", batch_id, spread=False)
 
 
-def keep_analytics(records: DataFrame, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL):
+def keep_analytics(prices: DataFrame, volumes: DataFrame, out: str, checkpoint: str, trigger: str | None = RUN_INTERVAL):
     """Start the stream that maintains the analytics table in ``out`` from the
     records of both topics. Returns the started query."""
+    records = decoded_topics(prices, volumes)
     return each_once(records, lambda batch, batch_id: _update(batch, batch_id, out), out, checkpoint, trigger)
 
 
