@@ -47,10 +47,18 @@ def test_live_analytics_in_any_order(spark, sf0001, tmp_path):
     assert got.select("id").distinct().count() == got.count() > 0
 
 
-def test_only_invalid_records_keep_their_payload(spark, odd):
-    rows = decoded_topics(I.raw_prices(spark, odd), I.raw_volumes(spark, odd))
-    assert rows.where("reason is null and value is not null or reason is not null and value is null").isEmpty()
-    assert rows.where("reason is null").count() > 0 < rows.where("reason is not null").count()
+def test_only_invalid_records_keep_their_payload(spark):
+    # Made up for the test.
+    texts = ['{"symbol": "A", "timestamp": "2024-01-01T00:00:00", "price": 1.5, "volume": 2}', "no json"]
+    made = spark.createDataFrame([(0, i, t) for i, t in enumerate(texts)], "partition int, offset bigint, value string")
+    prices, volumes = (
+        made.select(F.lit(topic).alias("topic"), "partition", "offset", F.timestamp_seconds("offset").alias("broker_ts"), F.col("value").cast("binary"))
+        for topic in ("stock_prices", "stock_volumes")
+    )
+    rows = decoded_topics(prices, volumes).orderBy("topic", "offset").collect()
+    assert [(r.price, r.volume, r.value and bytes(r.value)) for r in rows] == [
+        (1.5, None, None), (None, None, b"no json"), (None, 2.0, None), (None, None, b"no json")
+    ]
 
 
 def _alerts(spark, data_dir):
